@@ -69,3 +69,29 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     if location is None:
         raise FileNotFoundError(f"no published version of {name} under {base}")
     return spark.read.parquet(location)
+
+
+def write_table_set(dfs: dict[str, DataFrame], base: str, run_id: str | None = None) -> str:
+    """Write several tables as one version and publish them together with one marker.
+
+    A reader of the set sees either every table of a version or none of it,
+    so a job stopped between two table writes leaves the previous set in view.
+    """
+    run_id = run_id or new_run_id()
+    root = f"{base.rstrip('/')}/version={run_id}"
+    spark = None
+    for name, df in dfs.items():
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        spark = df.sparkSession
+    fs, marker = _fs(spark, f"{base.rstrip('/')}/{COMMITS}/{run_id}")
+    fs.create(marker, True).close()
+    return root
+
+
+def latest_set(spark: SparkSession, base: str) -> str | None:
+    """Folder of the newest published table set under ``base``, or None."""
+    fs, commits = _fs(spark, f"{base.rstrip('/')}/{COMMITS}")
+    if not fs.exists(commits):
+        return None
+    ids = sorted(str(st.getPath().getName()) for st in fs.listStatus(commits))
+    return f"{base.rstrip('/')}/version={ids[-1]}" if ids else None

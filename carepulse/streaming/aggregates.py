@@ -1,0 +1,183 @@
+"""Streaming dashboards: daily visit activity and monthly billed revenue.
+
+A staged visit can be replaced when a lower-id copy of it arrives late, so
+these figures are not append-only sums.  Each micro-batch therefore appends
+its rows to month-partitioned logs and then recomputes only the days or
+months it touched, reading just those partitions.  Recomputed figures are
+appended to a results log with a refresh tag taken when the refresh starts;
+readers take the newest refresh of each day or month.  A refresh that
+starts later has seen every append that finished before it, so the newest
+refresh is always complete, and replays after a restart only add identical
+refreshes.
+"""
+
+from __future__ import annotations
+
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from carepulse.functions.expressions import is_no_show, zero_money
+from carepulse.operators.staging import amount_valid
+from carepulse.streaming.staging import (
+    ENCOUNTER_LOG,
+    ENCOUNTER_LOG_SCHEMA,
+    log_schema,
+    append_log,
+    encounter_candidates,
+    read_log,
+    staged_encounters_from_log,
+    start_encounter_staging,
+    use_rocksdb_state,
+    with_month,
+)
+
+DAILY_RESULTS = "daily_activity_log"
+MONTHLY_RESULTS = "monthly_revenue_log"
+PAIR_LOG = "billed_pairs_log"
+PAIR_LOG_SCHEMA = log_schema(T.StructType([
+    T.StructField("encounter_id", T.LongType()),
+    T.StructField("billing_id", T.LongType()),
+    T.StructField("amount_paid", T.DecimalType(10, 2)),
+    T.StructField("visit_date", T.DateType()),
+]))
+
+
+def _refresh_tag() -> int:
+    return time.time_ns()
+
+
+def _months_of(batch: DataFrame) -> DataFrame:
+    return batch.select(F.trunc("visit_date", "month").alias("_month")).distinct()
+
+
+def _latest(results: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    newest = F.max_by(F.struct(*values), "_refresh").alias("_v")
+    return (results.groupBy(*keys).agg(newest)
+            .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]))
+
+
+# Daily activity ---------------------------------------------------------------
+
+DAILY_VALUES = ["encounters", "no_shows", "unique_patients"]
+
+
+def daily_activity(staged: DataFrame) -> DataFrame:
+    """Staged visits, exact 'No Show' rows and distinct patients per visit date."""
+    return (staged.groupBy("visit_date")
+            .agg(F.count(F.lit(1)).alias("encounters"),
+                 F.count_if(is_no_show()).alias("no_shows"),
+                 F.countDistinct("patient_id").alias("unique_patients")))
+
+
+def _refresh_days(spark: SparkSession, out: str, batch: DataFrame) -> None:
+    tag = _refresh_tag()
+    days = batch.select("visit_date").distinct()
+    touched = (read_log(spark, f"{out}/{ENCOUNTER_LOG}", ENCOUNTER_LOG_SCHEMA)
+               .join(_months_of(batch), "_month", "left_semi")
+               .join(days, "visit_date", "left_semi"))
+    (daily_activity(staged_encounters_from_log(touched))
+     .withColumn("_refresh", F.lit(tag))
+     .write.mode("append").parquet(f"{out}/{DAILY_RESULTS}"))
+
+
+def start_daily_activity(encounters: DataFrame, patients: DataFrame, out: str,
+                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Stage streamed encounters and keep per-day counts current."""
+    spark = encounters.sparkSession
+    return start_encounter_staging(encounters, patients, out, checkpoint, trigger,
+                                   on_batch=lambda b, _i: _refresh_days(spark, out, b))
+
+
+def read_daily_activity(spark: SparkSession, out: str) -> DataFrame:
+    """The newest counts of every visit date maintained under ``out``."""
+    results = spark.read.parquet(f"{out}/{DAILY_RESULTS}")
+    return (_latest(results, ["visit_date"], DAILY_VALUES)
+            .filter(F.col("encounters") > 0)
+            .orderBy("visit_date"))
+
+
+# Monthly billed revenue -------------------------------------------------------
+
+MONTHLY_VALUES = ["billed_visits", "total_revenue"]
+
+
+def _refresh_months(spark: SparkSession, out: str, months: DataFrame) -> None:
+    tag = _refresh_tag()
+    staged = staged_encounters_from_log(
+        read_log(spark, f"{out}/{ENCOUNTER_LOG}", ENCOUNTER_LOG_SCHEMA)
+        .join(months, "_month", "left_semi"))
+    pairs = (read_log(spark, f"{out}/{PAIR_LOG}", PAIR_LOG_SCHEMA)
+             .join(months, "_month", "left_semi")
+             .select("billing_id", "encounter_id", "amount_paid")
+             .dropDuplicates(["billing_id", "encounter_id"]))
+    figures = (staged.join(pairs, "encounter_id")
+               .groupBy(F.trunc("visit_date", "month").alias("_month"))
+               .agg(F.count(F.lit(1)).alias("billed_visits"),
+                    F.sum("amount_paid").cast("decimal(20,2)").alias("total_revenue")))
+    (months.join(figures, "_month", "left")
+     .select(F.year("_month").alias("year"), F.month("_month").alias("month"),
+             F.coalesce("billed_visits", F.lit(0)).cast("long").alias("billed_visits"),
+             F.coalesce("total_revenue", zero_money()).alias("total_revenue"),
+             F.lit(tag).alias("_refresh"))
+     .write.mode("append").parquet(f"{out}/{MONTHLY_RESULTS}"))
+
+
+def billed_pair_stream(billing: DataFrame, encounters: DataFrame,
+                       patients: DataFrame) -> DataFrame:
+    """Valid bills joined, stream to stream, with distinct candidate encounters."""
+    visits = (encounter_candidates(encounters, patients)
+              .select("encounter_id", "visit_date").dropDuplicates(["encounter_id"]))
+    return (billing.filter(amount_valid())
+            .select("billing_id", "encounter_id", "amount_paid")
+            .join(visits, "encounter_id"))
+
+
+def start_monthly_revenue(encounters: DataFrame, encounters_again: DataFrame,
+                          billing: DataFrame, patients: DataFrame, out: str,
+                          checkpoint: str, trigger: dict | None = None
+                          ) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the two streams behind the monthly revenue figures.
+
+    One stages encounters; the other pairs bills with encounters.  Both
+    refresh the months their micro-batch touched.  ``encounters_again`` is a
+    second reader over the same encounter files, since each query needs its
+    own source.
+    """
+    spark = encounters.sparkSession
+    use_rocksdb_state(spark)
+    visits = start_encounter_staging(
+        encounters, patients, out, f"{checkpoint}/encounters", trigger,
+        on_batch=lambda b, _i: _refresh_months(spark, out, _months_of(b)))
+
+    def pair_sink(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        append_log(batch.select(*[f.name for f in PAIR_LOG_SCHEMA.fields[:4]]),
+                   f"{out}/{PAIR_LOG}", batch_id)
+        _refresh_months(spark, out, _months_of(batch))
+
+    pairs = (billed_pair_stream(billing, encounters_again, patients).writeStream
+             .outputMode("append")
+             .option("checkpointLocation", f"{checkpoint}/pairs")
+             .foreachBatch(pair_sink)
+             .trigger(**(trigger or {"availableNow": True}))
+             .start())
+    return visits, pairs
+
+
+def read_monthly_revenue(spark: SparkSession, out: str) -> DataFrame:
+    """The newest figures of every month with billed visits, maintained under ``out``."""
+    results = spark.read.parquet(f"{out}/{MONTHLY_RESULTS}")
+    return (_latest(results, ["year", "month"], MONTHLY_VALUES)
+            .filter(F.col("billed_visits") > 0)
+            .select(F.col("year").cast("int"), F.col("month").cast("int"),
+                    "billed_visits", "total_revenue")
+            .orderBy("year", "month"))
+
+
+__all__ = ["with_month", "start_daily_activity", "read_daily_activity",
+           "start_monthly_revenue", "read_monthly_revenue", "daily_activity"]
