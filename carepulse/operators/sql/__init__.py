@@ -27,10 +27,15 @@ def names() -> list[str]:
                   if p.name.endswith(".sql") and not p.name.startswith("_"))
 
 
-def statement(name: str) -> str:
-    """The complete statement for ``name``, staging definitions included."""
-    body = _read(f"{name}.sql")
+def with_staging(body: str) -> str:
+    """``body`` with the staging tables defined in front of it."""
+    body = body.strip()
     prelude = _read(_PRELUDE)
     if body[:5].upper() == "WITH ":
         return f"WITH {prelude},\n{body[5:]}"
     return f"WITH {prelude}\n{body}"
+
+
+def statement(name: str) -> str:
+    """The complete statement for ``name``, staging definitions included."""
+    return with_staging(_read(f"{name}.sql"))

@@ -1,0 +1,210 @@
+SELECT 'yearly_performance' AS report_name, count(*) AS row_count FROM (
+    WITH y AS (
+        SELECT CAST(year(e.visit_date) AS INTEGER) AS year, count(*) AS n,
+               sum(b.amount_paid) AS rev
+        FROM stg_encounters e JOIN stg_billing b ON e.encounter_id = b.encounter_id
+        GROUP BY 1
+    )
+    SELECT year, n AS total_encounters, CAST(rev AS DECIMAL(20,2)) AS total_revenue,
+           CAST((2 * CAST(rev * 100 AS BIGINT) + 10 * n) // (20 * n) AS DOUBLE) / 10
+               AS avg_revenue_per_encounter
+    FROM y ORDER BY year
+) AS yearly_performance_rows
+UNION ALL
+SELECT 'revenue_by_payer_year' AS report_name, count(*) AS row_count FROM (
+    SELECT CAST(year(e.visit_date) AS INTEGER) AS year, b.insurance_type,
+           CAST(sum(b.amount_paid) AS DECIMAL(20,2)) AS total_revenue
+    FROM stg_encounters e JOIN stg_billing b ON e.encounter_id = b.encounter_id
+    GROUP BY 1, 2
+    ORDER BY year, total_revenue DESC
+) AS revenue_by_payer_year_rows
+UNION ALL
+SELECT 'provider_scorecard' AS report_name, count(*) AS row_count FROM (
+    WITH g AS (
+        SELECT p.first_name || ' ' || p.last_name AS provider_name, p.role, count(*) AS n,
+               sum(b.amount_paid) AS rev, count(*) FILTER (WHERE e.show_status = 'No Show') AS ns
+        FROM stg_encounters e
+        JOIN stg_billing b ON e.encounter_id = b.encounter_id
+        JOIN providers p ON p.provider_id = e.provider_id
+        WHERE year(e.visit_date) = 2023
+        GROUP BY 1, 2
+    )
+    SELECT provider_name, role, n AS total_encounters, CAST(rev AS DECIMAL(20,2)) AS total_revenue,
+           CAST((2 * CAST(rev * 100 AS BIGINT) + n) // (2 * n) AS DOUBLE) / 100 AS revenue_per_encounter,
+           CAST((2000 * ns + n) // (2 * n) AS DOUBLE) / 10 AS no_show_rate
+    FROM g ORDER BY total_revenue DESC
+) AS provider_scorecard_rows
+UNION ALL
+SELECT 'patient_retention' AS report_name, count(*) AS row_count FROM (
+    WITH a AS (
+        SELECT DISTINCT e.patient_id, CAST(year(e.visit_date) AS INTEGER) AS yr
+        FROM stg_encounters e JOIN stg_patients p ON p.patient_id = e.patient_id
+    ), f AS (
+        SELECT patient_id, min(yr) AS fy FROM a GROUP BY patient_id
+    ), y AS (
+        SELECT a.yr, count(*) FILTER (WHERE f.fy = a.yr) AS np,
+               count(*) FILTER (WHERE f.fy < a.yr) AS rp, count(*) AS act
+        FROM a JOIN f ON f.patient_id = a.patient_id
+        GROUP BY a.yr
+    )
+    SELECT yr AS year, np AS new_patients, rp AS returning_patients,
+           CAST((2000 * rp + act) // (2 * act) AS DOUBLE) / 10 AS retention_rate
+    FROM y ORDER BY year
+) AS patient_retention_rows
+UNION ALL
+SELECT 'top_patients' AS report_name, count(*) AS row_count FROM (
+    WITH g AS (
+        SELECT p.first_name || ' ' || p.last_name AS patient_name, p.insurance_type, count(*) AS n,
+               sum(b.amount_paid) AS rev, count(*) FILTER (WHERE e.show_status = 'No Show') AS ns
+        FROM stg_encounters e
+        JOIN stg_billing b ON e.encounter_id = b.encounter_id
+        JOIN stg_patients p ON p.patient_id = e.patient_id
+        GROUP BY 1, 2
+    )
+    SELECT patient_name, insurance_type, n AS total_encounters, CAST(rev AS DECIMAL(20,2)) AS total_revenue,
+           CAST((2000 * ns + n) // (2 * n) AS DOUBLE) / 10 AS no_show_rate
+    FROM g
+    ORDER BY total_encounters DESC, patient_name ASC NULLS LAST, insurance_type ASC NULLS LAST
+    LIMIT 10
+) AS top_patients_rows
+UNION ALL
+SELECT 'no_show_by_referral' AS report_name, count(*) AS row_count FROM (
+    WITH g AS (
+        SELECT p.referral_source, count(*) FILTER (WHERE e.show_status = 'No Show') AS ns, count(*) AS n,
+               count(DISTINCT e.patient_id) AS pc
+        FROM stg_encounters e JOIN stg_patients p ON p.patient_id = e.patient_id
+        GROUP BY 1
+    )
+    SELECT referral_source, CAST((2000 * ns + n) // (2 * n) AS DOUBLE) / 10 AS no_show_rate,
+           pc AS total_patients
+    FROM g ORDER BY no_show_rate DESC
+) AS no_show_by_referral_rows
+UNION ALL
+SELECT 'provider_cadence' AS report_name, count(*) AS row_count FROM (
+    WITH e AS (
+        SELECT provider_id, visit_date FROM stg_encounters
+        WHERE year(visit_date) = 2023 AND provider_id IN (SELECT provider_id FROM providers)
+    ), g AS (
+        SELECT provider_id,
+               date_diff('day', visit_date,
+                         lead(visit_date) OVER (PARTITION BY provider_id ORDER BY visit_date)) AS gap
+        FROM e
+    ), n AS (
+        SELECT p.first_name || ' ' || p.last_name AS provider_name, sum(g.gap) AS s, count(g.gap) AS c
+        FROM g JOIN providers p ON p.provider_id = g.provider_id
+        WHERE g.gap IS NOT NULL
+        GROUP BY 1
+    )
+    SELECT provider_name, CAST((20 * s + c) // (2 * c) AS DOUBLE) / 10 AS avg_days_between_visits
+    FROM n ORDER BY avg_days_between_visits
+) AS provider_cadence_rows
+UNION ALL
+SELECT 'discharge_breakdown' AS report_name, count(*) AS row_count FROM (
+    WITH g AS (
+        SELECT discharge_reason, count(*) AS n FROM stg_patients GROUP BY 1
+    ), t AS (
+        SELECT count(*) AS tot FROM stg_patients
+    )
+    SELECT coalesce(g.discharge_reason, 'Still Active') AS discharge_status, g.n AS patient_count,
+           CAST((2000 * g.n + t.tot) // (2 * t.tot) AS DOUBLE) / 10 AS pct_of_total
+    FROM g CROSS JOIN t
+    ORDER BY patient_count DESC
+) AS discharge_breakdown_rows
+UNION ALL
+SELECT 'monthly_running_revenue' AS report_name, count(*) AS row_count FROM (
+    WITH m AS (
+        SELECT CAST(month(e.visit_date) AS INTEGER) AS month, sum(b.amount_paid) AS rev
+        FROM stg_encounters e JOIN stg_billing b ON e.encounter_id = b.encounter_id
+        WHERE year(e.visit_date) = 2023
+        GROUP BY 1
+    )
+    SELECT month, CAST(rev AS DECIMAL(20,2)) AS total_revenue,
+           CAST(sum(rev) OVER (ORDER BY month) AS DECIMAL(20,2)) AS running_total
+    FROM m ORDER BY month
+) AS monthly_running_revenue_rows
+UNION ALL
+SELECT 'revenue_by_city' AS report_name, count(*) AS row_count FROM (
+    WITH c AS (
+        SELECT p.city, count(DISTINCT e.patient_id) AS pc, sum(b.amount_paid) AS rev, count(*) AS n
+        FROM stg_encounters e
+        JOIN stg_billing b ON e.encounter_id = b.encounter_id
+        JOIN stg_patients p ON p.patient_id = e.patient_id
+        GROUP BY p.city
+    )
+    SELECT city, pc AS patient_count, CAST(rev AS DECIMAL(20,2)) AS total_revenue,
+           CAST((2 * CAST(rev * 100 AS BIGINT) + 10 * n) // (20 * n) AS DOUBLE) / 10
+               AS avg_revenue_per_encounter
+    FROM c ORDER BY avg_revenue_per_encounter DESC
+) AS revenue_by_city_rows
+UNION ALL
+SELECT 'revenue_by_diagnosis' AS report_name, count(*) AS row_count FROM (
+    WITH bv AS (
+        SELECT e.patient_id, b.amount_paid
+        FROM stg_encounters e JOIN stg_billing b ON e.encounter_id = b.encounter_id
+    ), c AS (
+        SELECT d.icd_code, count(DISTINCT d.patient_id) AS pc, sum(bv.amount_paid) AS rev, count(*) AS n
+        FROM diagnoses d JOIN bv ON d.patient_id = bv.patient_id
+        GROUP BY d.icd_code
+    )
+    SELECT icd_code, pc AS patient_count, CAST(rev AS DECIMAL(20,2)) AS total_revenue,
+           CAST((2 * CAST(rev * 100 AS BIGINT) + 10 * n) // (20 * n) AS DOUBLE) / 10
+               AS avg_revenue_per_encounter
+    FROM c ORDER BY total_revenue DESC
+) AS revenue_by_diagnosis_rows
+UNION ALL
+SELECT 'monthly_revenue_change' AS report_name, count(*) AS row_count FROM (
+    WITH m AS (
+        SELECT CAST(month(e.visit_date) AS INTEGER) AS month, sum(b.amount_paid) AS rev
+        FROM stg_encounters e JOIN stg_billing b ON e.encounter_id = b.encounter_id
+        WHERE year(e.visit_date) = 2023
+        GROUP BY 1
+    ), c AS (
+        SELECT month, rev, rev - lag(rev) OVER (ORDER BY month) AS chg FROM m
+    )
+    SELECT month, CAST(rev AS DECIMAL(20,2)) AS total_revenue,
+           CAST(chg AS DECIMAL(21,2)) AS monthly_change,
+           CASE WHEN chg > 0 THEN 'Increase' WHEN chg < 0 THEN 'Decrease' ELSE 'No Change' END AS trend
+    FROM c ORDER BY month
+) AS monthly_revenue_change_rows
+UNION ALL
+SELECT 'patient_risk' AS report_name, count(*) AS row_count FROM (
+    WITH g AS (
+        SELECT e.patient_id, p.first_name || ' ' || p.last_name AS patient_name, p.insurance_type,
+               count(*) AS n, max(e.visit_date) AS last_visit,
+               count(*) FILTER (WHERE e.show_status = 'No Show') AS ns
+        FROM stg_encounters e JOIN stg_patients p ON p.patient_id = e.patient_id
+        GROUP BY 1, 2, 3
+    ), s AS (
+        SELECT patient_id, patient_name, insurance_type, n AS total_encounters,
+               CAST(date_diff('day', last_visit, DATE '2024-07-01') AS INTEGER) AS days_since_last_visit,
+               CAST((2000 * ns + n) // (2 * n) AS DOUBLE) / 10 AS no_show_rate
+        FROM g
+    )
+    SELECT *,
+           CASE WHEN no_show_rate > 30 OR days_since_last_visit > 500 THEN 'High Risk'
+                WHEN no_show_rate > 15 OR days_since_last_visit > 300 THEN 'Medium Risk'
+                ELSE 'Low Risk' END AS risk_classification
+    FROM s
+) AS patient_risk_rows
+UNION ALL
+SELECT 'high_utilizers' AS report_name, count(*) AS row_count FROM (
+    WITH c AS (
+        SELECT e.patient_id, count(*) AS n
+        FROM stg_encounters e JOIN stg_patients p ON p.patient_id = e.patient_id
+        GROUP BY 1
+    ), s AS (
+        SELECT sum(n) AS sn, count(*) AS cnt, avg(n) AS mu, stddev_pop(n) AS sd FROM c
+    ), o AS (
+        SELECT c.patient_id, c.n FROM c CROSS JOIN s WHERE c.n > s.mu + 1.5 * s.sd
+    )
+    SELECT p.first_name || ' ' || p.last_name AS patient_name, p.insurance_type,
+           o.n AS total_encounters, min(d.icd_code) AS primary_diagnosis,
+           CAST((20 * any_value(s.sn) + any_value(s.cnt)) // (2 * any_value(s.cnt)) AS DOUBLE) / 10 AS clinic_avg,
+           round(any_value(s.mu) + 1.5 * any_value(s.sd), 1) AS high_utilizer_threshold
+    FROM o
+    JOIN diagnoses d ON d.patient_id = o.patient_id
+    JOIN stg_patients p ON p.patient_id = o.patient_id
+    CROSS JOIN s
+    GROUP BY 1, 2, 3
+    ORDER BY total_encounters DESC
+) AS high_utilizers_rows

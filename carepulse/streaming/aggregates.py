@@ -25,6 +25,7 @@ from carepulse.operators.staging import amount_valid
 from carepulse.streaming.staging import (
     ENCOUNTER_LOG,
     ENCOUNTER_LOG_SCHEMA,
+    appended_rows,
     log_schema,
     append_log,
     encounter_candidates,
@@ -50,10 +51,6 @@ def _refresh_tag() -> int:
     return time.time_ns()
 
 
-def _months_of(batch: DataFrame) -> DataFrame:
-    return batch.select(F.trunc("visit_date", "month").alias("_month")).distinct()
-
-
 def _latest(results: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     newest = F.max_by(F.struct(*values), "_refresh").alias("_v")
     return (results.groupBy(*keys).agg(newest)
@@ -73,12 +70,22 @@ def daily_activity(staged: DataFrame) -> DataFrame:
                  F.countDistinct("patient_id").alias("unique_patients")))
 
 
+def _touched(rows: DataFrame, column: str) -> list:
+    """Distinct values of a date column among a micro-batch's rows.
+
+    The list is bounded by the calendar (days or months), not by the data.
+    """
+    return sorted(r[0] for r in rows.select(column).distinct().collect())
+
+
 def _refresh_days(spark: SparkSession, out: str, batch: DataFrame) -> None:
     tag = _refresh_tag()
-    days = batch.select("visit_date").distinct()
+    days = _touched(batch, "visit_date")
+    if not days:
+        return
+    months = sorted({d.replace(day=1) for d in days})
     touched = (read_log(spark, f"{out}/{ENCOUNTER_LOG}", ENCOUNTER_LOG_SCHEMA)
-               .join(_months_of(batch), "_month", "left_semi")
-               .join(days, "visit_date", "left_semi"))
+               .filter(F.col("_month").isin(months) & F.col("visit_date").isin(days)))
     (daily_activity(staged_encounters_from_log(touched))
      .withColumn("_refresh", F.lit(tag))
      .write.mode("append").parquet(f"{out}/{DAILY_RESULTS}"))
@@ -105,25 +112,33 @@ def read_daily_activity(spark: SparkSession, out: str) -> DataFrame:
 MONTHLY_VALUES = ["billed_visits", "total_revenue"]
 
 
-def _refresh_months(spark: SparkSession, out: str, months: DataFrame) -> None:
+def _refresh_months(spark: SparkSession, out: str, batch: DataFrame, writer: str) -> None:
+    """Recompute the months ``batch`` touched; ``writer`` names the calling stream.
+
+    Each stream appends refreshes to its own sub-folder: two jobs committing
+    into one folder at once would share its temporary attempt directory.
+    """
     tag = _refresh_tag()
+    months = _touched(batch, "_month")
+    if not months:
+        return
+    in_months = F.col("_month").isin(months)
     staged = staged_encounters_from_log(
-        read_log(spark, f"{out}/{ENCOUNTER_LOG}", ENCOUNTER_LOG_SCHEMA)
-        .join(months, "_month", "left_semi"))
-    pairs = (read_log(spark, f"{out}/{PAIR_LOG}", PAIR_LOG_SCHEMA)
-             .join(months, "_month", "left_semi")
+        read_log(spark, f"{out}/{ENCOUNTER_LOG}", ENCOUNTER_LOG_SCHEMA).filter(in_months))
+    pairs = (read_log(spark, f"{out}/{PAIR_LOG}", PAIR_LOG_SCHEMA).filter(in_months)
              .select("billing_id", "encounter_id", "amount_paid")
              .dropDuplicates(["billing_id", "encounter_id"]))
     figures = (staged.join(pairs, "encounter_id")
                .groupBy(F.trunc("visit_date", "month").alias("_month"))
                .agg(F.count(F.lit(1)).alias("billed_visits"),
                     F.sum("amount_paid").cast("decimal(20,2)").alias("total_revenue")))
-    (months.join(figures, "_month", "left")
+    touched = spark.createDataFrame([(m,) for m in months], "_month date")
+    (touched.join(figures, "_month", "left")
      .select(F.year("_month").alias("year"), F.month("_month").alias("month"),
              F.coalesce("billed_visits", F.lit(0)).cast("long").alias("billed_visits"),
              F.coalesce("total_revenue", zero_money()).alias("total_revenue"),
              F.lit(tag).alias("_refresh"))
-     .write.mode("append").parquet(f"{out}/{MONTHLY_RESULTS}"))
+     .write.mode("append").parquet(f"{out}/{MONTHLY_RESULTS}/writer={writer}"))
 
 
 def billed_pair_stream(billing: DataFrame, encounters: DataFrame,
@@ -151,14 +166,12 @@ def start_monthly_revenue(encounters: DataFrame, encounters_again: DataFrame,
     use_rocksdb_state(spark)
     visits = start_encounter_staging(
         encounters, patients, out, f"{checkpoint}/encounters", trigger,
-        on_batch=lambda b, _i: _refresh_months(spark, out, _months_of(b)))
+        on_batch=lambda b, _i: _refresh_months(spark, out, b, "encounters"))
 
     def pair_sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        append_log(batch.select(*[f.name for f in PAIR_LOG_SCHEMA.fields[:4]]),
-                   f"{out}/{PAIR_LOG}", batch_id)
-        _refresh_months(spark, out, _months_of(batch))
+        log = f"{out}/{PAIR_LOG}"
+        append_log(batch.select(*[f.name for f in PAIR_LOG_SCHEMA.fields[:4]]), log, batch_id)
+        _refresh_months(spark, out, appended_rows(spark, log, PAIR_LOG_SCHEMA, batch_id), "pairs")
 
     pairs = (billed_pair_stream(billing, encounters_again, patients).writeStream
              .outputMode("append")

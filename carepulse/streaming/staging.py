@@ -45,7 +45,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep large streaming state off the JVM heap unless a provider is already chosen."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+    if not current:
         spark.conf.set(key, ROCKSDB)
 
 
@@ -72,9 +72,18 @@ def with_month(df: DataFrame) -> DataFrame:
 
 
 def append_log(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Append a micro-batch to a log partitioned by visit month, tagged with its batch id."""
+    """Append a micro-batch to a log partitioned by visit month, tagged with its batch id.
+
+    Rows are clustered by month before the write, so a batch adds one file
+    per month it touches instead of one per task and month; adaptive
+    execution is off inside micro-batches, so this is an explicit shuffle of
+    the batch.  ``maxRecordsPerFile`` keeps a backfill month from becoming one
+    huge file.
+    """
     (with_month(df).withColumn("_batch", F.lit(batch_id))
-     .write.mode("append").partitionBy("_month").parquet(folder))
+     .repartition("_month")
+     .write.mode("append").option("maxRecordsPerFile", 5_000_000)
+     .partitionBy("_month").parquet(folder))
 
 
 def _exists(spark: SparkSession, folder: str) -> bool:
@@ -90,6 +99,12 @@ def read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(folder)
 
 
+def appended_rows(spark: SparkSession, folder: str, schema: T.StructType,
+                  batch_id: int) -> DataFrame:
+    """The rows a micro-batch appended to a log (any replay of it included)."""
+    return read_log(spark, folder, schema).filter(F.col("_batch") == F.lit(batch_id))
+
+
 def log_schema(columns: T.StructType) -> T.StructType:
     """Schema of a log of rows with ``columns``: plus the month partition and batch id."""
     return T.StructType(list(columns.fields) + [T.StructField("_month", T.DateType()),
@@ -113,11 +128,12 @@ def start_encounter_staging(encounters: DataFrame, patients: DataFrame, out: str
     log = f"{out}/{ENCOUNTER_LOG}"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        # The micro-batch is computed once, by the append; later steps read the
+        # appended rows back instead of re-running the stateful plan.
         append_log(batch, log, batch_id)
         if on_batch is not None:
-            on_batch(batch, batch_id)
+            spark = batch.sparkSession
+            on_batch(appended_rows(spark, log, ENCOUNTER_LOG_SCHEMA, batch_id), batch_id)
 
     updates = visit_minimum(encounter_candidates(encounters, patients))
     writer = (updates.writeStream.outputMode("update")
