@@ -116,7 +116,7 @@ def no_show_prediction(s_patients: DataFrame, s_encounters: DataFrame,
 
 def referral_baseline(s_patients: DataFrame, s_encounters: DataFrame,
                       cutoff: _dt.date = DEFAULT_CUTOFF) -> DataFrame:
-    """The reference score: each visit's referral-source no-show rate among training visits."""
+    """The baseline score: each visit's referral-source no-show rate among training visits."""
     feats = no_show_features(s_patients, s_encounters, cutoff)
     return feats.filter(~F.col("is_train")).select(
         "encounter_id", F.col("referral_rate").alias("no_show_probability"))

@@ -77,3 +77,43 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def export_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes under ``path`` on whatever file system it lives on."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(hpath).getLength())
+
+
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2,
+                total_cores: int | None = None) -> dict[str, str]:
+    """Settings that keep every task's input near ``partition_bytes``.
+
+    Scan splits are ``partition_bytes``; the initial shuffle partition count
+    covers the whole input at that size (at least two waves of the cluster's
+    cores), and adaptive execution coalesces small ones and splits skewed
+    ones toward the same target.  Streaming state keeps the count it was
+    started with, so size it before the first run.
+    """
+    parts = max(1, -(-input_bytes // partition_bytes))
+    if total_cores:
+        parts = max(parts, 2 * total_cores)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(max(parts, 8)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
+def apply_sizing(spark: SparkSession, path: str, total_cores: int | None = None) -> dict[str, str]:
+    """Size the session's runtime settings for the export under ``path``."""
+    conf = sizing_conf(export_bytes(spark, path), total_cores=total_cores)
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    return conf
