@@ -121,3 +121,30 @@ def provider_cadence_all_years(providers: DataFrame, s_encounters: DataFrame) ->
     """Average days between consecutive visits per provider name, within each calendar year."""
     return (_cadence(s_encounters, providers, by_year=True)
             .orderBy("year", "avg_days_between_visits", "provider_name"))
+
+
+SHOW = "Show"
+# Visit lengths outside this range (minutes) are flagged as implausible entries.
+PLAUSIBLE_MINUTES = (15, 180)
+
+
+def provider_monthly_minutes(providers: DataFrame, s_encounters: DataFrame) -> DataFrame:
+    """Booked visits, attended visits and attended minutes per provider name, role and month,
+    with the number of visits whose recorded length is implausible."""
+    lo, hi = PLAUSIBLE_MINUTES
+    attended = F.col("show_status") == F.lit(SHOW)
+    minutes = F.col("duration_minutes")
+    per_provider = (s_encounters
+                    .groupBy("provider_id", F.year("visit_date").alias("year"),
+                             F.month("visit_date").alias("month"))
+                    .agg(F.count(F.lit(1)).alias("_visits"),
+                         F.count_if(attended).alias("_attended"),
+                         F.sum(F.when(attended, minutes)).alias("_minutes"),
+                         F.count_if((minutes < lo) | (minutes > hi)).alias("_odd")))
+    return (per_provider.join(_provider_names(providers), "provider_id")
+            .groupBy("year", "month", "provider_name", "role")
+            .agg(F.sum("_visits").alias("visits"),
+                 F.sum("_attended").alias("attended_visits"),
+                 F.coalesce(F.sum("_minutes"), F.lit(0)).cast("long").alias("attended_minutes"),
+                 F.sum("_odd").alias("implausible_durations"))
+            .orderBy("year", "month", "provider_name", "role"))

@@ -212,3 +212,14 @@ def quality_audit(patients: DataFrame, encounters: DataFrame, billing: DataFrame
         city_standardized=dq_city_standardized(patients),
         city_spellings=city_spelling_map(patients),
     )
+
+
+def dq_visit_after_discharge(patients: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Raw visits dated after the patient's discharge date, with the discharge reason."""
+    people = patients.select("patient_id", full_name().alias("patient_name"),
+                             "discharge_date", "discharge_reason")
+    return (encounters.select("encounter_id", "patient_id", "visit_date")
+            .join(people, "patient_id")
+            .filter(F.col("visit_date") > F.col("discharge_date"))
+            .select("patient_name", "encounter_id", "visit_date", "discharge_date",
+                    "discharge_reason"))

@@ -218,3 +218,23 @@ def monthly_kpis(s_encounters: DataFrame, s_billing: DataFrame) -> DataFrame:
                     percent("_no_shows", "encounters", 1).alias("no_show_rate"),
                     "active_patients", "billed_visits", "revenue")
             .orderBy("year", "month"))
+
+
+DENIED = "Denied"
+
+
+def payer_denial_rate(s_encounters: DataFrame, s_billing: DataFrame) -> DataFrame:
+    """Denied bills among billed visits per year and bill payer, with the billed amount at stake."""
+    denied = F.col("payment_status") == F.lit(DENIED)
+    bills = s_billing.select("encounter_id", F.col("insurance_type").alias("bill_insurance_type"),
+                             "payment_status", "amount_billed")
+    return (s_encounters.select("encounter_id", "visit_date").join(bills, "encounter_id")
+            .groupBy(_year(), F.col("bill_insurance_type").alias("insurance_type"))
+            .agg(F.count(F.lit(1)).alias("billed_visits"),
+                 F.count_if(denied).alias("denied_bills"),
+                 F.coalesce(F.sum(F.when(denied, F.col("amount_billed"))), zero_money())
+                 .cast("decimal(20,2)").alias("denied_amount_billed"))
+            .select("year", "insurance_type", "billed_visits", "denied_bills",
+                    percent("denied_bills", "billed_visits", 1).alias("denial_rate"),
+                    "denied_amount_billed")
+            .orderBy("year", "insurance_type"))

@@ -12,9 +12,9 @@ WITH l AS (
     FROM l WHERE reason IS NULL
 )
 SELECT encounter_id, patient_id, provider_id, visit_date, visit_type, department, duration_minutes,
-       show_status, recorded_at, reason AS reject_reason
+       show_status, CAST(recorded_at AS TIMESTAMP) AS recorded_at, reason AS reject_reason
 FROM l WHERE reason IS NOT NULL
 UNION ALL
 SELECT encounter_id, patient_id, provider_id, visit_date, visit_type, department, duration_minutes,
-       show_status, recorded_at, 'duplicate'
+       show_status, CAST(recorded_at AS TIMESTAMP), 'duplicate'
 FROM k WHERE rn > 1

@@ -293,3 +293,20 @@ def approx_patients_by_diagnosis(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_monthly_active_patients(spark: SparkSession, path: str) -> DataFrame:
     return approx.approx_monthly_active_patients(Staged(spark, path).encounters)
+
+
+# Further clinic reports --------------------------------------------------------
+
+def payer_denial_rate(spark: SparkSession, path: str) -> DataFrame:
+    s = Staged(spark, path)
+    return rv.payer_denial_rate(s.encounters, s.billing)
+
+
+def provider_monthly_minutes(spark: SparkSession, path: str) -> DataFrame:
+    s = Staged(spark, path)
+    return pv.provider_monthly_minutes(s.raw.providers, s.encounters)
+
+
+def dq_visit_after_discharge(spark: SparkSession, path: str) -> DataFrame:
+    raw = load_raw_tables(spark, path)
+    return q.dq_visit_after_discharge(raw.patients, raw.encounters)
