@@ -78,6 +78,28 @@ def write_quarantine(spark: SparkSession, source: str, out: str) -> str:
     return out
 
 
+def write_bucketed_staging(spark: SparkSession, source: str, out: str,
+                           buckets: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write the staging layer for a report run and return it read back.
+
+    Staged encounters and bills are written as tables bucketed and sorted by
+    ``encounter_id`` with the same bucket count, so every billed-visit join
+    over them reads matching buckets side by side with no shuffle.  The
+    tables are external tables at ``out`` under run-specific names.
+    """
+    s = Staged(spark, source)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    suffix = tables.new_run_id().replace("-", "_")
+    tables.write_table(s.patients, out, "stg_patients", suffix)
+    read_back = [tables.read_table(spark, out, "stg_patients")]
+    for name, df in (("stg_encounters", s.encounters), ("stg_billing", s.billing)):
+        table_name = f"{name}_{suffix}"
+        (df.write.mode("errorifexists").bucketBy(buckets, "encounter_id").sortBy("encounter_id")
+         .option("path", f"{out.rstrip('/')}/{name}").saveAsTable(table_name))
+        read_back.append(spark.table(table_name))
+    return tuple(read_back)
+
+
 @dataclass(frozen=True)
 class ReportSuite:
     summary: DataFrame
@@ -94,8 +116,7 @@ def run_report_suite(spark: SparkSession, path: str, year: int = DEFAULT_YEAR,
     files, so the reports share one staging computation.
     """
     staging_out = staging_out or run_folder(spark, "report-suite-staging")
-    write_staging(spark, path, staging_out)
-    s_pat, s_enc, s_bill = (tables.read_table(spark, staging_out, n) for n in STAGING_NAMES)
+    s_pat, s_enc, s_bill = write_bucketed_staging(spark, path, staging_out)
     raw = load_raw_tables(spark, path)
     reports = {
         "yearly_performance": rv.yearly_performance(s_enc, s_bill),
