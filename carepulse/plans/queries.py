@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.operators import approx, patients as pt, providers as pv, quality as q
 from carepulse.operators import quarantine as qt, revenue as rv, staging as st
+from carepulse.session import run_folder
+from carepulse.sources import tables
 from carepulse.sources.raw import load_raw_tables
 
 DEFAULT_YEAR = 2023
@@ -36,16 +38,26 @@ class Staged:
 
 # Staging ----------------------------------------------------------------------
 
-def stg_patients(spark: SparkSession, path: str) -> DataFrame:
-    return Staged(spark, path).patients
+def _publish(spark: SparkSession, df: DataFrame, name: str, out: str | None) -> DataFrame:
+    """Publish ``df`` as table ``name`` under ``out`` (a new run folder by default), read back."""
+    out = out or run_folder(spark, name)
+    tables.write_table(df, out, name)
+    return tables.read_table(spark, out, name)
 
 
-def stg_encounters(spark: SparkSession, path: str) -> DataFrame:
-    return Staged(spark, path).encounters
+def stg_patients(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write the staged patients table and return it."""
+    return _publish(spark, Staged(spark, path).patients, "stg_patients", out)
 
 
-def stg_billing(spark: SparkSession, path: str) -> DataFrame:
-    return Staged(spark, path).billing
+def stg_encounters(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write the staged encounters table and return it."""
+    return _publish(spark, Staged(spark, path).encounters, "stg_encounters", out)
+
+
+def stg_billing(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write the staged billing table and return it."""
+    return _publish(spark, Staged(spark, path).billing, "stg_billing", out)
 
 
 def staging_row_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -53,14 +65,18 @@ def staging_row_counts(spark: SparkSession, path: str) -> DataFrame:
     return st.staging_row_counts(s.patients, s.encounters, s.billing)
 
 
-def encounter_quarantine(spark: SparkSession, path: str) -> DataFrame:
+def encounter_quarantine(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write the encounter quarantine table and return it; raw tables are only read."""
     raw = load_raw_tables(spark, path)
-    return qt.encounter_quarantine(raw.encounters, raw.patients)
+    return _publish(spark, qt.encounter_quarantine(raw.encounters, raw.patients),
+                    "encounter_quarantine", out)
 
 
-def billing_quarantine(spark: SparkSession, path: str) -> DataFrame:
+def billing_quarantine(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Write the bill quarantine table and return it; raw tables are only read."""
     raw = load_raw_tables(spark, path)
-    return qt.billing_quarantine(raw.billing, raw.encounters)
+    return _publish(spark, qt.billing_quarantine(raw.billing, raw.encounters),
+                    "billing_quarantine", out)
 
 
 def staging_reconciliation(spark: SparkSession, path: str) -> DataFrame:
