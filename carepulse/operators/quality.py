@@ -55,9 +55,18 @@ def dq_orphan_billing(billing: DataFrame, encounters: DataFrame) -> DataFrame:
                     "amount_paid"))
 
 
-def dq_city_raw(patients: DataFrame) -> DataFrame:
-    """Distinct raw city spellings, compared exactly, ascending by code point."""
-    return patients.select("city").distinct().orderBy("city")
+def dq_city_raw(patients: DataFrame, collation: str | None = None) -> DataFrame:
+    """Distinct raw city spellings, ascending.
+
+    By default spellings compare exactly by code point.  With a Spark
+    collation name such as ``"UTF8_LCASE"`` or ``"UNICODE_CI_AI"`` they compare
+    as that collation does, and each class shows its smallest exact spelling.
+    """
+    if collation is None:
+        return patients.select("city").distinct().orderBy("city")
+    return (patients.groupBy(F.collate("city", collation).alias("_class"))
+            .agg(F.min("city").alias("city"))
+            .select("city").orderBy("city"))
 
 
 def dq_city_standardized(patients: DataFrame) -> DataFrame:

@@ -53,13 +53,25 @@ def raw_load(spark: SparkSession, path: str, out: str | None = None) -> DataFram
 def write_staging(spark: SparkSession, source: str, out: str) -> str:
     """Build the three staging tables from the raw tables in ``source`` and publish them."""
     s = Staged(spark, source)
-    run_id = tables.new_run_id()
-    tables.write_table(s.patients, out, "stg_patients", run_id)
-    tables.write_table(s.encounters, out, "stg_encounters", run_id)
-    tables.write_table(s.billing, out, "stg_billing", run_id)
+    materialize_staging({"stg_patients": s.patients, "stg_encounters": s.encounters,
+                         "stg_billing": s.billing}, out)
     return out
 
 
+def materialize_staging(staged: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
+    """Publish the given staging DataFrames as one run under ``out`` and return them read back.
+
+    Reading the published tables cuts each lineage back to files, so later
+    reports share one staging computation; a rerun publishes a new version.
+    """
+    run_id = tables.new_run_id()
+    spark = None
+    for name, df in staged.items():
+        tables.write_table(df, out, name, run_id)
+        spark = df.sparkSession
+    return {name: tables.read_table(spark, out, name) for name in staged}
+
+
 def staging_build(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Build and publish the staging layer; row count of each table written."""
     out = out or run_folder(spark, "staging")

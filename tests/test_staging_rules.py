@@ -94,3 +94,16 @@ def test_duplicate_groups_count_nulls_and_copies(spark):
            for r in quality.dq_duplicate_encounters(enc).collect()}
     assert got == {(1, None, 2), (2, 1, 2)}
     assert quality.dq_missing_provider(enc).count() == 2
+
+
+def test_city_audit_with_a_case_and_accent_insensitive_collation(spark):
+    pat = table(spark, "patients", [
+        {"patient_id": 1, "city": "Alpha"},
+        {"patient_id": 2, "city": "alpha"},
+        {"patient_id": 3, "city": "Álpha"},
+        {"patient_id": 4, "city": "Beta"},
+    ])
+    got = [r.city for r in quality.dq_city_raw(pat, "UNICODE_CI_AI").collect()]
+    assert got == ["Alpha", "Beta"]
+    assert [r.city for r in quality.dq_city_raw(pat, "UTF8_LCASE").collect()] == [
+        "Alpha", "Beta", "Álpha"]
