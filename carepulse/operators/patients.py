@@ -241,21 +241,27 @@ def high_utilizer_payer_mix(s_patients: DataFrame, s_encounters: DataFrame,
 
 def patient_summary(s_patients: DataFrame, s_encounters: DataFrame, s_billing: DataFrame,
                     diagnoses: DataFrame) -> DataFrame:
-    """One row per staged patient: visit span, attendance, billed revenue, diagnosis count."""
-    visits = (s_encounters.groupBy("patient_id")
+    """One row per staged patient: visit span, attendance, billed revenue, diagnosis count.
+
+    Bills are reduced to one row per encounter and joined onto the staged
+    encounters once, so visit and billing figures come from a single pass
+    over the encounters.
+    """
+    per_encounter = (s_billing.groupBy("encounter_id")
+                     .agg(F.count(F.lit(1)).alias("_bills"), F.sum("amount_paid").alias("_rev")))
+    visits = (s_encounters.join(per_encounter, "encounter_id", "left")
+              .groupBy("patient_id")
               .agg(F.min("visit_date").alias("first_visit"),
                    F.max("visit_date").alias("last_visit"),
                    F.count(F.lit(1)).alias("total_encounters"),
-                   F.count_if(is_no_show()).alias("no_shows")))
-    billed = (billed_visits(s_encounters, s_billing).groupBy("patient_id")
-              .agg(F.count(F.lit(1)).alias("billed_visits"),
-                   F.sum("amount_paid").alias("total_revenue")))
+                   F.count_if(is_no_show()).alias("no_shows"),
+                   F.sum("_bills").alias("billed_visits"),
+                   F.sum("_rev").cast("decimal(20,2)").alias("total_revenue")))
     codes = (diagnoses.groupBy("patient_id")
              .agg(F.countDistinct("icd_code").alias("diagnosis_codes")))
     base = s_patients.select("patient_id", full_name().alias("patient_name"),
                              "insurance_type", "city")
     return (base.join(visits, "patient_id", "left")
-            .join(billed, "patient_id", "left")
             .join(codes, "patient_id", "left")
             .select("patient_id", "patient_name", "insurance_type", "city",
                     "first_visit", "last_visit",
