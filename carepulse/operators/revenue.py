@@ -78,13 +78,22 @@ def revenue_per_visit_by_payer_year(s_encounters: DataFrame, s_billing: DataFram
             .orderBy("year", "insurance_type"))
 
 
+def _previous_year(value: str, partition: list[str] | None = None):
+    """``value`` of the row for the immediately preceding calendar year, else NULL.
+
+    Applied to yearly aggregates (one row per year and partition key), so the
+    window is bounded by the calendar span.
+    """
+    w = Window.partitionBy(*(partition or [])).orderBy("year")
+    return F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag(value).over(w))
+
+
 def revenue_yoy_change(s_encounters: DataFrame, s_billing: DataFrame) -> DataFrame:
     """Yearly performance with percent changes against the immediately preceding year."""
     yearly = yearly_performance(s_encounters, s_billing).drop("avg_revenue_per_encounter")
-    prev = yearly.select((F.col("year") + 1).alias("year"),
-                         F.col("total_encounters").alias("_prev_n"),
-                         F.col("total_revenue").alias("_prev_rev"))
-    return (yearly.join(prev, "year", "left")
+    return (yearly
+            .withColumn("_prev_n", _previous_year("total_encounters"))
+            .withColumn("_prev_rev", _previous_year("total_revenue"))
             .select("year", "total_encounters", "total_revenue",
                     round_ratio((F.col("total_encounters") - F.col("_prev_n")) * 100,
                                 "_prev_n", 1).alias("encounter_change_pct"),
@@ -94,13 +103,12 @@ def revenue_yoy_change(s_encounters: DataFrame, s_billing: DataFrame) -> DataFra
 
 
 def payer_revenue_yoy(s_encounters: DataFrame, s_billing: DataFrame) -> DataFrame:
-    """Revenue per bill payer and year against the same payer's previous calendar year."""
+    """Revenue per bill payer and year against the same payer's previous calendar year.
+
+    A NULL payer is its own partition, so it is compared with the NULL payer.
+    """
     cur = revenue_by_payer_year(s_encounters, s_billing)
-    prev = cur.select((F.col("year") + 1).alias("_py"),
-                      F.col("insurance_type").alias("_pins"),
-                      F.col("total_revenue").alias("previous_revenue"))
-    cond = (F.col("year") == F.col("_py")) & F.col("insurance_type").eqNullSafe(F.col("_pins"))
-    return (cur.join(prev, cond, "left")
+    return (cur.withColumn("previous_revenue", _previous_year("total_revenue", ["insurance_type"]))
             .select("year", "insurance_type", "total_revenue", "previous_revenue",
                     (F.col("total_revenue") - F.col("previous_revenue")).alias("revenue_change"),
                     money_change_percent("total_revenue", "previous_revenue", 1)
