@@ -81,8 +81,7 @@ def billing_quarantine(spark: SparkSession, path: str, out: str | None = None) -
 
 def staging_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     s = Staged(spark, path)
-    return qt.staging_reconciliation(s.raw.patients, s.raw.encounters, s.raw.billing,
-                                     s.encounters, s.billing)
+    return qt.staging_reconciliation(s.raw.patients, s.raw.encounters, s.raw.billing)
 
 
 # Audits -----------------------------------------------------------------------

@@ -35,7 +35,9 @@ def test_kept_plus_quarantined_gives_back_raw(spark, folder):
         tuple(r) for r in q_bill.drop("reject_reason").collect())
     assert back_b == Counter(tuple(r) for r in s.raw.billing.collect())
     recon = {(r.table_name, r.outcome): r.row_count for r in quarantine.staging_reconciliation(
-        s.raw.patients, raw_enc, s.raw.billing, s.encounters, s.billing).collect()}
+        s.raw.patients, raw_enc, s.raw.billing).collect()}
+    assert recon[("stg_encounters", "kept")] == s.encounters.count()
+    assert recon[("stg_billing", "kept")] == s.billing.count()
     assert sum(v for (t, _), v in recon.items() if t == "stg_encounters") == raw_enc.count()
     assert sum(v for (t, _), v in recon.items() if t == "stg_billing") == s.raw.billing.count()
 
