@@ -68,6 +68,11 @@ def stg_encounters(encounters: DataFrame, patients: DataFrame) -> DataFrame:
             .select(*STG_ENCOUNTERS_COLUMNS))
 
 
+def valid_bills(billing: DataFrame) -> DataFrame:
+    """Bills whose paid amount does not exceed the billed amount, staged columns only."""
+    return billing.filter(amount_valid()).select(*STG_BILLING_COLUMNS)
+
+
 def stg_billing(billing: DataFrame, encounters: DataFrame) -> DataFrame:
     """Bills with valid amounts whose encounter id appears in the raw encounters."""
     known = encounters.select("encounter_id")

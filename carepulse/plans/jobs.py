@@ -163,13 +163,13 @@ def report_suite(spark: SparkSession, path: str) -> DataFrame:
 def report_reconciliation(spark: SparkSession, path: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Four cross-checks between reports and staging; each row says whether it passed."""
     s = Staged(spark, path)
-    yearly = rv.yearly_performance(s.encounters, s.billing).select(
+    yearly = rv.yearly_performance(s.encounters, s.visit_bills).select(
         "year", F.col("total_revenue").alias("_y"))
-    by_payer = (rv.revenue_by_payer_year(s.encounters, s.billing)
+    by_payer = (rv.revenue_by_payer_year(s.encounters, s.visit_bills)
                 .groupBy("year").agg(F.sum("total_revenue").alias("_p")))
     payer_ok = (yearly.join(by_payer, "year", "full_outer")
                 .agg(F.count_if(~F.col("_y").eqNullSafe(F.col("_p"))) == 0))
-    last_running = (rv.monthly_running_revenue(s.encounters, s.billing, year)
+    last_running = (rv.monthly_running_revenue(s.encounters, s.visit_bills, year)
                     .agg(F.max_by("running_total", "month")))
     year_total = yearly.filter(F.col("year") == year).agg(F.max("_y"))
     new_total = (pt.patient_retention(s.patients, s.encounters)

@@ -27,13 +27,22 @@ DEFAULT_UTILIZER_K = 1.5
 
 
 class Staged:
-    """Raw tables of one export with their staging layer, built lazily once."""
+    """Raw tables of one export with their staging layer, built lazily once.
+
+    ``visit_bills`` are the bills with valid amounts.  Paired with staged
+    encounters on encounter id they give exactly the billed visits of the
+    staged bills: a staged bill is a valid bill whose encounter id exists in
+    the raw encounters, and every staged encounter is a raw encounter.  Using
+    them in reports saves the shuffle of all raw encounter ids that the
+    existence check costs.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.raw = load_raw_tables(spark, path)
         self.patients = st.stg_patients(self.raw.patients)
         self.encounters = st.stg_encounters(self.raw.encounters, self.raw.patients)
         self.billing = st.stg_billing(self.raw.billing, self.raw.encounters)
+        self.visit_bills = st.valid_bills(self.raw.billing)
 
 
 # Staging ----------------------------------------------------------------------
@@ -144,74 +153,74 @@ def quality_audit(spark: SparkSession, path: str) -> DataFrame:
 
 def yearly_performance(spark: SparkSession, path: str) -> DataFrame:
     s = Staged(spark, path)
-    return rv.yearly_performance(s.encounters, s.billing)
+    return rv.yearly_performance(s.encounters, s.visit_bills)
 
 
 def revenue_by_payer_year(spark: SparkSession, path: str) -> DataFrame:
     s = Staged(spark, path)
-    return rv.revenue_by_payer_year(s.encounters, s.billing)
+    return rv.revenue_by_payer_year(s.encounters, s.visit_bills)
 
 
 def revenue_per_visit_by_payer_year(spark: SparkSession, path: str) -> DataFrame:
     s = Staged(spark, path)
-    return rv.revenue_per_visit_by_payer_year(s.encounters, s.billing)
+    return rv.revenue_per_visit_by_payer_year(s.encounters, s.visit_bills)
 
 
 def revenue_yoy_change(spark: SparkSession, path: str) -> DataFrame:
     s = Staged(spark, path)
-    return rv.revenue_yoy_change(s.encounters, s.billing)
+    return rv.revenue_yoy_change(s.encounters, s.visit_bills)
 
 
 def payer_revenue_yoy(spark: SparkSession, path: str) -> DataFrame:
     s = Staged(spark, path)
-    return rv.payer_revenue_yoy(s.encounters, s.billing)
+    return rv.payer_revenue_yoy(s.encounters, s.visit_bills)
 
 
 def monthly_running_revenue(spark: SparkSession, path: str, year: int = DEFAULT_YEAR) -> DataFrame:
     s = Staged(spark, path)
-    return rv.monthly_running_revenue(s.encounters, s.billing, year)
+    return rv.monthly_running_revenue(s.encounters, s.visit_bills, year)
 
 
 def monthly_revenue_change(spark: SparkSession, path: str, year: int = DEFAULT_YEAR) -> DataFrame:
     s = Staged(spark, path)
-    return rv.monthly_revenue_change(s.encounters, s.billing, year)
+    return rv.monthly_revenue_change(s.encounters, s.visit_bills, year)
 
 
 def monthly_revenue_all_years(spark: SparkSession, path: str) -> DataFrame:
     s = Staged(spark, path)
-    return rv.monthly_revenue_all_years(s.encounters, s.billing)
+    return rv.monthly_revenue_all_years(s.encounters, s.visit_bills)
 
 
 def monthly_kpis(spark: SparkSession, path: str) -> DataFrame:
     s = Staged(spark, path)
-    return rv.monthly_kpis(s.encounters, s.billing)
+    return rv.monthly_kpis(s.encounters, s.visit_bills)
 
 
 def revenue_by_city(spark: SparkSession, path: str) -> DataFrame:
     s = Staged(spark, path)
-    return rv.revenue_by_city(s.patients, s.encounters, s.billing)
+    return rv.revenue_by_city(s.patients, s.encounters, s.visit_bills)
 
 
 def revenue_by_diagnosis(spark: SparkSession, path: str) -> DataFrame:
     s = Staged(spark, path)
-    return rv.revenue_by_diagnosis(s.raw.diagnoses, s.encounters, s.billing)
+    return rv.revenue_by_diagnosis(s.raw.diagnoses, s.encounters, s.visit_bills)
 
 
 # Provider reports -------------------------------------------------------------
 
 def provider_scorecard(spark: SparkSession, path: str, year: int = DEFAULT_YEAR) -> DataFrame:
     s = Staged(spark, path)
-    return pv.provider_scorecard(s.raw.providers, s.encounters, s.billing, year)
+    return pv.provider_scorecard(s.raw.providers, s.encounters, s.visit_bills, year)
 
 
 def provider_scorecard_all_years(spark: SparkSession, path: str) -> DataFrame:
     s = Staged(spark, path)
-    return pv.provider_scorecard_all_years(s.raw.providers, s.encounters, s.billing)
+    return pv.provider_scorecard_all_years(s.raw.providers, s.encounters, s.visit_bills)
 
 
 def provider_revenue_share(spark: SparkSession, path: str, year: int = DEFAULT_YEAR) -> DataFrame:
     s = Staged(spark, path)
-    return pv.provider_revenue_share(s.raw.providers, s.encounters, s.billing, year)
+    return pv.provider_revenue_share(s.raw.providers, s.encounters, s.visit_bills, year)
 
 
 def provider_cadence(spark: SparkSession, path: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -238,7 +247,7 @@ def retention_cohort_matrix(spark: SparkSession, path: str) -> DataFrame:
 
 def top_patients(spark: SparkSession, path: str, k: int = DEFAULT_TOP_K) -> DataFrame:
     s = Staged(spark, path)
-    return pt.top_patients(s.patients, s.encounters, s.billing, k)
+    return pt.top_patients(s.patients, s.encounters, s.visit_bills, k)
 
 
 def no_show_by_referral(spark: SparkSession, path: str) -> DataFrame:
@@ -286,14 +295,14 @@ def high_utilizer_payer_mix(spark: SparkSession, path: str,
 
 def patient_summary(spark: SparkSession, path: str) -> DataFrame:
     s = Staged(spark, path)
-    return pt.patient_summary(s.patients, s.encounters, s.billing, s.raw.diagnoses)
+    return pt.patient_summary(s.patients, s.encounters, s.visit_bills, s.raw.diagnoses)
 
 
 # Approximate dashboard counts -------------------------------------------------
 
 def approx_patients_by_city(spark: SparkSession, path: str) -> DataFrame:
     s = Staged(spark, path)
-    return approx.approx_patients_by_city(s.patients, s.encounters, s.billing)
+    return approx.approx_patients_by_city(s.patients, s.encounters, s.visit_bills)
 
 
 def approx_patients_by_referral(spark: SparkSession, path: str) -> DataFrame:
@@ -303,7 +312,7 @@ def approx_patients_by_referral(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_patients_by_diagnosis(spark: SparkSession, path: str) -> DataFrame:
     s = Staged(spark, path)
-    return approx.approx_patients_by_diagnosis(s.raw.diagnoses, s.encounters, s.billing)
+    return approx.approx_patients_by_diagnosis(s.raw.diagnoses, s.encounters, s.visit_bills)
 
 
 def approx_monthly_active_patients(spark: SparkSession, path: str) -> DataFrame:
@@ -314,7 +323,7 @@ def approx_monthly_active_patients(spark: SparkSession, path: str) -> DataFrame:
 
 def payer_denial_rate(spark: SparkSession, path: str) -> DataFrame:
     s = Staged(spark, path)
-    return rv.payer_denial_rate(s.encounters, s.billing)
+    return rv.payer_denial_rate(s.encounters, s.visit_bills)
 
 
 def provider_monthly_minutes(spark: SparkSession, path: str) -> DataFrame:
