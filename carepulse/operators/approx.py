@@ -3,7 +3,9 @@
 Each count is a HyperLogLog++ sketch (``approx_count_distinct``) merged
 map-side, so no task ever holds a set of patient ids.  The relative standard
 deviation is 1%, which keeps estimates well inside a 5% error; small groups
-are counted exactly by the sketch's sparse mode.
+are counted exactly by the sketch's sparse mode.  Where a patient attribute is
+needed, visits are first reduced to distinct patient ids (aggregated map-side),
+so the join to patients carries one row per patient.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ def _approx(col: str = "patient_id") -> F.Column:
 def approx_patients_by_city(s_patients: DataFrame, s_encounters: DataFrame,
                             s_billing: DataFrame) -> DataFrame:
     """Estimated distinct billed patients per standardized city."""
-    billed = billed_visits(s_encounters, s_billing).select("patient_id")
+    billed = billed_visits(s_encounters, s_billing).select("patient_id").distinct()
     return (billed.join(s_patients.select("patient_id", "city"), "patient_id")
             .groupBy("city").agg(_approx().alias("approx_patient_count"))
             .orderBy("city"))
@@ -31,7 +33,7 @@ def approx_patients_by_city(s_patients: DataFrame, s_encounters: DataFrame,
 
 def approx_patients_by_referral(s_patients: DataFrame, s_encounters: DataFrame) -> DataFrame:
     """Estimated distinct visiting patients per referral source."""
-    return (s_encounters.select("patient_id")
+    return (s_encounters.select("patient_id").distinct()
             .join(s_patients.select("patient_id", "referral_source"), "patient_id")
             .groupBy("referral_source").agg(_approx().alias("approx_patients"))
             .orderBy("referral_source"))
