@@ -9,6 +9,7 @@ folder, because there the machine-local disk is the whole cluster.
 from __future__ import annotations
 
 import tempfile
+from contextlib import contextmanager
 import uuid
 
 from pyspark.sql import SparkSession
@@ -117,3 +118,24 @@ def apply_sizing(spark: SparkSession, path: str, total_cores: int | None = None)
     for key, value in conf.items():
         spark.conf.set(key, value)
     return conf
+
+
+@contextmanager
+def conf_override(spark: SparkSession, settings: dict[str, str]):
+    """Apply runtime settings for the duration of a block, then restore the previous values.
+
+    A streaming query copies the session's settings when it starts, so this
+    sets query-specific values (such as its state partition count) without
+    changing them for the rest of the session.
+    """
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carepulse.functions.expressions import is_no_show, zero_money
 from carepulse.operators.staging import amount_valid
+from carepulse.session import conf_override
 from carepulse.streaming.staging import (
     ENCOUNTER_LOG,
     ENCOUNTER_LOG_SCHEMA,
@@ -32,6 +33,7 @@ from carepulse.streaming.staging import (
     read_log,
     staged_encounters_from_log,
     start_encounter_staging,
+    state_settings,
     use_rocksdb_state,
     with_month,
 )
@@ -92,11 +94,13 @@ def _refresh_days(spark: SparkSession, out: str, batch: DataFrame) -> None:
 
 
 def start_daily_activity(encounters: DataFrame, patients: DataFrame, out: str,
-                         checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                         checkpoint: str, trigger: dict | None = None,
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Stage streamed encounters and keep per-day counts current."""
     spark = encounters.sparkSession
     return start_encounter_staging(encounters, patients, out, checkpoint, trigger,
-                                   on_batch=lambda b, _i: _refresh_days(spark, out, b))
+                                   on_batch=lambda b, _i: _refresh_days(spark, out, b),
+                                   state_partitions=state_partitions)
 
 
 def read_daily_activity(spark: SparkSession, out: str) -> DataFrame:
@@ -153,7 +157,8 @@ def billed_pair_stream(billing: DataFrame, encounters: DataFrame,
 
 def start_monthly_revenue(encounters: DataFrame, encounters_again: DataFrame,
                           billing: DataFrame, patients: DataFrame, out: str,
-                          checkpoint: str, trigger: dict | None = None
+                          checkpoint: str, trigger: dict | None = None,
+                          state_partitions: int | None = None
                           ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the two streams behind the monthly revenue figures.
 
@@ -166,19 +171,21 @@ def start_monthly_revenue(encounters: DataFrame, encounters_again: DataFrame,
     use_rocksdb_state(spark)
     visits = start_encounter_staging(
         encounters, patients, out, f"{checkpoint}/encounters", trigger,
-        on_batch=lambda b, _i: _refresh_months(spark, out, b, "encounters"))
+        on_batch=lambda b, _i: _refresh_months(spark, out, b, "encounters"),
+        state_partitions=state_partitions)
 
     def pair_sink(batch: DataFrame, batch_id: int) -> None:
         log = f"{out}/{PAIR_LOG}"
         append_log(batch.select(*[f.name for f in PAIR_LOG_SCHEMA.fields[:4]]), log, batch_id)
         _refresh_months(spark, out, appended_rows(spark, log, PAIR_LOG_SCHEMA, batch_id), "pairs")
 
-    pairs = (billed_pair_stream(billing, encounters_again, patients).writeStream
-             .outputMode("append")
-             .option("checkpointLocation", f"{checkpoint}/pairs")
-             .foreachBatch(pair_sink)
-             .trigger(**(trigger or {"availableNow": True}))
-             .start())
+    writer = (billed_pair_stream(billing, encounters_again, patients).writeStream
+              .outputMode("append")
+              .option("checkpointLocation", f"{checkpoint}/pairs")
+              .foreachBatch(pair_sink)
+              .trigger(**(trigger or {"availableNow": True})))
+    with conf_override(spark, state_settings(spark, state_partitions)):
+        pairs = writer.start()
     return visits, pairs
 
 

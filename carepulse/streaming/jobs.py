@@ -6,7 +6,9 @@ table from ``raw``.  ``out`` keeps the maintained tables and the streams'
 checkpoints, so calling a job again resumes where the last run stopped.  By
 default each call processes everything that has arrived and returns the
 maintained result; pass ``trigger={"processingTime": "1 minute"}`` and use the
-``start_*`` functions directly to run continuously.
+``start_*`` functions directly to run continuously.  ``state_partitions`` sets
+how many partitions the streams' state is split into (default: the cluster's
+parallelism); it is fixed at a stream's first start.
 """
 
 from __future__ import annotations
@@ -23,47 +25,51 @@ def _stream(spark: SparkSession, landing: str, name: str, max_files: int | None)
 
 
 def encounters_stream_staging(spark: SparkSession, landing: str, raw: str, out: str,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              state_partitions: int | None = None) -> DataFrame:
     """Stage streamed encounters; returns the staged encounters maintained under ``out``."""
     patients = read_table(spark, raw, "patients")
     query = staging.start_encounter_staging(
         _stream(spark, landing, "encounters", max_files_per_trigger), patients, out,
-        f"{out}/_checkpoints/encounter_staging")
+        f"{out}/_checkpoints/encounter_staging", state_partitions=state_partitions)
     query.awaitTermination()
     return staging.read_staged_encounters(spark, out)
 
 
 def billing_stream_staging(spark: SparkSession, landing: str, out: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           state_partitions: int | None = None) -> DataFrame:
     """Stage streamed bills against streamed encounters; returns the staged bills."""
     query = staging.start_billing_staging(
         _stream(spark, landing, "billing", max_files_per_trigger),
         _stream(spark, landing, "encounters", max_files_per_trigger), out,
-        f"{out}/_checkpoints/billing_staging")
+        f"{out}/_checkpoints/billing_staging", state_partitions=state_partitions)
     query.awaitTermination()
     return staging.read_staged_billing(spark, out)
 
 
 def daily_activity_stream(spark: SparkSession, landing: str, raw: str, out: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None,
+                          state_partitions: int | None = None) -> DataFrame:
     """Per-day visit, no-show and patient counts kept current from streamed encounters."""
     patients = read_table(spark, raw, "patients")
     query = aggregates.start_daily_activity(
         _stream(spark, landing, "encounters", max_files_per_trigger), patients, out,
-        f"{out}/_checkpoints/daily_activity")
+        f"{out}/_checkpoints/daily_activity", state_partitions=state_partitions)
     query.awaitTermination()
     return aggregates.read_daily_activity(spark, out)
 
 
 def monthly_revenue_stream(spark: SparkSession, landing: str, raw: str, out: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           state_partitions: int | None = None) -> DataFrame:
     """Monthly billed visits and revenue kept current from streamed encounters and bills."""
     patients = read_table(spark, raw, "patients")
     visits, pairs = aggregates.start_monthly_revenue(
         _stream(spark, landing, "encounters", max_files_per_trigger),
         _stream(spark, landing, "encounters", max_files_per_trigger),
         _stream(spark, landing, "billing", max_files_per_trigger),
-        patients, out, f"{out}/_checkpoints/monthly_revenue")
+        patients, out, f"{out}/_checkpoints/monthly_revenue", state_partitions=state_partitions)
     visits.awaitTermination()
     pairs.awaitTermination()
     return aggregates.read_monthly_revenue(spark, out)

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carepulse.operators.staging import amount_valid, lowest_id_per_visit
+from carepulse.session import conf_override
 from carepulse.sources.schemas import (
     ENCOUNTERS,
     STG_BILLING_COLUMNS,
@@ -41,6 +42,17 @@ BILLING_SINK = "stg_billing"
 _PAYLOAD = [c for c in STG_ENCOUNTERS_COLUMNS if c not in VISIT_KEY]
 
 
+def state_settings(spark: SparkSession, state_partitions: int | None) -> dict[str, str]:
+    """Settings a stateful query starts with.
+
+    The state partition count is fixed in the query's checkpoint at its first
+    start; it defaults to the cluster's parallelism, one state partition per
+    core per micro-batch, rather than the session's batch shuffle setting.
+    """
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(n)}
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep large streaming state off the JVM heap unless a provider is already chosen."""
     key = "spark.sql.streaming.stateStore.providerClass"
@@ -122,7 +134,7 @@ def staged_encounters_from_log(log: DataFrame) -> DataFrame:
 
 def start_encounter_staging(encounters: DataFrame, patients: DataFrame, out: str,
                             checkpoint: str, trigger: dict | None = None,
-                            on_batch=None) -> StreamingQuery:
+                            on_batch=None, state_partitions: int | None = None) -> StreamingQuery:
     """Start the encounter staging stream; ``on_batch(batch_df, batch_id)`` runs after each append."""
     use_rocksdb_state(encounters.sparkSession)
     log = f"{out}/{ENCOUNTER_LOG}"
@@ -140,7 +152,9 @@ def start_encounter_staging(encounters: DataFrame, patients: DataFrame, out: str
               .option("checkpointLocation", checkpoint)
               .foreachBatch(sink)
               .queryName(f"encounter_staging_{abs(hash(out)) % 10**8}"))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with conf_override(encounters.sparkSession, state_settings(encounters.sparkSession,
+                                                               state_partitions)):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_staged_encounters(spark: SparkSession, out: str) -> DataFrame:
@@ -158,15 +172,18 @@ def staged_bill_stream(billing: DataFrame, encounters: DataFrame) -> DataFrame:
 
 
 def start_billing_staging(billing: DataFrame, encounters: DataFrame, out: str,
-                          checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                          checkpoint: str, trigger: dict | None = None,
+                          state_partitions: int | None = None) -> StreamingQuery:
     """Start the bill staging stream into an exactly-once Parquet sink under ``out``."""
-    use_rocksdb_state(billing.sparkSession)
-    return (staged_bill_stream(billing, encounters).writeStream
-            .format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint)
-            .option("path", f"{out}/{BILLING_SINK}")
-            .trigger(**(trigger or {"availableNow": True}))
-            .start())
+    spark = billing.sparkSession
+    use_rocksdb_state(spark)
+    writer = (staged_bill_stream(billing, encounters).writeStream
+              .format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint)
+              .option("path", f"{out}/{BILLING_SINK}")
+              .trigger(**(trigger or {"availableNow": True})))
+    with conf_override(spark, state_settings(spark, state_partitions)):
+        return writer.start()
 
 
 def read_staged_billing(spark: SparkSession, out: str) -> DataFrame:
