@@ -77,7 +77,10 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
         validate_schema(name, spark.read.format(fmt).load(location).schema, declared)
     reader = spark.read.schema(declared).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        # Raw values are kept exactly: leading and trailing spaces are data here.
+        reader = (reader.option("header", "true")
+                  .option("ignoreLeadingWhiteSpace", "false")
+                  .option("ignoreTrailingWhiteSpace", "false"))
     return reader.load(location)
 
 

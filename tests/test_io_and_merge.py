@@ -105,3 +105,19 @@ def test_merge_of_a_split_export_equals_a_full_build(spark):
     second = (raw.patients.filter(~early), raw.encounters.filter(F.col("recorded_at") >= cut),
               raw.billing.filter(F.col("recorded_at") >= cut))
     _merge_equals_rebuild(spark, first, second)
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_text_exports_read_with_the_declared_schema(spark, fmt):
+    folder = tempfile.mkdtemp(prefix=f"carepulse-{fmt}-")
+    raw = load_raw_tables(spark, data_dir("odd"))
+    for name, df in raw.as_dict().items():
+        writer = df.write
+        if fmt == "csv":
+            writer = (writer.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+                      .option("ignoreTrailingWhiteSpace", "false"))
+        writer.format(fmt).save(f"{folder}/{name}.{fmt}")
+    again = load_raw_tables(spark, folder, fmt)
+    for name, df in raw.as_dict().items():
+        assert again.as_dict()[name].schema == df.schema
+        assert _rows(again.as_dict()[name]) == _rows(df)
