@@ -29,7 +29,9 @@ from pyspark.sql import functions as F
 
 from carepulse.operators.staging import (
     amount_valid,
+    has_provider,
     lowest_id_per_visit,
+    on_or_after_intake,
     stg_billing,
     stg_encounters,
     stg_patients,
@@ -59,7 +61,7 @@ def _known_patient_rows(encounters: DataFrame, patients: DataFrame):
     """Split encounter rows with a provider into (candidates, unknown patient)."""
     intake = patients.select("patient_id", "intake_date", F.lit(True).alias("_known"))
     tagged = encounters.join(intake, "patient_id", "left")
-    candidates = (tagged.filter(F.col("_known") & (F.col("visit_date") >= F.col("intake_date")))
+    candidates = (tagged.filter(F.col("_known") & on_or_after_intake())
                   .select(*STG_ENCOUNTERS_COLUMNS))
     unknown = (tagged.filter(F.col("_known").isNull() & F.col("patient_id").isNotNull())
                .select(*STG_ENCOUNTERS_COLUMNS))
@@ -69,7 +71,7 @@ def _known_patient_rows(encounters: DataFrame, patients: DataFrame):
 def initial_state(patients: DataFrame, encounters: DataFrame, billing: DataFrame) -> StagingState:
     """The full build over a first delivery, with the pending rows it leaves."""
     s_pat = stg_patients(patients)
-    with_provider = (encounters.filter(F.col("provider_id").isNotNull())
+    with_provider = (encounters.filter(has_provider())
                      .select(*STG_ENCOUNTERS_COLUMNS).dropDuplicates(["encounter_id"]))
     _, unknown = _known_patient_rows(with_provider, patients)
     ids = encounters.select("encounter_id").filter(F.col("encounter_id").isNotNull()).distinct()
@@ -89,7 +91,7 @@ def merge_delivery(state: StagingState, patients: DataFrame, encounters: DataFra
     all_patients = state.stg_patients.unionByName(new_patients)
 
     # Encounters: the delivery's rows plus pending rows whose patient just arrived.
-    arrived = (encounters.filter(F.col("provider_id").isNotNull())
+    arrived = (encounters.filter(has_provider())
                .select(*STG_ENCOUNTERS_COLUMNS).dropDuplicates(["encounter_id"]))
     retry = state.pending_encounters.join(new_patients.select("patient_id"), "patient_id",
                                           "left_semi")

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepulse.functions.expressions import full_name, standardize_city
+from carepulse.operators.staging import has_provider
 from carepulse.sources.schemas import PRIMARY_KEYS, VISIT_KEY
 
 
 def dq_missing_provider(encounters: DataFrame) -> DataFrame:
     """Raw encounter rows without a provider, each delivered copy listed."""
-    return (encounters.filter(F.col("provider_id").isNull())
+    return (encounters.filter(~has_provider())
             .select("encounter_id", "patient_id", "visit_date", "visit_type"))
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.operators.staging import amount_valid
+from carepulse.operators.staging import amount_valid, has_provider, on_or_after_intake
 from carepulse.sources.schemas import BILLING, ENCOUNTERS, VISIT_KEY
 
 ENCOUNTER_REASONS = ["missing_provider", "unknown_patient", "before_intake", "duplicate"]
@@ -33,10 +33,9 @@ def encounter_outcomes(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     intake = patients.select("patient_id", "intake_date", F.lit(True).alias("_known"))
     labelled = (distinct_rows.join(intake, "patient_id", "left")
                 .withColumn("_reason",
-                            F.when(F.col("provider_id").isNull(), F.lit("missing_provider"))
+                            F.when(~has_provider(), F.lit("missing_provider"))
                             .when(F.col("_known").isNull(), F.lit("unknown_patient"))
-                            .when(~F.coalesce(F.col("visit_date") >= F.col("intake_date"),
-                                              F.lit(False)), F.lit("before_intake"))))
+                            .when(~on_or_after_intake(), F.lit("before_intake"))))
     lowest = (labelled.filter(F.col("_reason").isNull())
               .groupBy(*VISIT_KEY).agg(F.min("encounter_id").alias("_lowest")))
     return (labelled.join(lowest, VISIT_KEY, "left")

@@ -33,6 +33,16 @@ def stg_patients(patients: DataFrame) -> DataFrame:
     )
 
 
+def has_provider() -> Column:
+    """The encounter names a provider."""
+    return F.col("provider_id").isNotNull()
+
+
+def on_or_after_intake() -> Column:
+    """The visit is on or after the patient's intake date; a NULL on either side fails."""
+    return F.coalesce(F.col("visit_date") >= F.col("intake_date"), F.lit(False))
+
+
 def amount_valid(bill_alias: str | None = None) -> Column:
     """Paid does not exceed billed; a NULL on either side fails."""
     p = f"{bill_alias}." if bill_alias else ""
@@ -60,11 +70,11 @@ def stg_encounters(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     duplicates before the patient join yields the same rows while the join
     sees one row per visit.
     """
-    with_provider = encounters.filter(F.col("provider_id").isNotNull())
+    with_provider = encounters.filter(has_provider())
     first_of_visit = lowest_id_per_visit(with_provider)
     intake = patients.select("patient_id", "intake_date")
     return (first_of_visit.join(intake, "patient_id", "inner")
-            .filter(F.col("visit_date") >= F.col("intake_date"))
+            .filter(on_or_after_intake())
             .select(*STG_ENCOUNTERS_COLUMNS))
 
 

@@ -27,7 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from carepulse.operators.staging import amount_valid, lowest_id_per_visit
+from carepulse.operators.staging import (
+    amount_valid,
+    has_provider,
+    lowest_id_per_visit,
+    on_or_after_intake,
+)
 from carepulse.session import conf_override
 from carepulse.sources.schemas import (
     ENCOUNTERS,
@@ -64,9 +69,9 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def encounter_candidates(encounters: DataFrame, patients: DataFrame) -> DataFrame:
     """Raw encounter rows (batch or stream) that pass every staging rule except deduplication."""
     intake = patients.select("patient_id", "intake_date")
-    return (encounters.filter(F.col("provider_id").isNotNull())
+    return (encounters.filter(has_provider())
             .join(intake, "patient_id")
-            .filter(F.col("visit_date") >= F.col("intake_date"))
+            .filter(on_or_after_intake())
             .select(*STG_ENCOUNTERS_COLUMNS))
 
 
