@@ -107,3 +107,20 @@ def test_city_audit_with_a_case_and_accent_insensitive_collation(spark):
     assert got == ["Alpha", "Beta"]
     assert [r.city for r in quality.dq_city_raw(pat, "UTF8_LCASE").collect()] == [
         "Alpha", "Beta", "Álpha"]
+
+
+def test_constraint_check_counts_planted_violations(spark):
+    pat = table(spark, "patients", [{"patient_id": 1}, {"patient_id": 1}, {"patient_id": None},
+                                    {"patient_id": 2}])
+    prov = table(spark, "providers", [{"provider_id": 1}, {"provider_id": 2}])
+    enc = table(spark, "encounters", [
+        {"encounter_id": 5, "patient_id": 1}, {"encounter_id": 5, "patient_id": 1},
+        {"encounter_id": 6, "patient_id": 9}, {"encounter_id": 7, "patient_id": None}])
+    dx = table(spark, "diagnoses", [{"patient_id": 2}, {"patient_id": 8}, {"patient_id": 8}])
+    bill = table(spark, "billing", [{"billing_id": 1, "encounter_id": 5}])
+    got = {(r.table_name, r.constraint_name): r.violations
+           for r in quality.check_constraints(pat, prov, enc, dx, bill).collect()}
+    assert got == {("patients", "primary_key"): 3, ("providers", "primary_key"): 0,
+                   ("encounters", "primary_key"): 2, ("billing", "primary_key"): 0,
+                   ("encounters", "foreign_key_patient"): 1,
+                   ("diagnoses", "foreign_key_patient"): 2}
