@@ -12,7 +12,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from carepulse.llm import line_quality, packing, secret_ledger, sharding, token_count, warc
+from carepulse.llm import (decontamination, jaccard_join, language, line_quality, packing, secret_ledger,
+                           sharding, token_count, warc)
+from carepulse.llm.stored import stored
 from carepulse.session import run_folder
 
 
@@ -24,6 +26,25 @@ def _tokenizer(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def leaked_items(spark: SparkSession, path: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it contains, four fifths of it at least."""
+    return decontamination.find_leaks(_table(spark, path, "documents"), _table(spark, path, "benchmark"))
+
+
+def document_languages(spark: SparkSession, path: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them; the rest are held out."""
+    docs = _table(spark, path, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+    model = language.train_model(docs.filter(~held_out))
+    return language.identify_languages(
+        docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def similar_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their four-word shingles."""
+    return jaccard_join.similar_groups(_table(spark, path, "documents"), words=4, percent=85)
+
+
 def document_quality(spark: SparkSession, path: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is kept."""
     return line_quality.score_documents(_table(spark, path, "documents"))
@@ -45,9 +66,8 @@ def document_shards(spark: SparkSession, path: str) -> DataFrame:
 def document_secrets(spark: SparkSession, path: str) -> DataFrame:
     """Secrets in every document: how many of each kind, and where."""
     docs = _table(spark, path, "documents").select("doc_id", "text")
-    folder = run_folder(spark, "secret-ledger")
-    secret_ledger.scan_unseen(docs).write.parquet(folder)
-    found = secret_ledger.findings_by_document(docs, spark.read.parquet(folder))
+    ledger = stored(secret_ledger.scan_unseen(docs), "secret-ledger")
+    found = secret_ledger.findings_by_document(docs, ledger)
     kind = lambda f: F.substring_index(f["rule"], "@", 1)
     count = lambda name: F.size(F.filter("findings", lambda f: kind(f) == name)).cast("long")
     spans = F.array_join(F.transform("findings", lambda f: F.concat_ws(

@@ -103,7 +103,7 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None,
 
 def findings_by_document(docs: DataFrame, ledger: DataFrame,
                          rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` plus findings: the spans that the current rule versions found in its text.
+    """``docs`` plus findings (replacing such a column): the spans that the current rule versions found in its text.
 
     A span is (start, rank, end, rule) in code points, the end exclusive,
     sorted by start and then by the order of the rules.  Every document of a
@@ -115,6 +115,7 @@ def findings_by_document(docs: DataFrame, ledger: DataFrame,
         .filter(F.array_contains(current, F.col("f.rule")))
         .groupBy("found_digest").agg(F.array_sort(F.collect_set("f")).alias("findings"))
     )
+    docs = docs.drop("findings", "found_digest")
     return docs.join(hits, content_digest(docs["text"]) == hits["found_digest"], "left").drop(
         "found_digest").withColumn("findings", F.coalesce(
             "findings", F.array().cast(FINDINGS)))
