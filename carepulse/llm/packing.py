@@ -8,6 +8,7 @@ needed; a trainer reads one length at a time.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -21,6 +22,11 @@ REMEMBERED = 400_000
 #: Bytes of ids that one output batch gathers.
 BATCH_BYTES = 4_000_000
 
+#: Characters beyond which a word is tokenized by itself.
+LONG_WORD = 2_000
+#: How byte-level BPE cuts a text before it merges bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
 _BY_ITSELF = re.compile(r" (?=\S)")
 _UNUSUAL_SPACE = re.compile(r" (?=\s)| $")
@@ -38,37 +44,62 @@ def split_words(text: str) -> list[str]:
     return [first, *(" " + word for word in rest)]
 
 
+def _token_bytes(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """Ids by the bytes they stand for.
+
+    Byte-level vocabularies write each byte as one character: a printable one as
+    itself, the others as the characters from 256 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in printable]
+    byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    return {bytes(map(byte.__getitem__, token)): k for token, k in vocabulary.items()}
+
+
 class WordTokenizer:
     """Token ids of texts as little-endian unsigned 32-bit integers.
 
-    Each distinct word goes through the tokenizer once and is remembered.  New
-    words are encoded as one text, and the bytes that each token stands for
-    tell where a word's ids end.
+    Each distinct word is tokenized once and remembered.  New words are encoded
+    as one text, and the bytes that each token stands for tell where a word's
+    ids end.  ``tiktoken`` gives the same ids as ``tokenizers`` for byte-level
+    vocabularies several times faster; very long words go to the latter, which
+    has no limit on them.
     """
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        # A byte-level token is written with one character for each byte.
-        self._bytes = np.array([len(self._tokenizer.id_to_token(i) or "")
-                                for i in range(self._tokenizer.get_vocab_size())])
-        self._known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.asarray(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        model = json.loads(self._tokenizer.to_str())["model"]
+        made = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+        if made != sorted(made):
+            raise ValueError(f"{path}: token ids must follow the order of merges")
+        special = {t.content: k for k, t in self._tokenizer.get_added_tokens_decoder().items()}
+        ranks = _token_bytes({t: k for t, k in model["vocab"].items() if t not in special})
+        self._encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._bytes = np.zeros(self._tokenizer.get_vocab_size(), dtype=np.int64)
+        for token, k in [*ranks.items(), *((t.encode(), k) for t, k in special.items())]:
+            self._bytes[k] = len(token)
+        self._known: dict[str, bytes] = {"": b""}
+
+    def _alone(self, word: str) -> bytes:
+        if len(word) > LONG_WORD:
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+        else:
+            ids = self._encoding.encode(word, allowed_special="all")
+        return np.asarray(ids, dtype="<u4").tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         split = [split_words(text) if text else [] for text in texts]
         if len(self._known) > REMEMBERED:
-            self._known = {}
+            self._known = {"": b""}
         known = self._known
-        new = {word for words in split for word in words if word and word not in known}
-        known[""] = b""
-        later = [word for word in new if word[0] == " "]
-        known.update((word, self._ids(word).tobytes()) for word in new if word[0] != " ")
+        new = {word for words in split for word in words if word not in known}
+        later = [word for word in new if word[0] == " " and len(word) <= LONG_WORD]
+        known.update((word, self._alone(word)) for word in new.difference(later))
         if later:
-            ids = self._ids("".join(later))
+            ids = np.asarray(self._encoding.encode_to_numpy("".join(later), allowed_special="all"), dtype="<u4")
             ends = np.cumsum([len(word.encode()) for word in later])
             cuts = 4 * (np.searchsorted(np.cumsum(self._bytes[ids]), ends) + 1)
             packed = ids.tobytes()
