@@ -43,25 +43,27 @@ def is_no_show(status: str | Column = "show_status") -> Column:
 def round_ratio(a: str | Column, b: str | Column, places: int) -> Column:
     """``a / b`` for integral ``a`` and ``b``, rounded half away from zero, as a double.
 
-    NULL when ``b`` is zero or either side is NULL.
+    NULL when ``b`` is zero or either side is NULL.  Decimal arithmetic keeps
+    totals of up to 28 digits exact.
     """
-    a, b = col(a).cast("long"), col(b).cast("long")
+    a, b = col(a).cast("decimal(28,0)"), col(b).cast("decimal(28,0)")
     scale = 10 ** places
-    num = F.abs(a) * F.lit(2 * scale) + F.abs(b)
-    den = F.abs(b) * F.lit(2)
-    quotient = (num - num % den) / den
+    num = (F.abs(a) * F.lit(2 * scale).cast("decimal(8,0)") + F.abs(b)).cast("decimal(38,0)")
+    den = (F.abs(b) * F.lit(2).cast("decimal(1,0)")).cast("decimal(38,0)")
+    whole = F.when(b != 0, (num - num % den).cast("decimal(38,0)") / den)
+    quotient = whole.cast("decimal(38,0)").cast("double")
     sign = F.signum(a) * F.signum(b)
     return F.when(b != 0, sign * quotient / F.lit(float(scale))).cast("double")
 
 
 def percent(part: str | Column, whole: str | Column, places: int = 1) -> Column:
     """100 × part / whole rounded half away from zero; NULL when whole is zero."""
-    return round_ratio(col(part).cast("long") * F.lit(100), whole, places)
+    return round_ratio(col(part).cast("decimal(25,0)") * F.lit(100), whole, places)
 
 
 def cents(amount: str | Column) -> Column:
-    """Exact unscaled value of a 2-place decimal amount, as a long."""
-    return (col(amount) * F.lit(100)).cast("long")
+    """Exact unscaled value of a 2-place decimal amount, as a whole decimal."""
+    return (col(amount) * F.lit(100)).cast("decimal(25,0)")
 
 
 def money_per(amount: str | Column, count: str | Column, places: int) -> Column:

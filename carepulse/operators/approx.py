@@ -1,11 +1,9 @@
 """Approximate distinct-patient counts for dashboards.
 
-Each count is a HyperLogLog++ sketch (``approx_count_distinct``) merged
-map-side, so no task ever holds a set of patient ids.  The relative standard
-deviation is 1%, which keeps estimates well inside a 5% error; small groups
-are counted exactly by the sketch's sparse mode.  Where a patient attribute is
-needed, visits are first reduced to distinct patient ids (aggregated map-side),
-so the join to patients carries one row per patient.
+Each count is a HyperLogLog sketch merged map-side, so no task ever holds a set
+of patient ids, and visits go into the sketch as they are, without an exact
+``distinct`` first.  With 2^14 registers the relative standard error is 0.8%,
+and small groups are counted almost exactly.
 """
 
 from __future__ import annotations
@@ -15,17 +13,17 @@ from pyspark.sql import functions as F
 
 from carepulse.operators.revenue import billed_visits
 
-RSD = 0.01
+LOG_REGISTERS = 14
 
 
 def _approx(col: str = "patient_id") -> F.Column:
-    return F.approx_count_distinct(col, RSD).cast("double")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, F.lit(LOG_REGISTERS))).cast("double")
 
 
 def approx_patients_by_city(s_patients: DataFrame, s_encounters: DataFrame,
                             s_billing: DataFrame) -> DataFrame:
     """Estimated distinct billed patients per standardized city."""
-    billed = billed_visits(s_encounters, s_billing).select("patient_id").distinct()
+    billed = billed_visits(s_encounters, s_billing).select("patient_id")
     return (billed.join(s_patients.select("patient_id", "city"), "patient_id")
             .groupBy("city").agg(_approx().alias("approx_patient_count"))
             .orderBy("city"))
@@ -33,7 +31,7 @@ def approx_patients_by_city(s_patients: DataFrame, s_encounters: DataFrame,
 
 def approx_patients_by_referral(s_patients: DataFrame, s_encounters: DataFrame) -> DataFrame:
     """Estimated distinct visiting patients per referral source."""
-    return (s_encounters.select("patient_id").distinct()
+    return (s_encounters.select("patient_id")
             .join(s_patients.select("patient_id", "referral_source"), "patient_id")
             .groupBy("referral_source").agg(_approx().alias("approx_patients"))
             .orderBy("referral_source"))
@@ -42,8 +40,7 @@ def approx_patients_by_referral(s_patients: DataFrame, s_encounters: DataFrame)
 def approx_patients_by_diagnosis(diagnoses: DataFrame, s_encounters: DataFrame,
                                  s_billing: DataFrame) -> DataFrame:
     """Estimated distinct billed patients per diagnosis code as stored."""
-    billed_patients = (billed_visits(s_encounters, s_billing)
-                       .select("patient_id").distinct())
+    billed_patients = billed_visits(s_encounters, s_billing).select("patient_id")
     return (diagnoses.select("patient_id", "icd_code")
             .join(billed_patients, "patient_id", "left_semi")
             .groupBy("icd_code").agg(_approx().alias("approx_patient_count"))

@@ -52,27 +52,42 @@ def _rate_table(train: DataFrame, key: str, overall: Column, prior: float,
                     .alias(out)))
 
 
-def no_show_features(s_patients: DataFrame, s_encounters: DataFrame,
+def no_show_features(s_patients: DataFrame, s_encounters: DataFrame, recorded: DataFrame,
                      cutoff: _dt.date = DEFAULT_CUTOFF) -> DataFrame:
-    """One row per labelled staged visit with its features, label and a train/score flag."""
+    """One row per labelled staged visit with its features, label and a train/score flag.
+
+    ``recorded`` has encounter_id and recorded_at of the raw encounters: a visit
+    uses, and the model learns from, only attendance recorded before it.
+    """
     visits = (s_encounters.select("encounter_id", "patient_id", "provider_id", "visit_date",
                                   "visit_type", "show_status")
               .withColumn("label", _label()))
-    per_day = (visits.groupBy("patient_id", "visit_date")
-               .agg(F.count(F.col("label")).alias("_day_n"),
-                    F.coalesce(F.sum("label"), F.lit(0.0)).alias("_day_ns")))
-    earlier = (Window.partitionBy("patient_id").orderBy("visit_date")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    history = per_day.select(
-        "patient_id", "visit_date",
-        F.coalesce(F.sum("_day_n").over(earlier), F.lit(0)).cast("double").alias("_prior_n"),
-        F.coalesce(F.sum("_day_ns").over(earlier), F.lit(0.0)).alias("_prior_ns"),
-        F.datediff("visit_date", F.lag("visit_date").over(
-            Window.partitionBy("patient_id").orderBy("visit_date"))).alias("_gap"))
+    # Attendance counts from the day after the visit was both held and recorded.
+    known = recorded.groupBy("encounter_id").agg(F.to_date(F.min("recorded_at")).alias("_recorded"))
+    visits = visits.join(known, "encounter_id").withColumn(
+        "_known", F.greatest("visit_date", "_recorded"))
+    day = lambda date: F.datediff(F.col(date), F.lit(_dt.date(1970, 1, 1)))
+    nothing = F.lit(None).cast("long")
+    timeline = (
+        visits.filter(F.col("label").isNotNull())
+        .select("patient_id", day("_known").alias("_day"), "label", day("visit_date").alias("_held"),
+                nothing.alias("encounter_id"))
+        .unionByName(visits.select(
+            "patient_id", day("visit_date").alias("_day"), F.lit(None).cast("double").alias("label"),
+            F.lit(None).cast("int").alias("_held"), "encounter_id")))
+    before = (Window.partitionBy("patient_id").orderBy("_day")
+              .rangeBetween(Window.unboundedPreceding, -1))
+    history = timeline.select(
+        "encounter_id",
+        F.count("label").over(before).cast("double").alias("_prior_n"),
+        F.coalesce(F.sum("label").over(before), F.lit(0.0)).alias("_prior_ns"),
+        (F.col("_day") - F.max("_held").over(before)).alias("_gap"),
+    ).filter(F.col("encounter_id").isNotNull())
     labelled = (visits.filter(F.col("label").isNotNull())
-                .join(history, ["patient_id", "visit_date"])
+                .join(history, "encounter_id")
                 .join(s_patients.select("patient_id", "referral_source"), "patient_id")
-                .withColumn("is_train", F.col("visit_date") < F.lit(cutoff)))
+                .withColumn("is_train", F.col("_known") < F.lit(cutoff))
+                .filter(F.col("is_train") | (F.col("visit_date") >= F.lit(cutoff))))
     train = labelled.filter("is_train")
     overall = train.agg(F.avg("label")).scalar()
     ref = _rate_table(train, "referral_source", overall, 0.0, "referral_rate")
@@ -91,18 +106,18 @@ def no_show_features(s_patients: DataFrame, s_encounters: DataFrame,
         F.log1p("_prior_n").alias("prior_visits_log"),
         F.coalesce(F.col("provider_rate"), overall).alias("provider_rate"),
         F.coalesce(F.col("visit_type_rate"), overall).alias("visit_type_rate"),
-        (F.least(F.coalesce(F.col("_gap"), F.lit(365)), F.lit(365)) / F.lit(365.0))
+        F.log1p(F.coalesce(F.col("_gap"), F.lit(0)).cast("double"))
         .alias("days_since_previous"),
         F.when(F.col("_prior_n") == 0, 1.0).otherwise(0.0).alias("first_visit"))
 
 
-def no_show_prediction(s_patients: DataFrame, s_encounters: DataFrame,
+def no_show_prediction(s_patients: DataFrame, s_encounters: DataFrame, recorded: DataFrame,
                        cutoff: _dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """(encounter_id, no_show_probability) for labelled staged visits on or after ``cutoff``."""
     checkpoint_dir(s_encounters.sparkSession)
     # Written once to the shared checkpoint folder: the model reads the
     # training rows once per iteration and scoring reads the rest.
-    feats = no_show_features(s_patients, s_encounters, cutoff).checkpoint(eager=True)
+    feats = no_show_features(s_patients, s_encounters, recorded, cutoff).checkpoint(eager=True)
     train = feats.filter("is_train")
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
@@ -114,10 +129,10 @@ def no_show_prediction(s_patients: DataFrame, s_encounters: DataFrame,
                          vector_to_array("probability")[1].alias("no_show_probability"))
 
 
-def referral_baseline(s_patients: DataFrame, s_encounters: DataFrame,
+def referral_baseline(s_patients: DataFrame, s_encounters: DataFrame, recorded: DataFrame,
                       cutoff: _dt.date = DEFAULT_CUTOFF) -> DataFrame:
     """The baseline score: each visit's referral-source no-show rate among training visits."""
-    feats = no_show_features(s_patients, s_encounters, cutoff)
+    feats = no_show_features(s_patients, s_encounters, recorded, cutoff)
     return feats.filter(~F.col("is_train")).select(
         "encounter_id", F.col("referral_rate").alias("no_show_probability"))
 

@@ -73,12 +73,12 @@ def provider_revenue_share(providers: DataFrame, s_encounters: DataFrame,
     everything = Window.partitionBy()
     by_revenue = Window.orderBy(F.desc("total_revenue"))
     at_least = by_revenue.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    total_cents = F.sum(F.col("total_revenue") * 100).over(everything).cast("long")
+    total_cents = F.sum(F.col("total_revenue") * 100).over(everything).cast("decimal(25,0)")
     return (card
             .withColumn("_total", total_cents)
-            .withColumn("_cum", F.sum(F.col("total_revenue") * 100).over(at_least).cast("long"))
+            .withColumn("_cum", F.sum(F.col("total_revenue") * 100).over(at_least).cast("decimal(25,0)"))
             .select("provider_name", "role", "total_revenue",
-                    round_ratio((F.col("total_revenue") * 100).cast("long") * 100, "_total", 1)
+                    round_ratio((F.col("total_revenue") * 100).cast("decimal(25,0)") * 100, "_total", 1)
                     .alias("revenue_share_pct"),
                     F.rank().over(by_revenue).cast("int").alias("revenue_rank"),
                     round_ratio(F.col("_cum") * 100, "_total", 1).alias("cumulative_share_pct"))

@@ -13,4 +13,4 @@ from carepulse.plans.queries import Staged
 def no_show_prediction(spark: SparkSession, path: str,
                        cutoff: _dt.date = prediction.DEFAULT_CUTOFF) -> DataFrame:
     s = Staged(spark, path)
-    return prediction.no_show_prediction(s.patients, s.encounters, cutoff)
+    return prediction.no_show_prediction(s.patients, s.encounters, s.raw.encounters, cutoff)

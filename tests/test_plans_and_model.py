@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
-from carepulse.operators import prediction
+from carepulse.functions.expressions import money_change_percent, round_ratio
+from carepulse.operators import approx, prediction
 from carepulse.plans.queries import Staged
 from carepulse.plans.registry import QUERIES
 from conftest import data_dir
@@ -44,7 +47,7 @@ def test_scans_read_only_needed_columns(spark):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_no_show_model_beats_referral_baseline(spark, folder):
     s = Staged(spark, data_dir(folder))
-    scored = prediction.no_show_prediction(s.patients, s.encounters)
+    scored = prediction.no_show_prediction(s.patients, s.encounters, s.raw.encounters)
     eligible = s.encounters.filter(
         (F.col("visit_date") >= F.lit(prediction.DEFAULT_CUTOFF))
         & F.col("show_status").isin(prediction.LABELLED))
@@ -53,5 +56,37 @@ def test_no_show_model_beats_referral_baseline(spark, folder):
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
     labels = eligible.select("encounter_id", F.when(
         F.col("show_status") == "No Show", 1.0).otherwise(0.0).alias("label"))
-    base = prediction.referral_baseline(s.patients, s.encounters)
+    base = prediction.referral_baseline(s.patients, s.encounters, s.raw.encounters)
     assert prediction.roc_auc(scored, labels) >= prediction.roc_auc(base, labels)
+
+
+def test_attendance_recorded_late_does_not_change_earlier_predictions(spark):
+    import datetime as dt
+
+    day = lambda n: dt.date(2023, 1, 1) + dt.timedelta(days=n)
+    rows = [(1, 7, 1, day(0), "t", "No Show", day(400)), (2, 7, 1, day(10), "t", "Show", day(10)),
+            (3, 7, 1, day(20), "t", "Show", day(20)), (4, 7, 1, day(900), "t", "Show", day(900))]
+    enc = spark.createDataFrame(rows, "encounter_id long, patient_id long, provider_id long, visit_date date,"
+                                      " visit_type string, show_status string, recorded_at date")
+    pat = spark.createDataFrame([(7, "r")], "patient_id long, referral_source string")
+    out = {r.encounter_id: r for r in prediction.no_show_features(pat, enc, enc, day(15)).collect()}
+    assert 1 not in out  # held before the cutoff, recorded after it
+    assert [round(math.expm1(out[k].prior_visits_log)) for k in (2, 3, 4)] == [0, 1, 3]
+    assert [round(math.expm1(out[k].days_since_previous)) for k in (2, 3, 4)] == [0, 10, 880]
+
+
+def test_ratios_are_exact_at_large_sums(spark):
+    row = spark.range(1).select(
+        money_change_percent(F.lit("166700000000000.00").cast("decimal(20,2)"),
+                             F.lit("100000000000000.00").cast("decimal(20,2)")).alias("change"),
+        round_ratio(F.lit(10 ** 17) * 1, F.lit(3 * 10 ** 17), 3).alias("third"),
+        round_ratio(F.lit(-5), F.lit(1000), 2).alias("half"), round_ratio(F.lit(1), F.lit(0), 1).alias("none")).first()
+    assert tuple(row) == (66.7, 0.333, -0.01, None)
+
+
+def test_approximate_counts_of_small_groups(spark):
+    groups = spark.range(3000).select(F.col("id").alias("g"), F.explode(F.sequence(F.lit(0), F.col("id") % 19 + 1)).alias("k"))
+    off = (groups.withColumn("patient_id", F.xxhash64("g", "k")).groupBy("g")
+           .agg(approx._approx().alias("n"), F.count("*").alias("exact"))
+           .filter(F.abs(F.col("n") - F.col("exact")) > 0.05 * F.col("exact")))
+    assert off.count() == 0
