@@ -13,34 +13,39 @@ from pyspark.sql import DataFrame, functions as F
 from carepulse.llm.stored import stored
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+def _large_star(edges: DataFrame, within: list[str]) -> DataFrame:
+    both = edges.unionByName(edges.select(*within, F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy(*within, "a").agg(F.min("b").alias("m")).select(*within, "a", F.least("a", "m").alias("m"))
+    return both.join(least, [*within, "a"]).filter("b > a").select(
+        *within, F.col("b").alias("a"), F.col("m").alias("b"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, within: list[str]) -> DataFrame:
     """Edges lead from the larger node ``a`` to the smaller ``b``."""
-    least = edges.groupBy("a").agg(F.min("b").alias("m"))
-    moved = edges.join(least, "a").filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return moved.unionByName(least.select("a", F.col("m").alias("b")))
+    least = edges.groupBy(*within, "a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, [*within, "a"]).filter("b > m").select(
+        *within, F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.select(*within, "a", F.col("m").alias("b")))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b), its component's smallest node.
 
-    Self-loops and repeated edges are allowed; edges with a null end are left
-    out.  Nodes that only have self-loops are not returned.  Each round is
-    a stored table.
+    Columns named by ``within`` set graphs apart: edges connect only where those
+    are equal, and the result carries them.  Self-loops and repeated edges are
+    allowed; edges with a null end are left out.  Nodes that only have
+    self-loops are not returned.  Each round is a stored table.
     """
-    edges = edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    within = list(within)
+    edges = edges.filter("a <> b").select(
+        *within, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = stored(edges.distinct(), "edges")
     state = None
     while True:
-        edges = stored(_small_star(_large_star(edges)).distinct(), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        edges = stored(_small_star(_large_star(edges, within), within).distinct(), "edges")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64(*within, "a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break
         state = now
-    smallest = edges.select(F.col("b").alias("a")).distinct().select("a", F.col("a").alias("b"))
-    return edges.unionByName(smallest).toDF("node", "component")
+    smallest = edges.select(*within, F.col("b").alias("a")).distinct().withColumn("b", F.col("a"))
+    return edges.unionByName(smallest).select(*within, F.col("a").alias("node"), F.col("b").alias("component"))

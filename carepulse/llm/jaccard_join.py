@@ -6,7 +6,7 @@ pair above the threshold is lost and no group has to fit into one task:
 1.  *Bands.*  Sets of similar size differ in at most d shingles when they are
     similar enough.  Shingles are dealt by hash into more than d parts, so two
     similar sets agree in at least one whole part.  Each part's checksum is a
-    band; documents that share bands form candidate groups.
+    band; documents of one size class that share bands form candidate groups.
 2.  *Trees.*  In each group, a tree over the documents holds in every node the
     OR of their shingle bitmaps and the range of their sizes.  Walking the tree
     against itself drops pairs of nodes whose largest possible overlap is too
@@ -14,7 +14,7 @@ pair above the threshold is lost and no group has to fit into one task:
     exactly.
 3.  *Blocks.*  A group too large for one task is cut into blocks that share some
     pivot documents.  Documents that this leaves outside the group's main
-    cluster then visit every block.
+    cluster then meet all of that cluster and each other.
 
 Documents with equal sets are represented by one of them throughout.
 """
@@ -22,6 +22,7 @@ Documents with equal sets are represented by one of them throughout.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,12 @@ DEALS = 4
 LEAF, FANOUT, MOST_BITS = 16, 8, 1 << 14
 
 
+@cache
+def _hasher() -> WordHasher:
+    """One hasher for all small groups that a Python worker compares."""
+    return WordHasher()
+
+
 def shingle_sets(hasher: WordHasher, texts: list[str | None], words: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text; a shorter text is one shingle."""
     hashes, begin = hasher(texts)
@@ -61,12 +68,8 @@ class Bands:
             self._least.append(self._least[-1] * 100 // self.percent + 1)
         return int(np.searchsorted(self._least, size, side="right")) - 1
 
-    def __call__(self, shingles: np.ndarray) -> np.ndarray:
-        """A set joins the comparisons of its own size class and the next."""
-        own = self.size_class(len(shingles))
-        return np.concatenate([self._bands(shingles, c) for c in (own, own + 1)])
-
-    def _bands(self, shingles: np.ndarray, size_class: int) -> np.ndarray:
+    def of_class(self, shingles: np.ndarray, size_class: int) -> np.ndarray:
+        """Bands of a set among those of one size class; it needs them for its own class and the next."""
         while len(self._least) < size_class + 2:
             self._least.append(self._least[-1] * 100 // self.percent + 1)
         largest = self._least[size_class + 1] - 1
@@ -164,20 +167,22 @@ def _edges_in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         if not batch.num_rows:
             continue
-        band, doc = (np.asarray(batch.column(k)) for k in (0, 1))
+        band, doc, size_class = (np.asarray(column) for column in batch.columns)
         same = np.flatnonzero(band[1:] == band[:-1])
-        pairs = np.stack([doc[same], doc[same + 1]], axis=1)
+        pairs = np.stack([doc[same], doc[same + 1], size_class[same]], axis=1)
         if last[0] == band[0]:
-            pairs = np.vstack([pairs, [[last[1], doc[0]]]])
+            pairs = np.vstack([pairs, [[last[1], doc[0], size_class[0]]]])
         last = (band[-1], doc[-1])
         pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in pairs.T], names=["a", "b", "size_class"])
 
 
-def _tree_links(percent: int):
+def _tree_links(words: int, percent: int):
     def links(group: pa.Table) -> pa.Table:
         ids, labels = (np.asarray(group.column(c).combine_chunks()) for c in ("doc_id", "label"))
-        sets = [np.frombuffer(s, dtype=np.uint64) for s in group.column("shingles").to_pylist()]
+        sets = shingle_sets(_hasher(), group.column("text").to_pylist(), words)
+        full = np.array([len(s) > 0 for s in sets])  # a repeated id may also have a row without words
+        ids, labels, sets = ids[full], labels[full], [s for s in sets if len(s)]
         found = SignatureTree(sets, labels, percent).connect()
         order = np.lexsort((ids, found))
         first = np.r_[True, found[order][1:] != found[order][:-1]]
@@ -216,52 +221,42 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, band = WordHasher(), Bands(percent)
         for part, own in text_slices(batches):
-            ids = np.asarray(part.column("doc_id"))
-            rows = [band(s) if len(s) else s for s in shingle_sets(hasher, own, words)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(rows).view(np.int64)), pa.array(np.repeat(ids, [len(r) for r in rows]))],
-                names=["band", "doc_id"])
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for part, own in text_slices(batches):
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(hasher, own, words)])],
-                names=["doc_id", "shingles"])
+            found = [(i, c, band.of_class(s, c))
+                     for i, s in zip(part.column("doc_id").to_pylist(), shingle_sets(hasher, own, words)) if len(s)
+                     for c in (band.size_class(len(s)), band.size_class(len(s)) + 1)]
+            if found:
+                ids, classes, rows = zip(*found)
+                counts = [len(r) for r in rows]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(rows).view(np.int64)), pa.array(np.repeat(np.array(ids), counts)),
+                     pa.array(np.repeat(np.array(classes), counts))], names=["band", "doc_id", "size_class"])
 
     same_set = ["n_shingles", "sum_1", "sum_2"]
     summary = stored(texts.mapInArrow(
         summaries, "doc_id long, n_shingles long, own_class int, sum_1 long, sum_2 long"), "set-sums")
     known = summary.filter("doc_id is not null and n_shingles > 0")
-    holders = known.groupBy(*same_set).agg(
-        F.min("doc_id").alias("holder"), F.first("own_class").alias("own_class"))
+    holders = known.groupBy(*same_set).agg(F.min("doc_id").alias("holder"), F.first("own_class").alias("own_class"))
 
     candidates = connected_components(
-        texts.filter("doc_id is not null").mapInArrow(bands, "band long, doc_id long")
+        texts.filter("doc_id is not null").mapInArrow(bands, "band long, doc_id long, size_class long")
         .repartition("band").sortWithinPartitions("band", "doc_id")
-        .mapInArrow(_edges_in_runs, "a long, b long"))
-    # A document is compared in its own size class and the next, as its bands were.
-    members = (
-        candidates.join(holders.withColumnRenamed("holder", "node"), "node")
-        .select(F.col("node").alias("doc_id"), F.col("component").alias("group"), "n_shingles",
-                "own_class")
-        .withColumn("size_class", F.explode(F.array("own_class", F.col("own_class") + 1)))
-        .drop("own_class")
-    )
+        .mapInArrow(_edges_in_runs, "a long, b long, size_class long"), within=("size_class",))
+    members = candidates.join(holders.withColumnRenamed("holder", "node"), "node").select(
+        F.col("node").alias("doc_id"), F.col("component").alias("group"), "size_class", "own_class", "n_shingles")
     key = ["group", "size_class"]
     groups = members.groupBy(*key).agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("n"),
+        F.max("own_class").alias("largest"),
         F.array(*[F.min_by("doc_id", F.xxhash64("doc_id", F.lit(k))) for k in range(PIVOTS)]).alias("pivots"))
-    members = stored(members.join(groups.filter("n > 1"), key).withColumn(
+    # Documents that are all of the class below are compared there.
+    groups = groups.filter("n > 1 and largest = size_class")
+    members = stored(members.join(groups, key).withColumn(
         "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")), "candidates")
 
-    needed = stored(members.select("doc_id").distinct(), "candidate-ids")
-    held = stored(texts.join(needed, "doc_id", "left_semi").mapInArrow(
-        sets, "doc_id long, shingles binary"), "candidate-sets")
-
     def linked(tasks: DataFrame) -> DataFrame:
-        return tasks.join(held, "doc_id").groupBy(*key, "block", "visit").applyInArrow(
-            _tree_links(percent), "a long, b long")
+        needed = stored(tasks.select("doc_id").distinct(), "candidate-ids")
+        return texts.join(needed, "doc_id", "left_semi").join(tasks, "doc_id").groupBy(
+            *key, "block", "visit").applyInArrow(_tree_links(words, percent), "a long, b long")
 
     own = members.select("doc_id", *key, "block", F.lit(0).alias("visit"), F.col("doc_id").alias("label"))
     large = members.filter("blocks > 1")
@@ -283,25 +278,33 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
 
 
 def _visits(large: DataFrame, components: DataFrame, key: list[str]) -> DataFrame:
-    """Second comparison of groups in several blocks: what is outside the main cluster visits all blocks.
+    """Second comparison of groups in several blocks.
 
-    Visitors are themselves dealt into parts of a block's size, and each part
-    meets each block in a task of its own.
+    The main cluster and the documents outside it are each dealt into parts of
+    about a block's size.  Every outer part meets every part of the cluster,
+    and every other outer part, in a task of its own; documents of the cluster
+    are connected and need not meet again.
     """
     labelled = large.join(components, F.col("doc_id") == F.col("node"), "left").withColumn(
         "label", F.coalesce("component", "doc_id")).drop("node", "component")
     main = labelled.groupBy(*key, "label").agg(F.count("*").alias("held")).groupBy(*key).agg(
         F.max_by("label", F.struct("held", "label")).alias("main"))
-    labelled = labelled.join(main, key)
-    outside = labelled.filter("label <> main")
-    parts = outside.groupBy(*key).agg(
-        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("parts"))
-    visitors = outside.join(parts, key).select(
-        "doc_id", *key, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts")).cast("int").alias("visit"), "label")
-    hosts = labelled.join(parts, key).select(
-        "doc_id", *key, "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("visit"), "label")
-    return hosts.unionByName(visitors).distinct()
+    labelled = labelled.join(main, key).withColumn("inside", F.col("label") == F.col("main"))
+    parts = lambda inside: F.ceil(
+        F.sum(F.when(F.col("inside") == inside, F.col("n_shingles"))) / BLOCK_SHINGLES).cast("int")
+    counts = labelled.groupBy(*key).agg(parts(True).alias("inner"), parts(False).alias("outer")).filter("outer > 0")
+    dealt = stored(labelled.join(counts, key).select(
+        "doc_id", *key, "label", "inside", "inner", "outer",
+        F.pmod(F.xxhash64("doc_id", F.lit(1)), F.when(F.col("inside"), F.col("inner")).otherwise(F.col("outer")))
+        .cast("int").alias("part")), "dealt")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    columns = ["doc_id", *key, "block", "visit", "label"]
+    cluster = dealt.filter("inside").withColumn("block", F.col("part")).withColumn("visit", each("outer"))
+    visitors = dealt.filter("not inside").withColumn("visit", F.col("part")).withColumn("block", each("inner"))
+    # Tasks of two outer parts have negative block numbers.
+    others = dealt.filter("not inside").withColumn("other", each("outer")).filter("other <> part").withColumn(
+        "block", -1 - F.least("part", "other")).withColumn("visit", F.greatest("part", "other"))
+    return cluster.select(columns).unionByName(visitors.select(columns)).unionByName(others.select(columns))
 
 
 def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
