@@ -106,6 +106,13 @@ def test_similar_groups_of_odd_rows(spark):
     assert jaccard_join.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_similar_groups_of_an_id_that_also_has_an_empty_text(spark):
+    words = [f"word{k}" for k in range(100)]
+    rows = [(1, " ".join(words)), (1, None), (1, " \n"), (2, " ".join(words[1:]))]
+    out = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, out)) == [(1, 0, 1), (1, 0, 1), (1, 96, 1), (2, 95, 1)]
+
+
 def test_components_of_long_chains_and_stars(spark):
     rng = random.Random(2)
     edges = [(k, k + 1) for k in range(200)] + [(1000, k) for k in range(1001, 1200)] + [(5, 5), (7000, 7000)]
