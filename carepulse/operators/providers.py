@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.expressions import (
+    cents,
     full_name,
     is_no_show,
     money_per,
@@ -20,6 +21,7 @@ from carepulse.functions.expressions import (
     year_range,
 )
 from carepulse.operators.revenue import billed_visits
+from carepulse.session import checkpoint_dir
 
 
 def _provider_names(providers: DataFrame) -> DataFrame:
@@ -65,23 +67,30 @@ def provider_revenue_share(providers: DataFrame, s_encounters: DataFrame,
                            s_billing: DataFrame, year: int = 2023) -> DataFrame:
     """Share, rank and cumulative share of one year's provider revenue.
 
-    The input is one row per provider name and role, so the rank and the
-    running share are windows over a list bounded by the provider roster.
+    Providers are dealt into ranges of revenue.  Ranks and running sums are
+    taken inside each range and moved up by what the ranges before it hold, so
+    no task sees all providers.
     """
-    card = provider_scorecard(providers, s_encounters, s_billing, year).select(
-        "provider_name", "role", "total_revenue")
-    everything = Window.partitionBy()
-    by_revenue = Window.orderBy(F.desc("total_revenue"))
-    at_least = by_revenue.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    total_cents = F.sum(F.col("total_revenue") * 100).over(everything).cast("decimal(25,0)")
-    return (card
-            .withColumn("_total", total_cents)
-            .withColumn("_cum", F.sum(F.col("total_revenue") * 100).over(at_least).cast("decimal(25,0)"))
+    checkpoint_dir(providers.sparkSession)
+    ranged = (provider_scorecard(providers, s_encounters, s_billing, year)
+              .select("provider_name", "role", "total_revenue", cents("total_revenue").alias("_cents"))
+              .repartitionByRange(F.desc("total_revenue"))
+              .withColumn("_range", F.spark_partition_id())
+              .checkpoint())
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (ranged.groupBy("_range")
+              .agg(F.sum("_cents").alias("_held"), F.count(F.lit(1)).alias("_providers"))
+              .select("_range", F.sum("_held").over(Window.partitionBy()).alias("_total"),
+                      F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_held_before"),
+                      F.coalesce(F.sum("_providers").over(earlier), F.lit(0)).alias("_providers_before")))
+    by_revenue = Window.partitionBy("_range").orderBy(F.desc("total_revenue"))
+    with_ties = by_revenue.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (ranged.join(ranges, "_range")
             .select("provider_name", "role", "total_revenue",
-                    round_ratio((F.col("total_revenue") * 100).cast("decimal(25,0)") * 100, "_total", 1)
-                    .alias("revenue_share_pct"),
-                    F.rank().over(by_revenue).cast("int").alias("revenue_rank"),
-                    round_ratio(F.col("_cum") * 100, "_total", 1).alias("cumulative_share_pct"))
+                    percent("_cents", "_total").alias("revenue_share_pct"),
+                    (F.rank().over(by_revenue) + F.col("_providers_before")).cast("int").alias("revenue_rank"),
+                    percent(F.sum("_cents").over(with_ties) + F.col("_held_before"), "_total")
+                    .alias("cumulative_share_pct"))
             .orderBy("revenue_rank", "provider_name", "role"))
 
 
@@ -148,3 +157,24 @@ def provider_monthly_minutes(providers: DataFrame, s_encounters: DataFrame) -> D
                  F.coalesce(F.sum("_minutes"), F.lit(0)).cast("long").alias("attended_minutes"),
                  F.sum("_odd").alias("implausible_durations"))
             .orderBy("year", "month", "provider_name", "role"))
+
+
+def duration_outliers_by_visit_type(s_encounters: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Visits more than ``factor`` times shorter or longer than is usual for their type.
+
+    The usual length is the exact median of the type, NULL being a type of its
+    own.  Spark merges counts of each distinct length for it, so a type that
+    holds most visits is never sorted in one task.  ``provider_outliers`` and
+    ``provider_visits`` count the provider's outliers and visits with a length.
+    """
+    timed = s_encounters.filter(F.col("duration_minutes").isNotNull())
+    usual = timed.groupBy(F.col("visit_type").alias("_type")).agg(
+        F.percentile("duration_minutes", F.lit(0.5)).alias("usual_minutes"))
+    judged = timed.join(usual, F.col("visit_type").eqNullSafe(F.col("_type"))).withColumn(
+        "_far", (F.col("duration_minutes") < F.col("usual_minutes") / factor)
+        | (F.col("duration_minutes") > F.col("usual_minutes") * factor))
+    by_provider = judged.groupBy("provider_id").agg(
+        F.count_if("_far").alias("provider_outliers"), F.count(F.lit(1)).alias("provider_visits"))
+    return judged.filter("_far").join(by_provider, "provider_id").select(
+        "encounter_id", "provider_id", "visit_date", "visit_type", "duration_minutes",
+        "usual_minutes", "provider_outliers", "provider_visits")

@@ -5,9 +5,8 @@ raw tables (``patients``, ``providers``, ``encounters``, ``diagnoses``,
 ``billing``).  The staging tables ``stg_patients``, ``stg_encounters`` and
 ``stg_billing`` are defined once in ``_staging.sql`` and prepended as common
 table expressions, so each statement reads like a report over staged data.
-The statements are written for clarity, not speed: they deduplicate with
-``IN (SELECT min(...))``, join many-to-many directly and use ``LEAD`` windows,
-which makes them an independent check of the Spark operators.
+The statements are written for clarity, not speed, and reach each result by other
+steps than the Spark operators where they can, so they check them independently.
 """
 
 from __future__ import annotations

@@ -1,12 +1,12 @@
-WITH m AS (
-    SELECT CAST(month(e.visit_date) AS INTEGER) AS month, sum(b.amount_paid) AS rev
-    FROM stg_encounters e JOIN stg_billing b ON e.encounter_id = b.encounter_id
-    WHERE year(e.visit_date) = 2023
-    GROUP BY 1
-), c AS (
-    SELECT month, rev, rev - lag(rev) OVER (ORDER BY month) AS chg FROM m
+WITH revenue AS (
+    SELECT CAST(month(visit_date) AS INTEGER) AS month,
+           CAST(sum(amount_paid) AS DECIMAL(20,2)) AS paid
+    FROM stg_encounters JOIN stg_billing USING (encounter_id)
+    WHERE visit_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'
+    GROUP BY ALL
 )
-SELECT month, CAST(rev AS DECIMAL(20,2)) AS total_revenue,
-       CAST(chg AS DECIMAL(21,2)) AS monthly_change,
-       CASE WHEN chg > 0 THEN 'Increase' WHEN chg < 0 THEN 'Decrease' ELSE 'No Change' END AS trend
-FROM c ORDER BY month
+SELECT this.month, this.paid AS total_revenue,
+       CAST(this.paid - earlier.paid AS DECIMAL(21,2)) AS monthly_change,
+       ['Decrease', 'No Change', 'Increase'][2 + coalesce(sign(this.paid - earlier.paid), 0)] AS trend
+FROM revenue this ASOF LEFT JOIN revenue earlier ON this.month > earlier.month
+ORDER BY this.month

@@ -1,14 +1,12 @@
-WITH a AS (
-    SELECT DISTINCT e.patient_id, CAST(year(e.visit_date) AS INTEGER) AS yr
-    FROM stg_encounters e JOIN stg_patients p ON p.patient_id = e.patient_id
-), f AS (
-    SELECT patient_id, min(yr) AS fy FROM a GROUP BY patient_id
-), y AS (
-    SELECT a.yr, count(*) FILTER (WHERE f.fy = a.yr) AS np,
-           count(*) FILTER (WHERE f.fy < a.yr) AS rp, count(*) AS act
-    FROM a JOIN f ON f.patient_id = a.patient_id
-    GROUP BY a.yr
+WITH patient AS (
+    SELECT list_sort(list(DISTINCT CAST(year(visit_date) AS INTEGER))) AS years
+    FROM stg_encounters SEMI JOIN stg_patients USING (patient_id)
+    GROUP BY patient_id
+), active AS (
+    SELECT unnest(years) AS year, unnest(range(len(years))) > 0 AS returned FROM patient
 )
-SELECT yr AS year, np AS new_patients, rp AS returning_patients,
-       CAST((2000 * rp + act) // (2 * act) AS DOUBLE) / 10 AS retention_rate
-FROM y ORDER BY year
+SELECT year, count(*) FILTER (NOT returned) AS new_patients,
+       count(*) FILTER (returned) AS returning_patients,
+       CAST((2000 * count(*) FILTER (returned) + count(*)) // (2 * count(*)) AS DOUBLE) / 10
+           AS retention_rate
+FROM active GROUP BY year ORDER BY year

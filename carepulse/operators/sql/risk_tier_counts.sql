@@ -1,20 +1,16 @@
-WITH g AS (
-    SELECT e.patient_id, count(*) AS n, max(e.visit_date) AS last_visit,
-           count(*) FILTER (WHERE e.show_status = 'No Show') AS ns
-    FROM stg_encounters e JOIN stg_patients p ON p.patient_id = e.patient_id
-    GROUP BY 1
-), s AS (
-    SELECT CAST((2000 * ns + n) // (2 * n) AS DOUBLE) / 10 AS rate,
-           date_diff('day', last_visit, DATE '2024-07-01') AS days
-    FROM g
-), c AS (
-    SELECT CASE WHEN rate > 30 OR days > 500 THEN 'High Risk'
-                WHEN rate > 15 OR days > 300 THEN 'Medium Risk'
-                ELSE 'Low Risk' END AS risk_classification, count(*) AS n
-    FROM s GROUP BY 1
-), t AS (
-    SELECT sum(n) AS tot FROM c
+WITH patient AS (
+    SELECT count(*) AS visits, count(*) FILTER (show_status = 'No Show') AS missed,
+           DATE '2024-07-01' - max(visit_date) AS days_away
+    FROM stg_encounters SEMI JOIN stg_patients USING (patient_id)
+    GROUP BY patient_id
+), graded AS (
+    -- The tier is the most thresholds passed on either scale; the rate is in tenths of a percent.
+    SELECT greatest(list_sum([CAST(tenths > t AS INTEGER) FOR t IN [150, 300]]),
+                    list_sum([CAST(days_away > d AS INTEGER) FOR d IN [300, 500]])) AS tier
+    FROM (SELECT days_away, (2000 * missed + visits) // (2 * visits) AS tenths FROM patient)
 )
-SELECT c.risk_classification, c.n AS patient_count,
-       CAST((2000 * c.n + t.tot) // (2 * t.tot) AS DOUBLE) / 10 AS pct_of_patients
-FROM c CROSS JOIN t
+SELECT ['Low Risk', 'Medium Risk', 'High Risk'][CAST(1 + tier AS BIGINT)] AS risk_classification,
+       count(*) AS patient_count,
+       CAST((2000 * count(*) + sum(count(*)) OVER ()) // (2 * sum(count(*)) OVER ()) AS DOUBLE) / 10
+           AS pct_of_patients
+FROM graded GROUP BY tier

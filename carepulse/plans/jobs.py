@@ -9,6 +9,7 @@ reader and an interrupted run leaves nothing half-written in view.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +22,13 @@ from carepulse.plans.queries import (
     DEFAULT_TOP_K,
     DEFAULT_UTILIZER_K,
     DEFAULT_YEAR,
+    STAGING_NAMES,
     Staged,
 )
-from carepulse.session import run_folder
+from carepulse.session import checkpoint_dir, run_folder
 from carepulse.sources import tables
 from carepulse.sources.raw import TABLE_NAMES, load_raw_tables
 
-STAGING_NAMES = ("stg_patients", "stg_encounters", "stg_billing")
-
 
 def _counts(spark: SparkSession, base: str, names) -> DataFrame:
     return st.row_counts({n: tables.read_table(spark, base, n) for n in names})
@@ -36,7 +36,7 @@ def _counts(spark: SparkSession, base: str, names) -> DataFrame:
 
 def write_raw_layer(spark: SparkSession, source: str, out: str, fmt: str = "parquet") -> str:
     """Read the five raw tables with their declared schemas and publish them unchanged."""
-    raw = load_raw_tables(spark, source, fmt)
+    raw = load_raw_tables(spark, source, fmt, every_file=True)
     run_id = tables.new_run_id()
     for name, df in raw.as_dict().items():
         tables.write_table(df, out, name, run_id)
@@ -50,33 +50,32 @@ def raw_load(spark: SparkSession, path: str, out: str | None = None) -> DataFram
     return _counts(spark, out, TABLE_NAMES)
 
 
-def write_staging(spark: SparkSession, source: str, out: str) -> str:
-    """Build the three staging tables from the raw tables in ``source`` and publish them."""
-    s = Staged(spark, source)
-    materialize_staging({"stg_patients": s.patients, "stg_encounters": s.encounters,
-                         "stg_billing": s.billing}, out)
-    return out
+def staging_folder(spark: SparkSession, source: str) -> str:
+    """Where the staging layer of the export in ``source`` is published by default."""
+    export = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_dir(spark)}/staging-{export}"
 
 
-def materialize_staging(staged: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
-    """Publish the given staging DataFrames as one run under ``out`` and return them read back.
+def write_staging(spark: SparkSession, source: str, out: str) -> str:
+    """Build the three staging tables from the raw tables in ``source``.
 
-    Reading the published tables cuts each lineage back to files, so later
-    reports share one staging computation; a rerun publishes a new version.
+    They are published together: a reader of ``out`` sees all three of the last
+    complete run, whatever happened to a later one.
     """
-    run_id = tables.new_run_id()
-    spark = None
-    for name, df in staged.items():
-        tables.write_table(df, out, name, run_id)
-        spark = df.sparkSession
-    return {name: tables.read_table(spark, out, name) for name in staged}
+    s = Staged(spark, source)
+    tables.write_table_set({"stg_patients": s.patients, "stg_encounters": s.encounters,
+                            "stg_billing": s.billing}, out)
+    return out
 
 
 def staging_build(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Build and publish the staging layer; row count of each table written."""
-    out = out or run_folder(spark, "staging")
-    write_staging(spark, path, out)
-    return _counts(spark, out, STAGING_NAMES)
+    """Build and publish the staging layer; row count of each table written.
+
+    A rerun replaces the earlier output.  Reports read it when they are given
+    the folder as ``staging``.
+    """
+    out = write_staging(spark, path, out or staging_folder(spark, path))
+    return st.row_counts(tables.read_table_set(spark, out, STAGING_NAMES))
 
 
 def write_quarantine(spark: SparkSession, source: str, out: str) -> str:
@@ -97,16 +96,20 @@ def write_bucketed_staging(spark: SparkSession, source: str, out: str,
     Staged encounters and bills are written as tables bucketed and sorted by
     ``encounter_id`` with the same bucket count, so every billed-visit join
     over them reads matching buckets side by side with no shuffle.  The
-    tables are external tables at ``out`` under run-specific names.
+    tables are external tables at ``out`` under run-specific names.  There are
+    as many buckets as shuffle partitions, up to the most that Spark allows,
+    and one file in each.
     """
     s = Staged(spark, source)
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                             int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     suffix = tables.new_run_id().replace("-", "_")
     tables.write_table(s.patients, out, "stg_patients", suffix)
     read_back = [tables.read_table(spark, out, "stg_patients")]
     for name, df in (("stg_encounters", s.encounters), ("stg_billing", s.billing)):
         table_name = f"{name}_{suffix}"
-        (df.write.mode("errorifexists").bucketBy(buckets, "encounter_id").sortBy("encounter_id")
+        (df.repartition(buckets, "encounter_id")
+         .write.mode("errorifexists").bucketBy(buckets, "encounter_id").sortBy("encounter_id")
          .option("path", f"{out.rstrip('/')}/{name}").saveAsTable(table_name))
         read_back.append(spark.table(table_name))
     return tuple(read_back)
@@ -121,11 +124,12 @@ class ReportSuite:
 def run_report_suite(spark: SparkSession, path: str, year: int = DEFAULT_YEAR,
                      as_of: _dt.date = DEFAULT_AS_OF, top_k: int = DEFAULT_TOP_K,
                      utilizer_k: float = DEFAULT_UTILIZER_K,
-                     staging_out: str | None = None) -> ReportSuite:
-    """Stage once, publish the staging layer, then run the fourteen reports over it.
+                     staging_out: str | None = None, out: str | None = None) -> ReportSuite:
+    """Stage once, then run the fourteen reports over that and publish them under ``out``.
 
-    Reading the published staging tables cuts the lineage back to the raw
-    files, so the reports share one staging computation.
+    The staging tables are written and read back, so the reports share one
+    staging computation.  The reports are published together and returned as
+    written; the summary counts those rows.
     """
     staging_out = staging_out or run_folder(spark, "report-suite-staging")
     s_pat, s_enc, s_bill = write_bucketed_staging(spark, path, staging_out)
@@ -146,23 +150,25 @@ def run_report_suite(spark: SparkSession, path: str, year: int = DEFAULT_YEAR,
         "patient_risk": pt.patient_risk(s_pat, s_enc, as_of),
         "high_utilizers": pt.high_utilizers(s_pat, s_enc, raw.diagnoses, utilizer_k),
     }
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
-             .select(F.lit(name).alias("report_name"), "row_count")
-             for name, df in reports.items()]
-    summary = parts[0]
-    for p in parts[1:]:
-        summary = summary.unionByName(p)
-    return ReportSuite(summary=summary, reports=reports)
+    out = out or run_folder(spark, "report-suite")
+    tables.write_table_set(reports, out)
+    published = tables.read_table_set(spark, out, reports)
+    return ReportSuite(summary=st.row_counts(published).withColumnRenamed("table_name", "report_name"),
+                       reports=published)
 
 
-def report_suite(spark: SparkSession, path: str) -> DataFrame:
-    """Row count of each of the fourteen reports, run with the default parameters."""
-    return run_report_suite(spark, path).summary
+def report_suite(spark: SparkSession, path: str, year: int = DEFAULT_YEAR,
+                 as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Row count of each of the fourteen published reports."""
+    return run_report_suite(spark, path, year, as_of).summary
 
 
 def report_reconciliation(spark: SparkSession, path: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Four cross-checks between reports and staging; each row says whether it passed."""
-    s = Staged(spark, path)
+    """Four cross-checks between reports and staging; each row says whether it passed.
+
+    The staging layer is written first, so all checks share one computation of it.
+    """
+    s = Staged(spark, path, write_staging(spark, path, run_folder(spark, "reconciled-staging")))
     yearly = rv.yearly_performance(s.encounters, s.visit_bills).select(
         "year", F.col("total_revenue").alias("_y"))
     by_payer = (rv.revenue_by_payer_year(s.encounters, s.visit_bills)

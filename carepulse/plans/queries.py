@@ -4,12 +4,14 @@ Each job takes a session and the folder holding the raw export (one Parquet
 file or folder per table), stages the raw tables in the same plan and runs
 one operator.  Staging is expressed lazily, so Catalyst prunes the columns
 and pushes the filters each report needs down to the scans.  Reporting
-parameters are keyword arguments with the clinic's defaults.
+parameters are keyword arguments with the clinic's defaults.  Reports over the
+staging layer also take ``staging``, the folder of a published one to read instead.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,10 +26,15 @@ DEFAULT_YEAR = 2023
 DEFAULT_AS_OF = _dt.date(2024, 7, 1)
 DEFAULT_TOP_K = 10
 DEFAULT_UTILIZER_K = 1.5
+STAGING_NAMES = ("stg_patients", "stg_encounters", "stg_billing")
 
 
 class Staged:
-    """Raw tables of one export with their staging layer, built lazily once.
+    """The staging layer of one export, beside its raw tables.
+
+    With ``staging``, a folder that :func:`carepulse.plans.jobs.staging_build`
+    published, the staged tables are read from there.  Without it they are built
+    from the raw tables inside the plan that uses them.
 
     ``visit_bills`` are the bills with valid amounts.  Paired with staged
     encounters on encounter id they give exactly the billed visits of the
@@ -37,12 +44,31 @@ class Staged:
     existence check costs.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, staging: str | None = None):
         self.raw = load_raw_tables(spark, path)
-        self.patients = st.stg_patients(self.raw.patients)
-        self.encounters = st.stg_encounters(self.raw.encounters, self.raw.patients)
-        self.billing = st.stg_billing(self.raw.billing, self.raw.encounters)
-        self.visit_bills = st.valid_bills(self.raw.billing)
+        self._published = tables.read_table_set(spark, staging, STAGING_NAMES) if staging else {}
+
+    @cached_property
+    def patients(self) -> DataFrame:
+        if self._published:
+            return self._published["stg_patients"]
+        return st.stg_patients(self.raw.patients)
+
+    @cached_property
+    def encounters(self) -> DataFrame:
+        if self._published:
+            return self._published["stg_encounters"]
+        return st.stg_encounters(self.raw.encounters, self.raw.patients)
+
+    @cached_property
+    def billing(self) -> DataFrame:
+        if self._published:
+            return self._published["stg_billing"]
+        return st.stg_billing(self.raw.billing, self.raw.encounters)
+
+    @cached_property
+    def visit_bills(self) -> DataFrame:
+        return self.billing if self._published else st.valid_bills(self.raw.billing)
 
 
 # Staging ----------------------------------------------------------------------
@@ -69,8 +95,8 @@ def stg_billing(spark: SparkSession, path: str, out: str | None = None) -> DataF
     return _publish(spark, Staged(spark, path).billing, "stg_billing", out)
 
 
-def staging_row_counts(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def staging_row_counts(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return st.staging_row_counts(s.patients, s.encounters, s.billing)
 
 
@@ -151,186 +177,211 @@ def quality_audit(spark: SparkSession, path: str) -> DataFrame:
 
 # Revenue reports --------------------------------------------------------------
 
-def yearly_performance(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def yearly_performance(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return rv.yearly_performance(s.encounters, s.visit_bills)
 
 
-def revenue_by_payer_year(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def revenue_by_payer_year(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return rv.revenue_by_payer_year(s.encounters, s.visit_bills)
 
 
-def revenue_per_visit_by_payer_year(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def revenue_per_visit_by_payer_year(spark: SparkSession, path: str,
+                                    staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return rv.revenue_per_visit_by_payer_year(s.encounters, s.visit_bills)
 
 
-def revenue_yoy_change(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def revenue_yoy_change(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return rv.revenue_yoy_change(s.encounters, s.visit_bills)
 
 
-def payer_revenue_yoy(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def payer_revenue_yoy(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return rv.payer_revenue_yoy(s.encounters, s.visit_bills)
 
 
-def monthly_running_revenue(spark: SparkSession, path: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    s = Staged(spark, path)
+def monthly_running_revenue(spark: SparkSession, path: str, year: int = DEFAULT_YEAR,
+                            staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return rv.monthly_running_revenue(s.encounters, s.visit_bills, year)
 
 
-def monthly_revenue_change(spark: SparkSession, path: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    s = Staged(spark, path)
+def monthly_revenue_change(spark: SparkSession, path: str, year: int = DEFAULT_YEAR,
+                           staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return rv.monthly_revenue_change(s.encounters, s.visit_bills, year)
 
 
-def monthly_revenue_all_years(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def monthly_revenue_all_years(spark: SparkSession, path: str,
+                              staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return rv.monthly_revenue_all_years(s.encounters, s.visit_bills)
 
 
-def monthly_kpis(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def monthly_kpis(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return rv.monthly_kpis(s.encounters, s.visit_bills)
 
 
-def revenue_by_city(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def revenue_by_city(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return rv.revenue_by_city(s.patients, s.encounters, s.visit_bills)
 
 
-def revenue_by_diagnosis(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def revenue_by_diagnosis(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return rv.revenue_by_diagnosis(s.raw.diagnoses, s.encounters, s.visit_bills)
 
 
 # Provider reports -------------------------------------------------------------
 
-def provider_scorecard(spark: SparkSession, path: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    s = Staged(spark, path)
+def provider_scorecard(spark: SparkSession, path: str, year: int = DEFAULT_YEAR,
+                       staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return pv.provider_scorecard(s.raw.providers, s.encounters, s.visit_bills, year)
 
 
-def provider_scorecard_all_years(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def provider_scorecard_all_years(spark: SparkSession, path: str,
+                                 staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return pv.provider_scorecard_all_years(s.raw.providers, s.encounters, s.visit_bills)
 
 
-def provider_revenue_share(spark: SparkSession, path: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    s = Staged(spark, path)
+def provider_revenue_share(spark: SparkSession, path: str, year: int = DEFAULT_YEAR,
+                           staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return pv.provider_revenue_share(s.raw.providers, s.encounters, s.visit_bills, year)
 
 
-def provider_cadence(spark: SparkSession, path: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    s = Staged(spark, path)
+def provider_cadence(spark: SparkSession, path: str, year: int = DEFAULT_YEAR,
+                     staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return pv.provider_cadence(s.raw.providers, s.encounters, year)
 
 
-def provider_cadence_all_years(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def provider_cadence_all_years(spark: SparkSession, path: str,
+                               staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return pv.provider_cadence_all_years(s.raw.providers, s.encounters)
 
 
 # Patient reports --------------------------------------------------------------
 
-def patient_retention(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def patient_retention(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return pt.patient_retention(s.patients, s.encounters)
 
 
-def retention_cohort_matrix(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def retention_cohort_matrix(spark: SparkSession, path: str,
+                            staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return pt.retention_cohort_matrix(s.patients, s.encounters)
 
 
-def top_patients(spark: SparkSession, path: str, k: int = DEFAULT_TOP_K) -> DataFrame:
-    s = Staged(spark, path)
+def top_patients(spark: SparkSession, path: str, k: int = DEFAULT_TOP_K,
+                 staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return pt.top_patients(s.patients, s.encounters, s.visit_bills, k)
 
 
-def no_show_by_referral(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def no_show_by_referral(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return pt.no_show_by_referral(s.patients, s.encounters)
 
 
-def no_show_by_payer(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def no_show_by_payer(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return pt.no_show_by_payer(s.patients, s.encounters)
 
 
-def discharge_breakdown(spark: SparkSession, path: str) -> DataFrame:
-    return pt.discharge_breakdown(Staged(spark, path).patients)
+def discharge_breakdown(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    return pt.discharge_breakdown(Staged(spark, path, staging).patients)
 
 
-def discharge_share_of_discharged(spark: SparkSession, path: str) -> DataFrame:
-    return pt.discharge_share_of_discharged(Staged(spark, path).patients)
+def discharge_share_of_discharged(spark: SparkSession, path: str,
+                                  staging: str | None = None) -> DataFrame:
+    return pt.discharge_share_of_discharged(Staged(spark, path, staging).patients)
 
 
-def city_payer_mix(spark: SparkSession, path: str) -> DataFrame:
-    return pt.city_payer_mix(Staged(spark, path).patients)
+def city_payer_mix(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    return pt.city_payer_mix(Staged(spark, path, staging).patients)
 
 
-def patient_risk(spark: SparkSession, path: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    s = Staged(spark, path)
+def patient_risk(spark: SparkSession, path: str, as_of: _dt.date = DEFAULT_AS_OF,
+                 staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return pt.patient_risk(s.patients, s.encounters, as_of)
 
 
-def risk_tier_counts(spark: SparkSession, path: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    s = Staged(spark, path)
+def risk_tier_counts(spark: SparkSession, path: str, as_of: _dt.date = DEFAULT_AS_OF,
+                     staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return pt.risk_tier_counts(s.patients, s.encounters, as_of)
 
 
-def high_utilizers(spark: SparkSession, path: str, k: float = DEFAULT_UTILIZER_K) -> DataFrame:
-    s = Staged(spark, path)
+def high_utilizers(spark: SparkSession, path: str, k: float = DEFAULT_UTILIZER_K,
+                   staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return pt.high_utilizers(s.patients, s.encounters, s.raw.diagnoses, k)
 
 
 def high_utilizer_payer_mix(spark: SparkSession, path: str,
-                            k: float = DEFAULT_UTILIZER_K) -> DataFrame:
-    s = Staged(spark, path)
+                            k: float = DEFAULT_UTILIZER_K, staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return pt.high_utilizer_payer_mix(s.patients, s.encounters, s.raw.diagnoses, k)
 
 
-def patient_summary(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def patient_summary(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return pt.patient_summary(s.patients, s.encounters, s.visit_bills, s.raw.diagnoses)
 
 
 # Approximate dashboard counts -------------------------------------------------
 
-def approx_patients_by_city(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def approx_patients_by_city(spark: SparkSession, path: str,
+                            staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return approx.approx_patients_by_city(s.patients, s.encounters, s.visit_bills)
 
 
-def approx_patients_by_referral(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def approx_patients_by_referral(spark: SparkSession, path: str,
+                                staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return approx.approx_patients_by_referral(s.patients, s.encounters)
 
 
-def approx_patients_by_diagnosis(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def approx_patients_by_diagnosis(spark: SparkSession, path: str,
+                                 staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return approx.approx_patients_by_diagnosis(s.raw.diagnoses, s.encounters, s.visit_bills)
 
 
-def approx_monthly_active_patients(spark: SparkSession, path: str) -> DataFrame:
-    return approx.approx_monthly_active_patients(Staged(spark, path).encounters)
+def approx_monthly_active_patients(spark: SparkSession, path: str,
+                                   staging: str | None = None) -> DataFrame:
+    return approx.approx_monthly_active_patients(Staged(spark, path, staging).encounters)
 
 
 # Further clinic reports --------------------------------------------------------
 
-def payer_denial_rate(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def payer_denial_rate(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return rv.payer_denial_rate(s.encounters, s.visit_bills)
 
 
-def provider_monthly_minutes(spark: SparkSession, path: str) -> DataFrame:
-    s = Staged(spark, path)
+def provider_monthly_minutes(spark: SparkSession, path: str,
+                             staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
     return pv.provider_monthly_minutes(s.raw.providers, s.encounters)
 
 
 def dq_visit_after_discharge(spark: SparkSession, path: str) -> DataFrame:
     raw = load_raw_tables(spark, path)
     return q.dq_visit_after_discharge(raw.patients, raw.encounters)
+
+
+def duration_outliers_by_visit_type(spark: SparkSession, path: str, factor: float = 2.0,
+                                    staging: str | None = None) -> DataFrame:
+    return pv.duration_outliers_by_visit_type(Staged(spark, path, staging).encounters, factor)

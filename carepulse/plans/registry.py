@@ -35,6 +35,7 @@ _QUERY_NAMES = [
     "approx_patients_by_city", "approx_patients_by_referral", "approx_patients_by_diagnosis",
     "approx_monthly_active_patients",
     "payer_denial_rate", "provider_monthly_minutes", "dq_visit_after_discharge",
+    "duration_outliers_by_visit_type",
 ]
 
 QUERIES: dict[str, Job] = {name: getattr(queries, name) for name in _QUERY_NAMES}

@@ -9,8 +9,11 @@ defective, NULL and repeated rows all survive.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -23,13 +26,31 @@ class SchemaMismatch(ValueError):
     """The delivered table's columns or types differ from the declared schema."""
 
 
-@dataclass(frozen=True)
 class RawTables:
-    patients: DataFrame
-    providers: DataFrame
-    encounters: DataFrame
-    diagnoses: DataFrame
-    billing: DataFrame
+    """The five raw tables of one export; each is opened when it is first used."""
+
+    def __init__(self, open_table: Callable[[str], DataFrame]):
+        self._open = open_table
+
+    @cached_property
+    def patients(self) -> DataFrame:
+        return self._open("patients")
+
+    @cached_property
+    def providers(self) -> DataFrame:
+        return self._open("providers")
+
+    @cached_property
+    def encounters(self) -> DataFrame:
+        return self._open("encounters")
+
+    @cached_property
+    def diagnoses(self) -> DataFrame:
+        return self._open("diagnoses")
+
+    @cached_property
+    def billing(self) -> DataFrame:
+        return self._open("billing")
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_NAMES}
@@ -63,28 +84,48 @@ def validate_schema(name: str, actual: T.StructType, declared: T.StructType) ->
         )
 
 
+def _delivered_schema(spark: SparkSession, location: str, fmt: str, every_file: bool) -> T.StructType:
+    """Columns and types that the files themselves state."""
+    reader = spark.read.format(fmt).option("mergeSchema", str(every_file).lower())
+    try:
+        return reader.load(location).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatch(f"{location}: files differ in the type of a column") from error
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
-               validate: bool = True) -> DataFrame:
+               validate: bool = True, every_file: bool = False) -> DataFrame:
     """Read one raw table with its declared schema.
 
-    For self-describing formats (Parquet, ORC) the footer schema is checked
-    first; CSV and JSON carry no types, so the declared schema is applied as
-    is and unparsable values become NULL under Spark's permissive reader.
+    Parquet and ORC state their columns and types, which are checked first: in
+    one file of the table, or with ``every_file`` in all of them, as a load
+    should.  CSV headers must name the declared columns in order, and a CSV or
+    JSON value that does not parse fails the job that reads it.  JSON leaves
+    NULL fields out, so ``every_file`` there looks for undeclared fields only.
     """
     declared = RAW_SCHEMAS[name]
     location = table_path(path, name, fmt)
     if validate and fmt in ("parquet", "orc"):
-        validate_schema(name, spark.read.format(fmt).load(location).schema, declared)
+        validate_schema(name, _delivered_schema(spark, location, fmt, every_file), declared)
+    if validate and every_file and fmt == "json":
+        delivered = spark.read.option("primitivesAsString", "true").json(location).columns
+        if extra := sorted(set(delivered) - set(declared.names)):
+            raise SchemaMismatch(f"{name}: extra={extra}")
     reader = spark.read.schema(declared).format(fmt)
+    if validate and fmt in ("csv", "json"):
+        reader = reader.option("mode", "FAILFAST")
     if fmt == "csv":
         # Raw values are kept exactly: leading and trailing spaces are data here.
         reader = (reader.option("header", "true")
+                  .option("enforceSchema", str(not validate).lower())
                   .option("ignoreLeadingWhiteSpace", "false")
                   .option("ignoreTrailingWhiteSpace", "false"))
     return reader.load(location)
 
 
 def load_raw_tables(spark: SparkSession, path: str, fmt: str = "parquet",
-                    validate: bool = True) -> RawTables:
-    """Lazily read all five raw tables from ``path`` (one file or folder per table)."""
-    return RawTables(**{n: read_table(spark, path, n, fmt, validate) for n in TABLE_NAMES})
+                    validate: bool = True, every_file: bool = False) -> RawTables:
+    """The raw tables under ``path`` (one file or folder per table), read lazily."""
+    return RawTables(lambda name: read_table(spark, path, name, fmt, validate, every_file))

@@ -95,3 +95,11 @@ def latest_set(spark: SparkSession, base: str) -> str | None:
         return None
     ids = sorted(str(st.getPath().getName()) for st in fs.listStatus(commits))
     return f"{base.rstrip('/')}/version={ids[-1]}" if ids else None
+
+
+def read_table_set(spark: SparkSession, base: str, names) -> dict[str, DataFrame]:
+    """The named tables of the newest published set under ``base``."""
+    root = latest_set(spark, base)
+    if root is None:
+        raise FileNotFoundError(f"no published table set under {base}")
+    return {name: spark.read.parquet(f"{root}/{name}") for name in names}

@@ -7,11 +7,14 @@ import tempfile
 from collections import Counter
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from carepulse.operators import incremental
 from carepulse.plans import jobs
 from carepulse.plans.queries import Staged
+from carepulse.plans.registry import QUERIES
 from carepulse.sources import tables
 from carepulse.sources.raw import SchemaMismatch, load_raw_tables, read_table
 from conftest import data_dir
@@ -49,12 +52,67 @@ def test_staging_rerun_replaces_output_and_partial_runs_stay_invisible(spark):
     first = sorted(tuple(r) for r in jobs.staging_build(spark, data_dir("sf0.001"), out).collect())
     second = sorted(tuple(r) for r in jobs.staging_build(spark, data_dir("sf0.001"), out).collect())
     assert first == second
-    published = tables.latest_version(spark, out, "stg_encounters")
-    # A run that wrote data but stopped before publishing is not seen by readers.
+    published = tables.latest_set(spark, out)
+    # A run that stopped between two tables is not seen by readers.
     s = Staged(spark, data_dir("sf0.001"))
-    s.encounters.limit(3).write.parquet(tables.version_path(out, "stg_encounters", "99999999999999999999-x"))
-    assert tables.latest_version(spark, out, "stg_encounters") == published
-    assert tables.read_table(spark, out, "stg_encounters").count() == s.encounters.count()
+    s.patients.limit(3).write.parquet(f"{out}/version=99999999999999999999-x/stg_patients")
+    assert tables.latest_set(spark, out) == published
+    again = Staged(spark, data_dir("sf0.001"), out)
+    assert _rows(again.patients) == _rows(s.patients)
+    assert _rows(again.encounters) == _rows(s.encounters)
+
+
+def test_staging_has_one_default_folder_for_each_export(spark):
+    jobs.staging_build(spark, data_dir("sf0.001"))
+    folder = jobs.staging_folder(spark, data_dir("sf0.001"))
+    first = tables.latest_set(spark, folder)
+    jobs.staging_build(spark, data_dir("sf0.001") + "/")
+    assert tables.latest_set(spark, folder) > first
+    assert jobs.staging_folder(spark, data_dir("odd")) != folder
+
+
+def test_reports_read_the_published_staging_layer(spark):
+    out = jobs.write_staging(spark, data_dir("odd"), tempfile.mkdtemp(prefix="carepulse-stg-"))
+    for name in ("yearly_performance", "top_patients", "revenue_by_diagnosis", "high_utilizers"):
+        report = QUERIES[name](spark, data_dir("odd"), staging=out)
+        assert _rows(report) == _rows(QUERIES[name](spark, data_dir("odd")))
+        assert not [f for f in report.inputFiles() if f.endswith(("/encounters.parquet", "/billing.parquet"))]
+
+
+def test_report_suite_publishes_what_each_report_returns(spark):
+    suite = jobs.run_report_suite(spark, data_dir("odd"))
+    counts = {r.report_name: r.row_count for r in suite.summary.collect()}
+    assert len(counts) == 14
+    for name, published in suite.reports.items():
+        want = _rows(QUERIES[name](spark, data_dir("odd")))
+        assert _rows(published) == want, name
+        assert counts[name] == sum(want.values())
+
+
+def test_load_rejects_one_changed_file_among_many(spark):
+    good = spark.read.parquet(f"{data_dir('sf0.001')}/providers.parquet")
+    for changed in (good.withColumnRenamed("role", "job"), good.withColumn("role", F.lit(1))):
+        folder = tempfile.mkdtemp(prefix="carepulse-drift-")
+        good.write.parquet(f"{folder}/providers.parquet")
+        changed.write.mode("append").parquet(f"{folder}/providers.parquet")
+        with pytest.raises(SchemaMismatch):
+            read_table(spark, folder, "providers", every_file=True)
+
+
+def test_load_rejects_changed_text_exports(spark):
+    good = spark.read.parquet(f"{data_dir('sf0.001')}/providers.parquet")
+    names = good.columns
+    swapped = good.select(names[0], names[2], names[1], *names[3:])
+    unparsable = good.withColumn("hire_date", F.lit("soon"))
+    for changed, why in ((swapped, "CSV header does not conform"), (unparsable, "MALFORMED_RECORD")):
+        folder = tempfile.mkdtemp(prefix="carepulse-drift-")
+        changed.write.option("header", "true").csv(f"{folder}/providers.csv")
+        with pytest.raises((PySparkException, Py4JJavaError), match=why):
+            read_table(spark, folder, "providers", "csv").collect()
+    folder = tempfile.mkdtemp(prefix="carepulse-drift-")
+    good.withColumnRenamed("role", "job").write.json(f"{folder}/providers.json")
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, folder, "providers", "json", every_file=True)
 
 
 def _merge_equals_rebuild(spark, first, second):

@@ -155,3 +155,28 @@ def test_discharge_shares_use_all_patients(spark):
     share = {r.discharge_reason: r.pct_of_discharged
              for r in pt.discharge_share_of_discharged(pat).collect()}
     assert share == {"AMA": 100.0}
+
+
+def test_duration_outliers_are_far_from_the_median_of_their_type(spark):
+    minutes = {1: 50, 2: 50, 3: 60, 4: 24, 5: 100, 6: 101, 7: None}
+    visits = table(spark, "encounters", [
+        {"encounter_id": i, "patient_id": i, "provider_id": 1 + i % 2, "duration_minutes": m}
+        for i, m in minutes.items()] + [
+        {"encounter_id": 8, "patient_id": 8, "visit_type": None, "duration_minutes": 10},
+        {"encounter_id": 9, "patient_id": 9, "visit_type": None, "duration_minutes": 90}])
+    found = pv.duration_outliers_by_visit_type(visits)
+    # Medians: 55 minutes for the named type, 50 for visits without a type.
+    assert sorted(tuple(r)[:2] + tuple(r)[4:] for r in found.collect()) == [
+        (4, 1, 24, 55.0, 2, 5), (8, 1, 10, 50.0, 2, 5)]
+
+
+def test_revenue_share_ranks_ties_together_across_ranges(spark):
+    paid = [100, 400, 100, 300, 100]
+    ids = range(1, len(paid) + 1)
+    providers = table(spark, "providers", [{"provider_id": i, "last_name": f"N{i}"} for i in ids])
+    visits = table(spark, "encounters", [{"encounter_id": i, "patient_id": i, "provider_id": i} for i in ids])
+    bills = table(spark, "billing", [{"billing_id": i, "encounter_id": i, "amount_billed": 500, "amount_paid": p}
+                                     for i, p in zip(ids, paid)])
+    share = pv.provider_revenue_share(providers, visits, bills)
+    assert [tuple(r)[3:] for r in share.collect()] == [
+        (40.0, 1, 40.0), (30.0, 2, 70.0), (10.0, 3, 100.0), (10.0, 3, 100.0), (10.0, 3, 100.0)]
