@@ -89,18 +89,19 @@ def with_month(df: DataFrame) -> DataFrame:
 
 
 def append_log(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Append a micro-batch to a log partitioned by visit month, tagged with its batch id.
+    """Append a micro-batch to a log partitioned by batch id and visit month.
 
-    Rows are clustered by month before the write, so a batch adds one file
-    per month it touches instead of one per task and month; adaptive
-    execution is off inside micro-batches, so this is an explicit shuffle of
-    the batch.  ``maxRecordsPerFile`` keeps a backfill month from becoming one
-    huge file.
+    Rows are clustered by month before the write, so a batch adds few files for
+    each month it touches; adaptive execution is off inside micro-batches, so
+    this is an explicit shuffle of the batch.  Live traffic falls into one
+    month, which a hash of the row splits among an eighth of the cluster's cores.
+    ``maxRecordsPerFile`` keeps a backfill month from becoming one huge file.
     """
+    writers = max(1, df.sparkSession.sparkContext.defaultParallelism // 8)
     (with_month(df).withColumn("_batch", F.lit(batch_id))
-     .repartition("_month")
+     .repartition("_month", F.pmod(F.xxhash64(*df.columns), F.lit(writers)))
      .write.mode("append").option("maxRecordsPerFile", 5_000_000)
-     .partitionBy("_month").parquet(folder))
+     .partitionBy("_batch", "_month").parquet(folder))
 
 
 def _exists(spark: SparkSession, folder: str) -> bool:
@@ -118,12 +119,15 @@ def read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFram
 
 def appended_rows(spark: SparkSession, folder: str, schema: T.StructType,
                   batch_id: int) -> DataFrame:
-    """The rows a micro-batch appended to a log (any replay of it included)."""
+    """The rows a micro-batch appended to a log (any replay of it included).
+
+    Only that batch's own partition of the log is read.
+    """
     return read_log(spark, folder, schema).filter(F.col("_batch") == F.lit(batch_id))
 
 
 def log_schema(columns: T.StructType) -> T.StructType:
-    """Schema of a log of rows with ``columns``: plus the month partition and batch id."""
+    """Schema of a log of rows with ``columns``: plus the partition columns, month and batch id."""
     return T.StructType(list(columns.fields) + [T.StructField("_month", T.DateType()),
                                                 T.StructField("_batch", T.LongType())])
 

@@ -12,7 +12,8 @@ import time
 from collections import Counter
 from decimal import Decimal
 
-from carepulse.streaming import jobs
+from carepulse.sources.schemas import STG_ENCOUNTERS_COLUMNS
+from carepulse.streaming import jobs, staging
 from rows import D, table
 
 
@@ -61,3 +62,14 @@ def test_late_lower_id_copy_and_early_bill(spark):
         spark, landing, raw, tempfile.mkdtemp(prefix="carepulse-monthly-"), 1, 2).collect())
     # May: only bill 2 belongs to the surviving encounter 10; June: bill 3 for encounter 40.
     assert monthly == Counter({(2023, 5, 1, Decimal("5.00")): 1, (2023, 6, 1, Decimal("7.00")): 1})
+
+
+def test_micro_batch_reads_only_its_own_files(spark):
+    log = tempfile.mkdtemp(prefix="carepulse-log-") + "/log"
+    for batch in (0, 1):
+        visits = table(spark, "encounters", [{"encounter_id": 10 * batch + i, "patient_id": i} for i in range(3)])
+        staging.append_log(visits.select(*STG_ENCOUNTERS_COLUMNS), log, batch)
+    own = staging.appended_rows(spark, log, staging.ENCOUNTER_LOG_SCHEMA, 1)
+    assert sorted(r.encounter_id for r in own.collect()) == [10, 11, 12]
+    plan = own._jdf.queryExecution().executedPlan().toString()
+    assert "_batch" in plan.split("PartitionFilters: [")[1].split("]")[0]
