@@ -57,9 +57,15 @@ def document_tokens(spark: SparkSession, path: str, tokenizers: str | None = Non
 
 
 def document_shards(spark: SparkSession, path: str) -> DataFrame:
-    """Shard and slot of every document in a uniform shuffle into 16 shards of equal row counts."""
+    """Shard and slot of every document in a uniform shuffle into 16 shards of equal row counts.
+
+    size (UTF-8 bytes of the text plus one) and text_crc32 are taken from the
+    documents as they lie in the shards; a null text counts as no bytes.
+    """
+    text = F.coalesce("text", F.lit(""))
     return sharding.shard_rows(_table(spark, path, "documents")).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
 

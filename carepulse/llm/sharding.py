@@ -5,7 +5,7 @@ each shard, but those numbers are not free: every shard must end with exactly
 its size.  They follow the multivariate hypergeometric law, so the whole
 communication matrix (buckets x shards) is drawn first.  Each bucket then
 permutes its rows and deals them out by its row of the matrix, and each shard
-permutes what it received.  Only row ids, sizes and checksums are shuffled.
+permutes what it received.  Whole rows travel, so a shard holds its documents.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window, functions as F
 
 #: Rows that one bucket or one segment of a shard sorts at most, on average.
-ROWS_PER_TASK = 200_000
+ROWS_PER_TASK = 50_000
 LEAST_BUCKETS = 64
 
 
@@ -61,28 +61,27 @@ def communication_matrix(bucket_rows: list[int], shard_rows: list[int], seed: in
 
 
 def shard_rows(docs: DataFrame, shards: int = 16, seed: int = 17) -> DataFrame:
-    """Every row of ``docs`` (doc_id, text) in one of ``shards`` shards of equal row counts.
+    """Every row of ``docs`` in one of ``shards`` shards of equal row counts.
 
-    Returns doc_id, size (UTF-8 bytes of the text plus one), text_crc32,
-    shard and slot, the row's place in its shard, gapless from 0.  Shard sizes
-    differ by one row at most.  The result depends on the ids and the seed
+    Returns the columns of ``docs`` with shard and slot, the row's place in its
+    shard, gapless from 0; columns of these names are replaced.  Shard sizes
+    differ by one row at most.  The result depends on the rows and the seed
     only, so a task that runs again gives the same rows.
 
-    A null text counts as no bytes.  Rows without an id are sharded like
-    others.  Repeated rows each get their own slot.  An empty table gives an
-    empty result.  Columns other than the two are ignored.
+    Rows without an id are sharded like others.  Repeated rows each get their
+    own slot.  An empty table gives an empty result.
     """
     spark = docs.sparkSession
     total = docs.count()
     buckets = max(1, min(-(-total // 2_000), max(LEAST_BUCKETS, -(-total // ROWS_PER_TASK))))
     segments = max(4, -(-total // (shards * ROWS_PER_TASK)))
+    # Maps have no hash in Spark; all other columns tell rows apart.
+    hashed = [f.name for f in docs.schema if "map<" not in f.dataType.simpleString()]
     rows = docs.select(
-        "doc_id",
-        (F.octet_length(F.coalesce("text", F.lit(""))) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
-        F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(buckets)).cast("int").alias("bucket"),
-        F.xxhash64("doc_id", F.lit(seed + 1)).alias("first_order"),
-        F.xxhash64("doc_id", F.lit(seed + 2)).alias("second_order"),
+        F.struct(*[c for c in docs.columns if c not in ("shard", "slot")]).alias("row"),
+        F.pmod(F.xxhash64(*hashed, F.lit(seed)), F.lit(buckets)).cast("int").alias("bucket"),
+        F.xxhash64(*hashed, F.lit(seed + 1)).alias("first_order"),
+        F.xxhash64(*hashed, F.lit(seed + 2)).alias("second_order"),
     )
     # One small number for each bucket comes to the driver, which draws the matrix.
     counts = dict(rows.groupBy("bucket").count().collect())
@@ -95,10 +94,11 @@ def shard_rows(docs: DataFrame, shards: int = 16, seed: int = 17) -> DataFrame:
     # First permutation: the rank in the bucket says which shard's share the row falls in.
     dealt = (
         rows.withColumn("rank", F.row_number().over(
-            Window.partitionBy("bucket").orderBy("first_order", "doc_id")))
+            Window.partitionBy("bucket").orderBy("first_order", "second_order")))
         .join(ends, "bucket")
         .withColumn("shard", F.size(F.filter("ends", lambda end: end < F.col("rank"))))
         .withColumn("segment", F.pmod("second_order", F.lit(segments)).cast("int"))
+        .select("row", "first_order", "second_order", "shard", "segment")
     )
     # Second permutation: a random segment of the shard, then a random order inside it.
     offsets = (
@@ -108,10 +108,9 @@ def shard_rows(docs: DataFrame, shards: int = 16, seed: int = 17) -> DataFrame:
         .drop("count")
     )
     place = F.row_number().over(
-        Window.partitionBy("shard", "segment").orderBy("second_order", "doc_id", "text_crc32"))
+        Window.partitionBy("shard", "segment").orderBy("second_order", "first_order"))
     return (
         dealt.withColumn("place", place)
         .join(offsets, ["shard", "segment"])
-        .select("doc_id", "size", "text_crc32", "shard",
-                (F.col("offset") + F.col("place") - 1).cast("long").alias("slot"))
+        .select("row.*", "shard", (F.col("offset") + F.col("place") - 1).cast("long").alias("slot"))
     )
