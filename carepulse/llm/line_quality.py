@@ -3,8 +3,8 @@
 Two kinds of rule decide whether a document is kept.  Counts within the text
 reject fragments and texts that mostly repeat themselves.  Across documents,
 every normalised line is counted once per document of its host; lines held by
-too many documents are boilerplate and are removed everywhere but in the
-first document that has them, and a document left with too little text is
+too large a share of them are boilerplate and are removed everywhere but in
+the first document that has them, and a document left with too little text is
 rejected.  Only Spark functions are used.
 """
 
@@ -59,7 +59,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
 
 def _line_hashes(docs: DataFrame) -> DataFrame:
-    """doc_id, version (hash of the text) and its lines: place, words and hash with the host."""
+    """doc_id, host, version (hash of the text) and its lines: place, words and hash with the host."""
     text = F.coalesce("text", F.lit(""))
     normal = F.transform(F.split(F.lower(text), "\n"),
                          lambda line: F.trim(F.regexp_replace(line, SPACE, " ")))
@@ -67,25 +67,32 @@ def _line_hashes(docs: DataFrame) -> DataFrame:
         F.xxhash64("source", line).alias("hash"), i.alias("place"),
         F.when(line == "", 0).otherwise(
             F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("words")))
-    return docs.select("doc_id", F.xxhash64("text").alias("version"),
+    return docs.select("doc_id", F.xxhash64("source").alias("host"), F.xxhash64("text").alias("version"),
                        F.filter(lines, lambda line: line["words"] > 0).alias("lines"))
 
 
-def boilerplate_lines(docs: DataFrame, max_documents: int) -> DataFrame:
-    """Lines that more than ``max_documents`` documents of one host hold: hash, first_doc."""
+def boilerplate_lines(docs: DataFrame, max_percent: float, least_documents: int) -> DataFrame:
+    """Lines held by over ``max_percent`` percent of a host's documents: hash, first_doc.
+
+    Lines in fewer than ``least_documents`` documents are never among them.
+    """
+    hosts = docs.groupBy(F.xxhash64("source").alias("host")).agg(F.count("*").alias("host_documents"))
     return (
         _line_hashes(docs)
-        .select("doc_id", F.explode(F.array_distinct(F.transform("lines", lambda x: x["hash"])))
+        .select("doc_id", "host", F.explode(F.array_distinct(F.transform("lines", lambda x: x["hash"])))
                 .alias("hash"))
-        .groupBy("hash").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc"))
-        .filter(F.col("documents") > max_documents)
+        .groupBy("host", "hash").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first_doc"))
+        .filter(F.col("documents") >= least_documents)
+        .join(hosts, "host")
+        .filter(100 * F.col("documents") > max_percent * F.col("host_documents"))
         .select("hash", "first_doc")
     )
 
 
 def score_documents(
     docs: DataFrame,
-    max_documents: int = 50,
+    max_percent: float = 5,
+    least_documents: int = 5,
     least_words: int = 50,
     most_repeated_percent: int = 50,
     least_left_percent: int = 30,
@@ -97,7 +104,9 @@ def score_documents(
     means fewer than ``least_words`` words, or more than
     ``most_repeated_percent`` percent of them in repeated windows.  ``kept``
     also needs ``least_words`` words and ``least_left_percent`` percent of the
-    text once boilerplate is removed.
+    text once boilerplate is removed.  A line is boilerplate if more than
+    ``max_percent`` percent of its host's documents hold it, and at least
+    ``least_documents``; both hold for hosts of any size.
 
     A null text has no words and fails.  A null source is a host of its own.
     Repeated rows count as documents and get equal verdicts; of rows without
@@ -107,7 +116,7 @@ def score_documents(
     docs = docs.select("doc_id", "text", "source")
     hit = (
         _line_hashes(docs).select("doc_id", "version", F.inline("lines"))
-        .join(boilerplate_lines(docs, max_documents), "hash")
+        .join(boilerplate_lines(docs, max_percent, least_documents), "hash")
         .filter(~F.col("doc_id").eqNullSafe(F.col("first_doc")) | F.col("doc_id").isNull())
         .dropDuplicates(["doc_id", "version", "place"])
         .groupBy("doc_id", "version").agg(F.sum("words").alias("removed"))
