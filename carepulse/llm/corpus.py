@@ -46,8 +46,8 @@ def similar_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, path: str) -> DataFrame:
-    """Word, symbol and repetition counts of every document, and whether it is kept."""
-    return line_quality.score_documents(_table(spark, path, "documents"))
+    """Word, symbol and repetition counts of every document, and whether it is kept without boilerplate."""
+    return line_quality.score_documents(_table(spark, path, "documents")).drop("text")
 
 
 def document_tokens(spark: SparkSession, path: str, tokenizers: str | None = None) -> DataFrame:

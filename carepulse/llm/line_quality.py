@@ -59,16 +59,15 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
 
 def _line_hashes(docs: DataFrame) -> DataFrame:
-    """doc_id, host, version (hash of the text) and its lines: place, words and hash with the host."""
+    """doc_id, host, version (hash of host and text) and the lines with words: place, hash with the host."""
     text = F.coalesce("text", F.lit(""))
     normal = F.transform(F.split(F.lower(text), "\n"),
                          lambda line: F.trim(F.regexp_replace(line, SPACE, " ")))
     lines = F.transform(normal, lambda line, i: F.struct(
-        F.xxhash64("source", line).alias("hash"), i.alias("place"),
-        F.when(line == "", 0).otherwise(
-            F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1).alias("words")))
-    return docs.select("doc_id", F.xxhash64("source").alias("host"), F.xxhash64("text").alias("version"),
-                       F.filter(lines, lambda line: line["words"] > 0).alias("lines"))
+        F.xxhash64("source", line).alias("hash"), i.alias("place"), (line == "").alias("blank")))
+    return docs.select("doc_id", F.xxhash64("source").alias("host"),
+                       F.xxhash64("source", "text").alias("version"),
+                       F.filter(lines, lambda line: ~line["blank"]).alias("lines"))
 
 
 def boilerplate_lines(docs: DataFrame, max_percent: float, least_documents: int) -> DataFrame:
@@ -99,8 +98,9 @@ def score_documents(
 ) -> DataFrame:
     """Quality counts and verdict for every row of ``docs`` (doc_id, text, source).
 
-    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, kept and n_boilerplate_words.  ``base_failed``
+    Returns doc_id, text without its boilerplate lines, n_words, word_chars,
+    n_symbols, n_dup_lines, n_repeat_words, base_failed, kept and
+    n_boilerplate_words.  The counts are those of the whole text.  ``base_failed``
     means fewer than ``least_words`` words, or more than
     ``most_repeated_percent`` percent of them in repeated windows.  ``kept``
     also needs ``least_words`` words and ``least_left_percent`` percent of the
@@ -118,18 +118,23 @@ def score_documents(
         _line_hashes(docs).select("doc_id", "version", F.inline("lines"))
         .join(boilerplate_lines(docs, max_percent, least_documents), "hash")
         .filter(~F.col("doc_id").eqNullSafe(F.col("first_doc")) | F.col("doc_id").isNull())
-        .dropDuplicates(["doc_id", "version", "place"])
-        .groupBy("doc_id", "version").agg(F.sum("words").alias("removed"))
-        .select(F.col("doc_id").alias("hit_doc"), F.col("version").alias("hit_version"), "removed")
+        .groupBy("doc_id", "version").agg(F.collect_set("place").alias("places"))
+        .select(F.col("doc_id").alias("hit_doc"), F.col("version").alias("hit_version"), "places")
     )
-    counted = text_counts(docs.withColumn("version", F.xxhash64("text"))).drop("text", "source")
-    n, removed = F.col("n_words"), F.coalesce("removed", F.lit(0)).cast("long")
+    counted = text_counts(docs.withColumn("version", F.xxhash64("source", "text"))).drop("source")
+    hit_only = lambda value: F.when(F.col("places").isNotNull(), value)
+    other_places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "places")
+    n, left = F.col("n_words"), F.col("n_left")
     failed = (n < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * n)
-    enough = (n - removed >= least_words) & (100 * (n - removed) >= least_left_percent * n)
+    enough = (left >= least_words) & (100 * left >= least_left_percent * n)
     return (
         counted.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_doc"))
                      & (F.col("version") == F.col("hit_version")), "left")
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        .withColumn("lines", hit_only(F.split("text", "\n")))
+        .withColumn("text", hit_only(F.array_join(
+            F.transform(other_places, lambda i: F.get("lines", i)), "\n")).otherwise(F.col("text")))
+        .withColumn("n_left", hit_only(F.size(words(F.col("text"))).cast("long")).otherwise(n))
+        .select("doc_id", "text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                 failed.alias("base_failed"), (~failed & enough).alias("kept"),
-                removed.alias("n_boilerplate_words"))
+                (n - left).alias("n_boilerplate_words"))
     )
