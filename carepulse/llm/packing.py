@@ -132,8 +132,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 2048,
 
     A null or empty text is the end id alone.  Repeated rows and rows without
     an id are packed like others.  An empty table gives an empty result, and
-    other columns are ignored.  Nothing is shuffled: ``longest`` bounds a row
-    and each task reads its own documents.
+    other columns are ignored.  Every partition, and so every file written from
+    it, holds sequences of one length; a length is spread over many partitions.
     """
     if longest & (longest - 1):
         raise ValueError("longest must be a power of two")
@@ -167,7 +167,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 2048,
     packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, PIECES)
     # The upper bits hold the power of two, the lower ones a number unique to the piece.
     power = F.log2("length").cast("long")
-    return packed.withColumns({
+    packed = packed.withColumns({
         "sequence_id": F.shiftleft(power, 58).bitwiseOR(F.monotonically_increasing_id()),
         "offset": F.lit(0).cast("long"),
     })
+    # Partitions of each length: in proportion to it, but enough for the many rows of short ones.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [max(1, partitions * max(1 << k, longest // 8) // longest) for k in range(longest.bit_length())]
+    firsts = [sum(shares[:k]) for k in range(len(shares))]
+    of_length = lambda values: F.get(F.array(*map(F.lit, values)), power.cast("int"))
+    partition = of_length(firsts) + F.pmod(F.xxhash64("doc_id", "start", "ids"), of_length(shares))
+    return packed.repartitionById(sum(shares), partition.cast("int"))
