@@ -12,8 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from carepulse.llm import (decontamination, jaccard_join, language, line_quality, packing, secret_ledger,
-                           sharding, token_count, warc)
+from carepulse.llm import (byte_pairs, decontamination, importance, jaccard_join, language, line_quality, packing,
+                           periodic_runs, secret_ledger, sharding, token_count, warc)
 from carepulse.llm.stored import stored
 from carepulse.session import run_folder
 
@@ -96,3 +96,33 @@ def page_archive(spark: SparkSession, path: str) -> DataFrame:
     folder = run_folder(spark, "web-archive")
     warc.write_archive(_table(spark, path, "pages"), folder)
     return warc.archive_index(warc.read_archive(spark, folder))
+
+
+def resampled_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Importance of every document for the benchmark's domain, and the rank of the five percent drawn."""
+    scored = importance.score_documents(
+        _table(spark, path, "documents").select("doc_id", "text"), _table(spark, path, "benchmark"))
+    return importance.draw_documents(scored.drop("text")).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """Runs of every row of ``docs`` (doc_id, text): their number, the strongest, and digests.
+
+    runs_sha256 is taken of a line ``start,length,period`` for each run, and
+    collapsed_sha256 of the text with only the first period of each.
+    """
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    lines = F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise("")
+    return periodic_runs.collapse_runs(docs.select("doc_id", "text")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest_run.*",
+        F.expr("1000 * strongest_run.length div strongest_run.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+def encoded_documents(spark: SparkSession, path: str, tokenizers: str | None = None) -> DataFrame:
+    """Number and digest of every document's byte-pair tokens, and the digest of the text they decode to."""
+    tokenizer = _tokenizer("byte_bpe_50k.json", tokenizers)
+    encoded = byte_pairs.encode_texts(_table(spark, path, "documents").select("doc_id", "text"), tokenizer)
+    return byte_pairs.decode_ids(encoded, tokenizer).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
