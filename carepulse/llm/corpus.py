@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from carepulse.llm import (byte_pairs, decontamination, importance, jaccard_join, language, line_quality, packing,
                            periodic_runs, secret_ledger, sharding, token_count, warc)
-from carepulse.llm.stored import stored
-from carepulse.session import run_folder
+from carepulse.session import checkpoint_dir, run_folder
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -69,10 +68,18 @@ def document_shards(spark: SparkSession, path: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"))
 
 
-def document_secrets(spark: SparkSession, path: str) -> DataFrame:
-    """Secrets in every document: how many of each kind, and where."""
+def secret_ledger_folder(spark: SparkSession) -> str:
+    """Where the jobs keep their ledger from one run to the next."""
+    return f"{checkpoint_dir(spark)}/secret-ledger"
+
+
+def document_secrets(spark: SparkSession, path: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document: how many of each kind, and where.
+
+    Texts that the folder ``ledger`` knows from earlier runs are not scanned again.
+    """
     docs = _table(spark, path, "documents").select("doc_id", "text")
-    ledger = stored(secret_ledger.scan_unseen(docs), "secret-ledger")
+    ledger = secret_ledger.update_ledger(docs, ledger or secret_ledger_folder(spark))
     found = secret_ledger.findings_by_document(docs, ledger)
     kind = lambda f: F.substring_index(f["rule"], "@", 1)
     count = lambda name: F.size(F.filter("findings", lambda f: kind(f) == name)).cast("long")

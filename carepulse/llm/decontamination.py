@@ -5,7 +5,8 @@ little.  Items are therefore partitioned by size, and for each partition the
 documents are read through overlapping windows just longer than its items: an
 item that a document contains resembles one of the windows, and shares some
 minimum hash with it almost surely.  Each candidate is then verified by the
-exact share of the item's shingles that the document holds.
+exact share of the item's shingles that the document holds.  An item shorter
+than a shingle is looked up as one run of all its words.
 """
 
 from __future__ import annotations
@@ -50,6 +51,11 @@ class ItemIndex:
         hasher, self.words = WordHasher(PUNCTUATION), words
         hashes, begin = hasher([text for _, text in items])
         sets = [np.unique(shingle_hashes(hashes[a:b], words)) for a, b in zip(begin, begin[1:])]
+        self.short: dict[int, dict[int, list]] = {}  # by number of words and hash: ids of the items
+        for (item, _), a, b in zip(items, begin.tolist(), begin[1:].tolist()):
+            if 0 < b - a < words:
+                own = int(shingle_hashes(hashes[a:b], b - a)[0])
+                self.short.setdefault(b - a, {}).setdefault(own, []).append(item)
         found = [k for k, s in enumerate(sets) if len(s)]
         self.ids, self.sets = [items[k][0] for k in found], [sets[k] for k in found]
         by_size: dict[int, list[int]] = {}
@@ -86,6 +92,17 @@ class ItemIndex:
         return np.concatenate(places), np.concatenate(items)
 
 
+    def short_items(self, hashes: np.ndarray, begin: np.ndarray) -> Iterator[tuple[int, int | None]]:
+        """Texts and the items of fewer words than a shingle in them; texts begin at ``begin`` in ``hashes``."""
+        for n, items in self.short.items():
+            runs = shingle_hashes(hashes, n)
+            places = np.flatnonzero(np.isin(runs, np.array(list(items), dtype=np.uint64)))
+            texts = np.searchsorted(begin[1:], places, side="right")
+            whole = places + n <= begin[texts + 1]
+            for text, run in sorted(set(zip(texts[whole].tolist(), runs[places[whole]].tolist()))):
+                yield from ((text, item) for item in items[run])
+
+
 def _short(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(32)).astype(np.uint32)
 
@@ -108,9 +125,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, least_perc
     runs of letters, digits and non-ASCII characters in either case.  Returns
     doc_id, item_id, n_shingles (distinct runs of ``words`` words in the item)
     and n_found, for every pair with at least ``least_percent`` percent of
-    them anywhere in the document.
+    them anywhere in the document.  An item of fewer words counts as one run,
+    which the document must hold as it is.
 
-    Null texts and items of fewer than ``words`` words match nothing.
+    Null texts and texts without words match nothing.
     Repeated rows of either table give repeated pairs, rows without an id take
     part like others, and empty tables give an empty result.  Other columns
     are ignored.  Documents are not shuffled.
@@ -149,6 +167,7 @@ def _search(broadcast, words: int, least_percent: int):
                 n, hit = len(index.sets[i]), int(np.isin(index.sets[i], own).sum())
                 if 100 * hit >= least_percent * n:
                     rows.append((ids[d].as_py(), index.ids[i], n, hit))
+            rows += [(ids[d].as_py(), item, 1, 1) for d, item in index.short_items(hashes, begin)]
             columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in columns], names=["doc_id", "item_id", "n_shingles", "n_found"])

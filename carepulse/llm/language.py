@@ -23,7 +23,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from carepulse.llm.word_hashes import text_slices
 
 FEATURES = 1 << 17
-#: Words that a worker remembers before it starts afresh.
+#: Words remembered within a partition before the memory starts afresh.
 REMEMBERED = 300_000
 BLOCK = 64
 UNDETERMINED = "und"
@@ -106,8 +106,12 @@ class LanguageModel:
         self.languages = languages
         self.weights = np.zeros((FEATURES, len(languages)), dtype=np.float32)
         self.change = np.zeros((len(languages), len(languages)))
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the words remembered so far."""
         self._known: dict[str, int] = {}
-        self._scores = np.zeros((0, len(languages)))
+        self._scores = np.zeros((0, len(self.languages)))
 
     def train(self, texts: list[tuple[list[str], str]], epochs: int = 3, seed: int = 3) -> None:
         """Fit to (words, language) pairs by stochastic gradient steps on spliced sequences."""
@@ -159,7 +163,7 @@ class LanguageModel:
 
     def _word_numbers(self, texts: list[list[str]]) -> list[list[int]]:
         if len(self._known) > REMEMBERED:
-            self._known, self._scores = {}, self._scores[:0]
+            self.forget()
         known = self._known
         new = list({w for words in texts for w in words if w not in known})
         if new:
@@ -190,23 +194,25 @@ class LanguageModel:
 
 
 def train_model(labelled: DataFrame, rows_per_language: int = 300, most_words: int = 1000) -> LanguageModel:
-    """Train on a sample of ``labelled`` (text, lang), of about ``rows_per_language`` rows each.
+    """Train on a sample of ``labelled`` (text, lang), of about ``rows_per_language`` texts each.
 
-    Rows are drawn by a hash of the text, so that the sample does not depend
-    on partitioning, and each gives up to ``most_words`` words in a row from
-    anywhere in it.  Rows with a null text or language teach nothing; without
+    Texts are drawn by a hash, so that the sample does not depend on
+    partitioning, and each gives up to ``most_words`` words in a row from
+    anywhere in it.  Copies of a text count once.  Rows with a null text or language teach nothing; without
     any others the model knows no language.
     """
-    labelled = labelled.select("text", "lang").filter("text is not null and lang is not null")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).filter(
+        "text is not null and lang is not null")
+    counts = {r["lang"]: r["count"] for r in labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not counts:
         return LanguageModel([])
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, rows_per_language / n)])
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < share[F.col("lang")]
+    drawn = F.pmod("hash", F.lit(1_000_003)) / 1_000_003 < share[F.col("lang")]
     words = F.array_remove(F.split(F.lower("text"), r"[^\p{L}]+"), "")
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.size("words") - most_words, F.lit(1)))
     sample = labelled.filter(drawn).withColumn("words", words).select(
-        F.slice("words", start.cast("int") + 1, most_words).alias("words"), "lang").collect()
+        F.slice("words", start.cast("int") + 1, most_words).alias("words"), "lang", "hash").groupBy("lang", "hash").agg(
+        F.first("words").alias("words")).collect()
     model = LanguageModel(sorted(counts))
     model.train(sorted((list(r.words), r.lang) for r in sample))
     return model
@@ -229,6 +235,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*part.columns, pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
                 names=[*part.schema.names, "lang_pred", "score"])
+        held.value.forget()
 
     schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()),
                          StructField("score", DoubleType())])

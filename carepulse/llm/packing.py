@@ -17,8 +17,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-#: Words whose ids a worker remembers before it starts afresh (about 100 MB).
+from carepulse.llm.word_hashes import text_slices
+
+#: Words whose ids are remembered within a partition before the memory starts afresh (about 100 MB).
 REMEMBERED = 400_000
+#: Bytes of text that are encoded together.
+SLICE_BYTES = 1_000_000
 #: Bytes of ids that one output batch gathers.
 BATCH_BYTES = 4_000_000
 
@@ -81,6 +85,10 @@ class WordTokenizer:
         self._bytes = np.zeros(self._tokenizer.get_vocab_size(), dtype=np.int64)
         for token, k in [*ranks.items(), *((t.encode(), k) for t, k in special.items())]:
             self._bytes[k] = len(token)
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the words remembered so far."""
         self._known: dict[str, bytes] = {"": b""}
 
     def _alone(self, word: str) -> bytes:
@@ -93,7 +101,7 @@ class WordTokenizer:
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         split = [split_words(text) if text else [] for text in texts]
         if len(self._known) > REMEMBERED:
-            self._known = {"": b""}
+            self.forget()
         known = self._known
         new = {word for words in split for word in words if word not in known}
         later = [word for word in new if word[0] == " " and len(word) <= LONG_WORD]
@@ -147,20 +155,18 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, longest: int = 2048,
         flush = lambda: pa.RecordBatch.from_arrays(
             [pa.array(list(c), f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
         encoder = _tokenizer(tokenizer_path)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                encoded = encoder.encode(part.column("text").to_pylist())
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoded):
-                    ids += end
-                    start, total = 0, len(ids) // 4
-                    for length in binary_lengths(total, longest):
-                        rows.append((doc_id, start, length, ids[4 * start:4 * (start + length)], total))
-                        start += length
-                    size += len(ids)
-                    if size > BATCH_BYTES:
-                        yield flush()
-                        rows, size = [], 0
+        for part, texts in text_slices(batches, SLICE_BYTES):
+            for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
+                ids += end
+                start, total = 0, len(ids) // 4
+                for length in binary_lengths(total, longest):
+                    rows.append((doc_id, start, length, ids[4 * start:4 * (start + length)], total))
+                    start += length
+                size += len(ids)
+                if size > BATCH_BYTES:
+                    yield flush()
+                    rows, size = [], 0
+        encoder.forget()
         if rows:
             yield flush()
 

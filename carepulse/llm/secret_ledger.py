@@ -101,6 +101,21 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None,
         .alias("findings"))
 
 
+def update_ledger(docs: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The ledger kept in ``folder``, after adding what ``docs`` (doc_id, text) holds that it has not seen.
+
+    The first run creates the folder; later ones only scan new texts, and old
+    ones for new rule versions.  A run that fails adds nothing.
+    """
+    spark = docs.sparkSession
+    empty = spark.range(0).select(F.lit("").alias("digest"), F.array(F.lit("")).alias("rules"),
+                                  F.array().cast(FINDINGS).alias("findings"))
+    empty.write.mode("ignore").parquet(folder)
+    ledger = lambda: spark.read.schema(empty.schema).parquet(folder)
+    scan_unseen(docs, ledger(), rules).write.mode("append").parquet(folder)
+    return ledger()
+
+
 def findings_by_document(docs: DataFrame, ledger: DataFrame,
                          rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``docs`` plus findings (replacing such a column): the spans that the current rule versions found in its text.

@@ -16,7 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-#: Pre-tokens whose counts a worker remembers before it starts afresh (about 60 MB).
+from carepulse.llm.word_hashes import text_slices
+
+#: Pre-tokens whose counts are remembered within a partition before the memory starts afresh (about 60 MB).
 REMEMBERED = 500_000
 #: Characters that one merging pass holds in arrays; a longer pre-token gets its own pass.
 PASS_CHARS = 1_000_000
@@ -57,6 +59,10 @@ class Vocabulary:
         self._size = len(ranks)
         self._chars = {c: k for c, k in self._number.items() if len(c) == 1}
         self.pattern = re.compile(f"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+" if self._plain else "(?s).+")
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the pre-tokens remembered so far."""
         self._known: dict[str, int] = {}
 
     def count(self, text: str | None) -> int:
@@ -65,7 +71,7 @@ class Vocabulary:
 
     def count_all(self, texts: list[str | None]) -> list[int]:
         if len(self._known) > REMEMBERED:
-            self._known = {}
+            self.forget()
         known = self._known
         # The model puts a space before every text that is not empty.
         split = [self.pattern.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
@@ -155,13 +161,11 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model_path)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                counts = vocabulary.count_all(part.column("text").to_pylist())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("n_bytes"), pa.array(counts, pa.int64())],
-                    names=["doc_id", "n_bytes", "n_tokens"])
+        for part, texts in text_slices(batches):
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), part.column("n_bytes"), pa.array(vocabulary.count_all(texts), pa.int64())],
+                names=["doc_id", "n_bytes", "n_tokens"])
+        vocabulary.forget()
 
     text = F.coalesce("text", F.lit(""))
     return (

@@ -84,7 +84,11 @@ def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], least_bytes: int = 2_000_000) -> Iterator[tuple[pa.RecordBatch, list]]:
-    """Cut Arrow batches with a ``text`` column into slices of a few MB; a long text is its own slice."""
+    """Cut Arrow batches with a ``text`` column into slices of a few MB; a long text is its own slice.
+
+    Memory that Arrow keeps for later goes back to the system after each batch,
+    since a Python worker outlives its task.
+    """
     for batch in batches:
         sizes = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column("text")), 0)))
         at = 0
@@ -94,3 +98,5 @@ def text_slices(batches: Iterator[pa.RecordBatch], least_bytes: int = 2_000_000)
             part = batch.slice(at, end - at)
             yield part, part.column("text").to_pylist()
             at = end
+        part = None
+        pa.default_memory_pool().release_unused()

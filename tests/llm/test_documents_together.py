@@ -144,15 +144,17 @@ def test_leaks_in_odd_documents(spark, monkeypatch):
     rows += [(500, long_text + " " + item.lower() + " " + long_text, None, None, None, None),
              (501, item.replace(",", "!"), None, None, None, None),
              (502, " ".join(item.split()[:12]), None, None, None, None),
-             (503, "five short words are here", None, None, None, None)]
+             (503, "five short words are here", None, None, None, None),
+             (504, "it is too, short for five", None, None, None, None), (505, "not too", None, None, None, None),
+             (506, "short", None, None, None, None), (506, "is not tooshort", None, None, None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
     benchmark = spark.createDataFrame(
-        [(1, item, "x"), (2, None, "x"), (3, "too short", "x"), (None, "five short words are here", "x"), (1, item, "x")],
+        [(1, item, "x"), (2, None, "x"), (3, "Too short", "x"), (4, "!", "x"), (5, "too", "x"), (None, "five short words are here", "x"), (1, item, "x")],
         "item_id long, text string, doc_id string")
     found = Counter(tuple(r)[:2] for r in decontamination.find_leaks(docs, benchmark).collect())
-    assert found == Counter({(500, 1): 2, (501, 1): 2, (503, None): 1})
+    assert found == Counter({(500, 1): 2, (501, 1): 2, (503, None): 1, (504, 3): 1, (504, 5): 1, (505, 5): 1})
     clean = decontamination.remove_leaks(docs, benchmark)
-    assert clean.columns == docs.columns and clean.count() == len(rows) - 3
+    assert clean.columns == docs.columns and clean.count() == len(rows) - 5
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
     assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
 
