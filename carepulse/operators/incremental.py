@@ -13,11 +13,13 @@ Besides the three staged tables the state keeps what later rows can change:
 * ``pending_bills``: bills with valid amounts whose encounter id has not been
   seen yet.
 
-A merge re-deduplicates only the visit keys the delivery touches: staged rows
-of other keys pass through an anti-join untouched, and history is never
-re-joined with patients.  Every step matches rows by id, so merging the same
-delivery twice changes nothing, and the result equals a full rebuild over all
-rows delivered so far.
+Every table is kept by month: patients by intake, encounters and their bills by
+visit, ids by the time they were recorded.  All copies of a row share its month,
+so a merge compares a delivery with the months it falls into, and rewrites only
+those in which something changes.  Other months are read, if at all, for two
+narrow lookups: intake dates of patients and ids of encounters.  Merging the
+same delivery twice changes nothing, and the result equals a full rebuild over
+all rows delivered so far.
 """
 
 from __future__ import annotations
@@ -26,18 +28,36 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carepulse.operators.staging import (
     amount_valid,
     has_provider,
     lowest_id_per_visit,
     on_or_after_intake,
-    stg_billing,
-    stg_encounters,
+    staging_row_counts,
     stg_patients,
 )
-from carepulse.sources import tables
-from carepulse.sources.schemas import STG_BILLING_COLUMNS, STG_ENCOUNTERS_COLUMNS, VISIT_KEY
+from carepulse.sources.monthly import MonthlyTables, month_of, months_in
+from carepulse.sources.schemas import (
+    BILLING,
+    ENCOUNTERS,
+    PATIENTS,
+    STG_BILLING_COLUMNS,
+    STG_ENCOUNTERS_COLUMNS,
+    VISIT_KEY,
+)
+
+_STG_ENCOUNTERS = T.StructType([ENCOUNTERS[c] for c in STG_ENCOUNTERS_COLUMNS])
+_STG_BILLING = T.StructType([BILLING[c] for c in STG_BILLING_COLUMNS])
+STATE = {
+    "stg_patients": PATIENTS,
+    "stg_encounters": _STG_ENCOUNTERS,
+    "stg_billing": _STG_BILLING,
+    "pending_encounters": _STG_ENCOUNTERS,
+    "encounter_ids": T.StructType([ENCOUNTERS["encounter_id"], T.StructField("visit_month", T.StringType())]),
+    "pending_bills": _STG_BILLING,
+}
 
 
 @dataclass(frozen=True)
@@ -45,108 +65,111 @@ class StagingState:
     stg_patients: DataFrame
     stg_encounters: DataFrame
     stg_billing: DataFrame
-    pending_encounters: DataFrame
-    encounter_ids: DataFrame
-    pending_bills: DataFrame
-
-    def as_dict(self) -> dict[str, DataFrame]:
-        return {f.name: getattr(self, f.name) for f in fields(self)}
 
     def row_counts(self) -> DataFrame:
-        from carepulse.operators.staging import staging_row_counts
         return staging_row_counts(self.stg_patients, self.stg_encounters, self.stg_billing)
 
 
-def _known_patient_rows(encounters: DataFrame, patients: DataFrame):
-    """Split encounter rows with a provider into (candidates, unknown patient)."""
-    intake = patients.select("patient_id", "intake_date", F.lit(True).alias("_known"))
-    tagged = encounters.join(intake, "patient_id", "left")
-    candidates = (tagged.filter(F.col("_known") & on_or_after_intake())
-                  .select(*STG_ENCOUNTERS_COLUMNS))
-    unknown = (tagged.filter(F.col("_known").isNull() & F.col("patient_id").isNotNull())
-               .select(*STG_ENCOUNTERS_COLUMNS))
-    return candidates, unknown
-
-
-def initial_state(patients: DataFrame, encounters: DataFrame, billing: DataFrame) -> StagingState:
-    """The full build over a first delivery, with the pending rows it leaves."""
-    s_pat = stg_patients(patients)
-    with_provider = (encounters.filter(has_provider())
-                     .select(*STG_ENCOUNTERS_COLUMNS).dropDuplicates(["encounter_id"]))
-    _, unknown = _known_patient_rows(with_provider, patients)
-    ids = encounters.select("encounter_id").filter(F.col("encounter_id").isNotNull()).distinct()
-    valid = billing.filter(amount_valid()).select(*STG_BILLING_COLUMNS)
-    pending_bills = (valid.filter(F.col("encounter_id").isNotNull())
-                     .join(ids, "encounter_id", "left_anti"))
-    return StagingState(s_pat, stg_encounters(encounters, patients), stg_billing(billing, encounters),
-                        unknown, ids, pending_bills.select(*STG_BILLING_COLUMNS))
-
-
-def merge_delivery(state: StagingState, patients: DataFrame, encounters: DataFrame,
-                   billing: DataFrame) -> StagingState:
-    """Fold one raw delivery into ``state``; the result equals a rebuild over all rows."""
-    # Patients: append the ones not staged yet.
-    new_patients = (stg_patients(patients).dropDuplicates(["patient_id"])
-                    .join(state.stg_patients.select("patient_id"), "patient_id", "left_anti"))
-    all_patients = state.stg_patients.unionByName(new_patients)
-
-    # Encounters: the delivery's rows plus pending rows whose patient just arrived.
-    arrived = (encounters.filter(has_provider())
-               .select(*STG_ENCOUNTERS_COLUMNS).dropDuplicates(["encounter_id"]))
-    retry = state.pending_encounters.join(new_patients.select("patient_id"), "patient_id",
-                                          "left_semi")
-    waiting = state.pending_encounters.join(new_patients.select("patient_id"), "patient_id",
-                                            "left_anti")
-    candidates, unknown = _known_patient_rows(arrived.unionByName(retry), all_patients)
-    touched = candidates.select(*VISIT_KEY).distinct()
-    contenders = (state.stg_encounters.join(touched, VISIT_KEY, "left_semi")
-                  .unionByName(candidates))
-    s_enc = (state.stg_encounters.join(touched, VISIT_KEY, "left_anti")
-             .unionByName(lowest_id_per_visit(contenders)))
-    pending_enc = (waiting.unionByName(unknown.join(waiting.select("encounter_id"),
-                                                    "encounter_id", "left_anti"))
-                   .dropDuplicates(["encounter_id"]))
-
-    # Raw encounter ids seen so far decide which bills are staged.
-    new_ids = (encounters.select("encounter_id").filter(F.col("encounter_id").isNotNull())
-               .distinct().join(state.encounter_ids, "encounter_id", "left_anti"))
-    ids = state.encounter_ids.unionByName(new_ids)
-
-    seen_bills = state.stg_billing.select("billing_id").unionByName(
-        state.pending_bills.select("billing_id"))
-    fresh = (billing.filter(amount_valid() & F.col("encounter_id").isNotNull())
-             .select(*STG_BILLING_COLUMNS).dropDuplicates(["billing_id"])
-             .join(seen_bills, "billing_id", "left_anti"))
-    to_check = state.pending_bills.unionByName(fresh)
-    s_bill = state.stg_billing.unionByName(to_check.join(ids, "encounter_id", "left_semi"))
-    pending_bills = to_check.join(ids, "encounter_id", "left_anti")
-    return StagingState(all_patients, s_enc.select(*STG_ENCOUNTERS_COLUMNS),
-                        s_bill.select(*STG_BILLING_COLUMNS),
-                        pending_enc.select(*STG_ENCOUNTERS_COLUMNS), ids,
-                        pending_bills.select(*STG_BILLING_COLUMNS))
-
-
-def save_state(state: StagingState, base: str, run_id: str | None = None) -> str:
-    """Publish all state tables as one version."""
-    return tables.write_table_set(state.as_dict(), base, run_id)
+class StagingMerge:
+    """One delivery on its way into the tables; nothing shows before :meth:`publish`.
+
+    ``changes`` has the new rows and the months they replace for each table
+    merged so far.
+    """
+
+    def __init__(self, held: MonthlyTables):
+        self.held = held
+        self.changes: dict[str, tuple[DataFrame, list[str]]] = {}
+        self._kept: list[DataFrame] = []
+
+    def read(self, name: str, months: list[str] | None = None) -> DataFrame:
+        """Rows of a table before this merge."""
+        return self.held.read(name, STATE[name], months)
+
+    def current(self, name: str, months: list[str]) -> DataFrame:
+        """Rows of a table in some months, with what this merge changes."""
+        rows, changed = self.changes[name]
+        return self.read(name, [m for m in months if m not in changed]).unionByName(
+            rows.filter(F.col("in_month").isin(months)))
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Hold rows of the delivery that several steps use."""
+        self._kept.append(df.persist())
+        return self._kept[-1]
+
+    def _add(self, name: str, key: str, rows: DataFrame) -> DataFrame:
+        """Append the rows whose key their month does not hold yet, and return them."""
+        earlier = self.read(name, months_in(rows)).select(key)
+        new = self._keep(rows.join(earlier, key, "left_anti").select(*STATE[name].names, "in_month"))
+        months = months_in(new)
+        self.changes[name] = (self.read(name, months).unionByName(new), months)
+        return new
+
+    def _replace(self, name: str, rows: DataFrame) -> None:
+        """Replace a table of waiting rows, which is small, as a whole."""
+        rows = self._keep(rows.withColumn("in_month", F.lit("none")))
+        months = ["none"] if name in self.held.versions or not rows.isEmpty() else []
+        self.changes[name] = (rows, months)
+
+    def patients(self, patients: DataFrame) -> DataFrame:
+        """Stage patients; returns all that are known now."""
+        new = self._add("stg_patients", "patient_id", stg_patients(patients).dropDuplicates(["patient_id"])
+                        .withColumn("in_month", month_of("intake_date")))
+        return self.read("stg_patients").unionByName(new)
+
+    def encounters(self, encounters: DataFrame, patients: DataFrame) -> None:
+        """Stage delivered visits, and waiting ones whose patient is among ``patients`` by now."""
+        arrived = encounters.filter(has_provider() & F.col("patient_id").isNotNull()).select(*STG_ENCOUNTERS_COLUMNS)
+        waiting = self.read("pending_encounters").select(*STG_ENCOUNTERS_COLUMNS)
+        intake = patients.select("patient_id", "intake_date", F.lit(True).alias("_known"))
+        tagged = self._keep(arrived.unionByName(waiting).dropDuplicates(["encounter_id"])
+                            .join(intake, "patient_id", "left").withColumn("in_month", month_of("visit_date")))
+        self._replace("pending_encounters", tagged.filter("_known is null").select(*STG_ENCOUNTERS_COLUMNS))
+
+        lowest = lowest_id_per_visit(tagged.filter(on_or_after_intake()))
+        earlier = self.read("stg_encounters", months_in(lowest)).select(*VISIT_KEY, F.col("encounter_id").alias("_held"))
+        better = self._keep(lowest.join(earlier, VISIT_KEY, "left")
+                            .filter("_held is null or encounter_id < _held")
+                            .select(*STG_ENCOUNTERS_COLUMNS, "in_month"))
+        months = months_in(better)
+        unchanged = self.read("stg_encounters", months).join(better.select(*VISIT_KEY), VISIT_KEY, "left_anti")
+        self.changes["stg_encounters"] = (unchanged.select(*STG_ENCOUNTERS_COLUMNS, "in_month").unionByName(better), months)
+
+    def bills(self, billing: DataFrame, encounters: DataFrame) -> None:
+        """Stage delivered bills, and waiting ones, whose encounter has been delivered by now."""
+        new_ids = self._add("encounter_ids", "encounter_id", encounters.filter("encounter_id is not null").select(
+            "encounter_id", month_of("visit_date").alias("visit_month"), month_of("recorded_at"))
+            .dropDuplicates(["encounter_id"]))
+        ids = self.read("encounter_ids").unionByName(new_ids).select("encounter_id", "visit_month")
+        waiting = self.read("pending_bills").select(*STG_BILLING_COLUMNS)
+        fresh = (billing.filter(amount_valid() & F.col("encounter_id").isNotNull()).select(*STG_BILLING_COLUMNS)
+                 .unionByName(waiting).dropDuplicates(["billing_id"]))
+        found = self._keep(fresh.join(ids, "encounter_id", "left"))
+        self._add("stg_billing", "billing_id",
+                  found.filter("visit_month is not null").withColumnRenamed("visit_month", "in_month"))
+        self._replace("pending_bills", found.filter("visit_month is null").select(*STG_BILLING_COLUMNS))
+
+    def publish(self, run_id: str | None = None) -> None:
+        """Write the changed months and show them to readers, all at once."""
+        self.held.publish(self.changes, run_id)
+        for df in self._kept:
+            df.unpersist()
 
 
 def load_state(spark: SparkSession, base: str) -> StagingState:
-    """The newest published state under ``base``."""
-    root = tables.latest_set(spark, base)
-    if root is None:
+    """The staged tables as last published under ``base``."""
+    held = MonthlyTables(spark, base)
+    if not held.versions:
         raise FileNotFoundError(f"no published staging state under {base}")
-    return StagingState(**{f.name: spark.read.parquet(f"{root}/{f.name}")
-                           for f in fields(StagingState)})
+    return StagingState(**{f.name: held.read(f.name, STATE[f.name]).drop("in_month") for f in fields(StagingState)})
 
 
 def merge_into(spark: SparkSession, base: str, patients: DataFrame, encounters: DataFrame,
                billing: DataFrame, run_id: str | None = None) -> DataFrame:
-    """Merge a delivery into the state published under ``base`` (or start it), publish the
-    result, and return the staged tables' row counts."""
-    if tables.latest_set(spark, base) is None:
-        new_state = initial_state(patients, encounters, billing)
-    else:
-        new_state = merge_delivery(load_state(spark, base), patients, encounters, billing)
-    save_state(new_state, base, run_id)
+    """Merge a delivery into the tables published under ``base`` (or start them), publish
+    the months that change, and return the staged tables' row counts."""
+    merge = StagingMerge(MonthlyTables(spark, base))
+    merge.encounters(encounters, merge.patients(patients))
+    merge.bills(billing, encounters)
+    merge.publish(run_id)
     return load_state(spark, base).row_counts()

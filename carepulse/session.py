@@ -9,7 +9,6 @@ folder, because there the machine-local disk is the whole cluster.
 from __future__ import annotations
 
 import tempfile
-from contextlib import contextmanager
 import uuid
 
 from pyspark.sql import SparkSession
@@ -95,8 +94,7 @@ def sizing_conf(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2,
     Scan splits are ``partition_bytes``; the initial shuffle partition count
     covers the whole input at that size (at least two waves of the cluster's
     cores), and adaptive execution coalesces small ones and splits skewed
-    ones toward the same target.  Streaming state keeps the count it was
-    started with, so size it before the first run.
+    ones toward the same target.
     """
     parts = max(1, -(-input_bytes // partition_bytes))
     if total_cores:
@@ -107,8 +105,6 @@ def sizing_conf(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 
@@ -118,24 +114,3 @@ def apply_sizing(spark: SparkSession, path: str, total_cores: int | None = None)
     for key, value in conf.items():
         spark.conf.set(key, value)
     return conf
-
-
-@contextmanager
-def conf_override(spark: SparkSession, settings: dict[str, str]):
-    """Apply runtime settings for the duration of a block, then restore the previous values.
-
-    A streaming query copies the session's settings when it starts, so this
-    sets query-specific values (such as its state partition count) without
-    changing them for the rest of the session.
-    """
-    previous = {k: spark.conf.get(k, None) for k in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -29,6 +29,19 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, on whatever file system it names."""
+    fs, hpath = _fs(spark, pattern)
+    return [str(status.getPath().toString()) for status in fs.globStatus(hpath) or []]
+
+
+def remove(spark: SparkSession, written: list[str]) -> None:
+    """Remove folders that the caller has written itself in this run."""
+    for folder in written:
+        fs, hpath = _fs(spark, folder)
+        fs.delete(hpath, True)
+
+
 def version_path(base: str, name: str, run_id: str) -> str:
     return f"{base.rstrip('/')}/{name}/version={run_id}"
 

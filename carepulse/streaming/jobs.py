@@ -2,21 +2,20 @@
 
 ``landing`` holds one sub-folder per streamed table (``encounters``,
 ``billing``) into which new Parquet files arrive; patients are read as a
-table from ``raw``.  ``out`` keeps the maintained tables and the streams'
-checkpoints, so calling a job again resumes where the last run stopped.  By
-default each call processes everything that has arrived and returns the
-maintained result; pass ``trigger={"processingTime": "1 minute"}`` and use the
-``start_*`` functions directly to run continuously.  ``state_partitions`` sets
-how many partitions the streams' state is split into (default: the cluster's
-parallelism); it is fixed at a stream's first start.
+table from ``raw``.  ``out`` keeps the maintained tables and the stream's
+checkpoint, one folder for each job, so calling a job again resumes where the
+last run stopped.  By default each call processes everything that has arrived
+and returns the maintained result; with ``trigger={"processingTime": "1 minute"}``
+use :func:`carepulse.streaming.staging.start_merging` to run continuously.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carepulse.operators.incremental import StagingMerge
 from carepulse.sources.raw import read_table
-from carepulse.streaming import aggregates, staging
+from carepulse.streaming import staging
 from carepulse.streaming.sources import table_stream
 
 
@@ -24,52 +23,51 @@ def _stream(spark: SparkSession, landing: str, name: str, max_files: int | None)
     return table_stream(spark, f"{landing.rstrip('/')}/{name}", name, max_files)
 
 
+def _maintain(events: DataFrame, out: str, name: str, step) -> DataFrame:
+    staging.start_merging(events, out, f"{out}/_checkpoint", step).awaitTermination()
+    return staging.read_maintained(events.sparkSession, out, name)
+
+
 def encounters_stream_staging(spark: SparkSession, landing: str, raw: str, out: str,
-                              max_files_per_trigger: int | None = None,
-                              state_partitions: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Stage streamed encounters; returns the staged encounters maintained under ``out``."""
     patients = read_table(spark, raw, "patients")
-    query = staging.start_encounter_staging(
-        _stream(spark, landing, "encounters", max_files_per_trigger), patients, out,
-        f"{out}/_checkpoints/encounter_staging", state_partitions=state_partitions)
-    query.awaitTermination()
-    return staging.read_staged_encounters(spark, out)
+    return _maintain(_stream(spark, landing, "encounters", max_files_per_trigger), out, "stg_encounters",
+                     lambda merge, batch: merge.encounters(batch, patients))
 
 
 def billing_stream_staging(spark: SparkSession, landing: str, out: str,
-                           max_files_per_trigger: int | None = None,
-                           state_partitions: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Stage streamed bills against streamed encounters; returns the staged bills."""
-    query = staging.start_billing_staging(
-        _stream(spark, landing, "billing", max_files_per_trigger),
-        _stream(spark, landing, "encounters", max_files_per_trigger), out,
-        f"{out}/_checkpoints/billing_staging", state_partitions=state_partitions)
-    query.awaitTermination()
-    return staging.read_staged_billing(spark, out)
+    events = staging.bills_and_encounters(_stream(spark, landing, "billing", max_files_per_trigger),
+                                          _stream(spark, landing, "encounters", max_files_per_trigger))
+    return _maintain(events, out, "stg_billing", lambda merge, batch: merge.bills(*staging.split_events(batch)))
 
 
 def daily_activity_stream(spark: SparkSession, landing: str, raw: str, out: str,
-                          max_files_per_trigger: int | None = None,
-                          state_partitions: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-day visit, no-show and patient counts kept current from streamed encounters."""
     patients = read_table(spark, raw, "patients")
-    query = aggregates.start_daily_activity(
-        _stream(spark, landing, "encounters", max_files_per_trigger), patients, out,
-        f"{out}/_checkpoints/daily_activity", state_partitions=state_partitions)
-    query.awaitTermination()
-    return aggregates.read_daily_activity(spark, out)
+
+    def step(merge: StagingMerge, batch: DataFrame) -> None:
+        merge.encounters(batch, patients)
+        staging.refresh_daily_activity(merge)
+
+    return _maintain(_stream(spark, landing, "encounters", max_files_per_trigger), out, "daily_activity",
+                     step).orderBy("visit_date")
 
 
 def monthly_revenue_stream(spark: SparkSession, landing: str, raw: str, out: str,
-                           max_files_per_trigger: int | None = None,
-                           state_partitions: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly billed visits and revenue kept current from streamed encounters and bills."""
     patients = read_table(spark, raw, "patients")
-    visits, pairs = aggregates.start_monthly_revenue(
-        _stream(spark, landing, "encounters", max_files_per_trigger),
-        _stream(spark, landing, "encounters", max_files_per_trigger),
-        _stream(spark, landing, "billing", max_files_per_trigger),
-        patients, out, f"{out}/_checkpoints/monthly_revenue", state_partitions=state_partitions)
-    visits.awaitTermination()
-    pairs.awaitTermination()
-    return aggregates.read_monthly_revenue(spark, out)
+    events = staging.bills_and_encounters(_stream(spark, landing, "billing", max_files_per_trigger),
+                                          _stream(spark, landing, "encounters", max_files_per_trigger))
+
+    def step(merge: StagingMerge, batch: DataFrame) -> None:
+        bills, encounters = staging.split_events(batch)
+        merge.encounters(encounters, patients)
+        merge.bills(bills, encounters)
+        staging.refresh_monthly_revenue(merge)
+
+    return _maintain(events, out, "monthly_revenue", step).orderBy("year", "month")

@@ -1,200 +1,94 @@
-"""Streaming staging of encounters and bills.
-
-Encounters
-    Each arriving row passes the stateless staging rules (provider present,
-    known patient, on or after intake; patients are a static table), then a
-    streaming aggregation keeps, per visit key, the row with the lowest
-    encounter id in the state store.  Each micro-batch appends the keys it
-    updated to an append-only log; the staged table is the lowest-id row per
-    key over that log.  Late rows are never dropped: there is no watermark,
-    so the state holds one row per visit, the size of the staged table.
-
-Bills
-    Bills with valid amounts are joined, stream to stream, with the distinct
-    encounter ids seen so far.  Both sides stay in state without a watermark,
-    so a bill whose encounter arrives months later is still staged.  The file
-    sink commits each micro-batch exactly once.
-
-Logs are written at least once: a micro-batch replayed after a restart
-appends the same rows again, and readers resolve them by key, so the result
-has no lost or doubled rows.
+"""Staged tables and dashboards kept current while raw files stream in.
+
+Each micro-batch is merged into tables that are kept by month, as a delivery of
+:mod:`carepulse.operators.incremental`: a lower-id copy replaces its visit
+however late it comes, and a bill waits in a small table of its own until its
+encounter arrives.  Nothing is held in streaming state, so a stream costs what
+arrives and the months that this changes, however long it has been running.
+
+A merge is published as a whole and changes nothing when it is repeated, so the
+batch that Spark replays after a restart is neither lost nor doubled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from carepulse.operators.staging import (
-    amount_valid,
-    has_provider,
-    lowest_id_per_visit,
-    on_or_after_intake,
-)
-from carepulse.session import conf_override
-from carepulse.sources.schemas import (
-    ENCOUNTERS,
-    STG_BILLING_COLUMNS,
-    STG_ENCOUNTERS_COLUMNS,
-    VISIT_KEY,
-)
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-ENCOUNTER_LOG = "stg_encounters_log"
-BILLING_SINK = "stg_billing"
-_PAYLOAD = [c for c in STG_ENCOUNTERS_COLUMNS if c not in VISIT_KEY]
-
-
-def state_settings(spark: SparkSession, state_partitions: int | None) -> dict[str, str]:
-    """Settings a stateful query starts with.
-
-    The state partition count is fixed in the query's checkpoint at its first
-    start; it defaults to the cluster's parallelism, one state partition per
-    core per micro-batch, rather than the session's batch shuffle setting.
-    """
-    n = state_partitions or spark.sparkContext.defaultParallelism
-    return {"spark.sql.shuffle.partitions": str(n)}
-
+from carepulse.functions.expressions import is_no_show
+from carepulse.operators.incremental import STATE, StagingMerge
+from carepulse.sources.monthly import MonthlyTables, month_of
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state off the JVM heap unless a provider is already chosen."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current:
-        spark.conf.set(key, ROCKSDB)
+RESULTS = {
+    "daily_activity": T.StructType().add("visit_date", "date").add("encounters", "long")
+    .add("no_shows", "long").add("unique_patients", "long"),
+    "monthly_revenue": T.StructType().add("year", "integer").add("month", "integer")
+    .add("billed_visits", "long").add("total_revenue", "decimal(20,2)"),
+}
 
 
-def encounter_candidates(encounters: DataFrame, patients: DataFrame) -> DataFrame:
-    """Raw encounter rows (batch or stream) that pass every staging rule except deduplication."""
-    intake = patients.select("patient_id", "intake_date")
-    return (encounters.filter(has_provider())
-            .join(intake, "patient_id")
-            .filter(on_or_after_intake())
-            .select(*STG_ENCOUNTERS_COLUMNS))
+def bills_and_encounters(billing: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Both streams in one, so that one query merges them; only bills have a billing_id."""
+    return billing.unionByName(encounters, allowMissingColumns=True)
 
 
-def visit_minimum(candidates: DataFrame) -> DataFrame:
-    """Per visit key, the candidate row with the lowest encounter id (a streaming aggregate)."""
-    best = F.min(F.struct(*[F.col(c) for c in _PAYLOAD])).alias("_best")
-    return (candidates.groupBy(*VISIT_KEY).agg(best)
-            .select(*VISIT_KEY, *[F.col(f"_best.{c}").alias(c) for c in _PAYLOAD])
-            .select(*STG_ENCOUNTERS_COLUMNS))
+def split_events(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The bills and the encounters of a micro-batch of :func:`bills_and_encounters`."""
+    return batch.filter("billing_id is not null"), batch.filter("billing_id is null")
 
 
-def with_month(df: DataFrame) -> DataFrame:
-    """Add the ``_month`` partition column (first day of the visit's month)."""
-    return df.withColumn("_month", F.trunc("visit_date", "month"))
+def daily_activity(staged: DataFrame) -> DataFrame:
+    """Staged visits, exact 'No Show' rows and distinct patients per visit date."""
+    return (staged.groupBy("visit_date")
+            .agg(F.count(F.lit(1)).alias("encounters"),
+                 F.count_if(is_no_show()).alias("no_shows"),
+                 F.countDistinct("patient_id").alias("unique_patients")))
 
 
-def append_log(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Append a micro-batch to a log partitioned by batch id and visit month.
+def monthly_revenue(staged: DataFrame, bills: DataFrame) -> DataFrame:
+    """Billed visits and revenue per month of the visit."""
+    return (staged.select("encounter_id", "visit_date").join(bills.select("encounter_id", "amount_paid"), "encounter_id")
+            .groupBy(F.year("visit_date").alias("year"), F.month("visit_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("billed_visits"),
+                 F.coalesce(F.sum("amount_paid"), F.lit(0)).cast("decimal(20,2)").alias("total_revenue")))
 
-    Rows are clustered by month before the write, so a batch adds few files for
-    each month it touches; adaptive execution is off inside micro-batches, so
-    this is an explicit shuffle of the batch.  Live traffic falls into one
-    month, which a hash of the row splits among an eighth of the cluster's cores.
-    ``maxRecordsPerFile`` keeps a backfill month from becoming one huge file.
-    """
-    writers = max(1, df.sparkSession.sparkContext.defaultParallelism // 8)
-    (with_month(df).withColumn("_batch", F.lit(batch_id))
-     .repartition("_month", F.pmod(F.xxhash64(*df.columns), F.lit(writers)))
-     .write.mode("append").option("maxRecordsPerFile", 5_000_000)
-     .partitionBy("_batch", "_month").parquet(folder))
 
+def refresh_daily_activity(merge: StagingMerge) -> None:
+    """Count the days anew in every month whose visits the merge changes."""
+    staged, months = merge.changes["stg_encounters"]
+    merge.changes["daily_activity"] = (daily_activity(staged).withColumn("in_month", month_of("visit_date")), months)
 
-def _exists(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
+def refresh_monthly_revenue(merge: StagingMerge) -> None:
+    """Sum up anew every month whose visits or bills the merge changes."""
+    months = sorted({*merge.changes["stg_encounters"][1], *merge.changes["stg_billing"][1]})
+    figures = monthly_revenue(merge.current("stg_encounters", months), merge.current("stg_billing", months))
+    merge.changes["monthly_revenue"] = (
+        figures.withColumn("in_month", month_of(F.make_date("year", "month", F.lit(1)))), months)
 
-def read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """A log with its known schema; empty until the first micro-batch with rows lands."""
-    if not _exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(folder)
 
+def start_merging(events: DataFrame, out: str, checkpoint: str, step: Callable[[StagingMerge, DataFrame], None],
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Start a stream that merges each micro-batch of ``events`` into the tables under ``out``.
 
-def appended_rows(spark: SparkSession, folder: str, schema: T.StructType,
-                  batch_id: int) -> DataFrame:
-    """The rows a micro-batch appended to a log (any replay of it included).
-
-    Only that batch's own partition of the log is read.
+    ``step`` takes the merge and the batch.  By default the stream ends once
+    all that has arrived is merged.
     """
-    return read_log(spark, folder, schema).filter(F.col("_batch") == F.lit(batch_id))
-
-
-def log_schema(columns: T.StructType) -> T.StructType:
-    """Schema of a log of rows with ``columns``: plus the partition columns, month and batch id."""
-    return T.StructType(list(columns.fields) + [T.StructField("_month", T.DateType()),
-                                                T.StructField("_batch", T.LongType())])
-
-
-ENCOUNTER_LOG_SCHEMA = log_schema(T.StructType(
-    [f for f in ENCOUNTERS.fields if f.name in STG_ENCOUNTERS_COLUMNS]))
-
-
-def staged_encounters_from_log(log: DataFrame) -> DataFrame:
-    """The current staged encounters: the lowest-id row per visit key in the log."""
-    return lowest_id_per_visit(log.select(*STG_ENCOUNTERS_COLUMNS))
-
-
-def start_encounter_staging(encounters: DataFrame, patients: DataFrame, out: str,
-                            checkpoint: str, trigger: dict | None = None,
-                            on_batch=None, state_partitions: int | None = None) -> StreamingQuery:
-    """Start the encounter staging stream; ``on_batch(batch_df, batch_id)`` runs after each append."""
-    use_rocksdb_state(encounters.sparkSession)
-    log = f"{out}/{ENCOUNTER_LOG}"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is computed once, by the append; later steps read the
-        # appended rows back instead of re-running the stateful plan.
-        append_log(batch, log, batch_id)
-        if on_batch is not None:
-            spark = batch.sparkSession
-            on_batch(appended_rows(spark, log, ENCOUNTER_LOG_SCHEMA, batch_id), batch_id)
-
-    updates = visit_minimum(encounter_candidates(encounters, patients))
-    writer = (updates.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(sink)
-              .queryName(f"encounter_staging_{abs(hash(out)) % 10**8}"))
-    with conf_override(encounters.sparkSession, state_settings(encounters.sparkSession,
-                                                               state_partitions)):
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
-def read_staged_encounters(spark: SparkSession, out: str) -> DataFrame:
-    """The staged encounters maintained by :func:`start_encounter_staging` under ``out``."""
-    return staged_encounters_from_log(
-        read_log(spark, f"{out}/{ENCOUNTER_LOG}", ENCOUNTER_LOG_SCHEMA))
-
-
-def staged_bill_stream(billing: DataFrame, encounters: DataFrame) -> DataFrame:
-    """Valid bills joined, stream to stream, with the distinct raw encounter ids."""
-    ids = encounters.select("encounter_id").dropDuplicates(["encounter_id"])
-    return (billing.filter(amount_valid())
-            .join(ids, "encounter_id")
-            .select(*STG_BILLING_COLUMNS))
+    held = MonthlyTables(events.sparkSession, out)
 
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        merge = StagingMerge(held)
+        step(merge, batch)
+        merge.publish()
 
-def start_billing_staging(billing: DataFrame, encounters: DataFrame, out: str,
-                          checkpoint: str, trigger: dict | None = None,
-                          state_partitions: int | None = None) -> StreamingQuery:
-    """Start the bill staging stream into an exactly-once Parquet sink under ``out``."""
-    spark = billing.sparkSession
-    use_rocksdb_state(spark)
-    writer = (staged_bill_stream(billing, encounters).writeStream
-              .format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint)
-              .option("path", f"{out}/{BILLING_SINK}")
-              .trigger(**(trigger or {"availableNow": True})))
-    with conf_override(spark, state_settings(spark, state_partitions)):
-        return writer.start()
+    return (events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def read_staged_billing(spark: SparkSession, out: str) -> DataFrame:
-    """The staged bills committed by :func:`start_billing_staging` under ``out``."""
-    return spark.read.parquet(f"{out}/{BILLING_SINK}").select(*STG_BILLING_COLUMNS)
+def read_maintained(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """A staged table or dashboard as last published under ``out``."""
+    return MonthlyTables(spark, out).read(name, (STATE | RESULTS)[name]).drop("in_month")

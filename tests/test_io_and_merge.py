@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -165,6 +166,52 @@ def test_merge_of_a_split_export_equals_a_full_build(spark):
     _merge_equals_rebuild(spark, first, second)
 
 
+def _files(base):
+    return {os.path.join(folder, name) for folder, _, names in os.walk(base) for name in names
+            if name.endswith(".parquet") and "manifest" not in folder}
+
+
+def test_a_delivery_rewrites_only_the_months_it_changes(spark):
+    base = tempfile.mkdtemp(prefix="carepulse-months-")
+    raw = load_raw_tables(spark, data_dir("odd"))
+    incremental.merge_into(spark, base, raw.patients, raw.encounters, raw.billing)
+    before, visits = _files(base), _rows(incremental.load_state(spark, base).stg_encounters)
+    # The same rows again change nothing.
+    incremental.merge_into(spark, base, raw.patients, raw.encounters, raw.billing)
+    assert not [f for f in _files(base) - before if "/pending_" not in f]
+    # One late visit of a known patient, with its bill, touches one month of each table.
+    patient = raw.patients.filter("intake_date < '2022-01-01'").first().patient_id
+    late = table(spark, "encounters", [{"encounter_id": 10 ** 9, "patient_id": patient, "provider_id": 77,
+                                        "visit_date": D(2022, 5, 3), "recorded_at": dt.datetime(2024, 3, 5)}])
+    bill = table(spark, "billing", [{"billing_id": 10 ** 9, "encounter_id": 10 ** 9,
+                                     "recorded_at": dt.datetime(2024, 4, 9)}])
+    before = _files(base)
+    incremental.merge_into(spark, base, raw.patients.limit(0), late, bill)
+    new = {f.split(base + "/")[1].split("/version=")[0] for f in _files(base) - before if "/pending_" not in f}
+    assert new == {"stg_encounters/in_month=2022-05", "encounter_ids/in_month=2024-03", "stg_billing/in_month=2022-05"}
+    after = _rows(incremental.load_state(spark, base).stg_encounters)
+    assert after - visits == _rows(late.drop("recorded_at")) and not visits - after
+
+
+def test_a_merge_that_stops_changes_nothing(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="carepulse-stop-")
+    raw = load_raw_tables(spark, data_dir("odd"))
+    early = raw.encounters.filter("recorded_at < '2022-06-01'")
+    incremental.merge_into(spark, base, raw.patients, early, raw.billing)
+    before = _rows(incremental.load_state(spark, base).stg_encounters)
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped before the manifest")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "write_table", stop)
+        with pytest.raises(RuntimeError):
+            incremental.merge_into(spark, base, raw.patients, raw.encounters, raw.billing, "run-2")
+    assert _rows(incremental.load_state(spark, base).stg_encounters) == before
+    incremental.merge_into(spark, base, raw.patients, raw.encounters, raw.billing, "run-2")
+    assert _rows(incremental.load_state(spark, base).stg_encounters) == _rows(Staged(spark, data_dir("odd")).encounters)
+
+
 @pytest.mark.parametrize("fmt", ["csv", "json"])
 def test_text_exports_read_with_the_declared_schema(spark, fmt):
     folder = tempfile.mkdtemp(prefix=f"carepulse-{fmt}-")

@@ -12,7 +12,6 @@ import time
 from collections import Counter
 from decimal import Decimal
 
-from carepulse.sources.schemas import STG_ENCOUNTERS_COLUMNS
 from carepulse.streaming import jobs, staging
 from rows import D, table
 
@@ -47,29 +46,32 @@ def test_late_lower_id_copy_and_early_bill(spark):
                                       {"encounter_id": 40, "patient_id": 1,
                                        "visit_date": D(2023, 6, 9)}]), landing, "encounters", 2)
 
-    staged = jobs.encounters_stream_staging(spark, landing, raw, out, 1, 2)
+    staged = jobs.encounters_stream_staging(spark, landing, raw, out, 1)
     assert sorted(r.encounter_id for r in staged.collect()) == [10, 30, 40]
-    bills = jobs.billing_stream_staging(spark, landing, out, 1, 2)
+    bills = jobs.billing_stream_staging(spark, landing, out + "-bills", 1)
     assert sorted(r.billing_id for r in bills.collect()) == [1, 2, 3]
 
     daily = {r.visit_date: (r.encounters, r.no_shows, r.unique_patients)
              for r in jobs.daily_activity_stream(spark, landing, raw,
                                                  tempfile.mkdtemp(prefix="carepulse-daily-"),
-                                                 1, 2).collect()}
+                                                 1).collect()}
     assert daily == {D(2023, 5, 2): (1, 1, 1), D(2023, 6, 1): (1, 0, 1), D(2023, 6, 9): (1, 0, 1)}
 
     monthly = Counter(tuple(r) for r in jobs.monthly_revenue_stream(
-        spark, landing, raw, tempfile.mkdtemp(prefix="carepulse-monthly-"), 1, 2).collect())
+        spark, landing, raw, tempfile.mkdtemp(prefix="carepulse-monthly-"), 1).collect())
     # May: only bill 2 belongs to the surviving encounter 10; June: bill 3 for encounter 40.
     assert monthly == Counter({(2023, 5, 1, Decimal("5.00")): 1, (2023, 6, 1, Decimal("7.00")): 1})
 
 
-def test_micro_batch_reads_only_its_own_files(spark):
-    log = tempfile.mkdtemp(prefix="carepulse-log-") + "/log"
-    for batch in (0, 1):
-        visits = table(spark, "encounters", [{"encounter_id": 10 * batch + i, "patient_id": i} for i in range(3)])
-        staging.append_log(visits.select(*STG_ENCOUNTERS_COLUMNS), log, batch)
-    own = staging.appended_rows(spark, log, staging.ENCOUNTER_LOG_SCHEMA, 1)
-    assert sorted(r.encounter_id for r in own.collect()) == [10, 11, 12]
-    plan = own._jdf.queryExecution().executedPlan().toString()
-    assert "_batch" in plan.split("PartitionFilters: [")[1].split("]")[0]
+def test_replaced_files_and_matched_bills_do_not_pile_up(spark):
+    landing = tempfile.mkdtemp(prefix="carepulse-stream-landing-")
+    out = tempfile.mkdtemp(prefix="carepulse-stream-out-")
+    for k in range(6):  # each bill arrives a file before its encounter
+        _land(table(spark, "encounters", [{"encounter_id": k, "patient_id": k}]), landing, "encounters", k)
+        _land(table(spark, "billing", [{"billing_id": k, "encounter_id": k + 1}]), landing, "billing", k)
+    bills = jobs.billing_stream_staging(spark, landing, out, 1)
+    assert sorted(r.billing_id for r in bills.collect()) == [0, 1, 2, 3, 4]
+    assert [r.billing_id for r in staging.read_maintained(spark, out, "pending_bills").collect()] == [5]
+    for name in ("stg_billing", "encounter_ids", "pending_bills"):
+        months = os.path.join(out, name)
+        assert all(len(os.listdir(os.path.join(months, m))) <= 2 for m in os.listdir(months) if m.startswith("in_month"))
