@@ -7,6 +7,8 @@ WITH revenue AS (
 )
 SELECT this.month, this.paid AS total_revenue,
        CAST(this.paid - earlier.paid AS DECIMAL(21,2)) AS monthly_change,
-       ['Decrease', 'No Change', 'Increase'][2 + coalesce(sign(this.paid - earlier.paid), 0)] AS trend
+       CASE WHEN this.paid > earlier.paid THEN 'Increase'
+            WHEN this.paid < earlier.paid THEN 'Decrease'
+            ELSE 'No Change' END AS trend
 FROM revenue this ASOF LEFT JOIN revenue earlier ON this.month > earlier.month
 ORDER BY this.month

@@ -10,11 +10,12 @@ defective, NULL and repeated rows all survive.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carepulse.sources.schemas import RAW_SCHEMAS
@@ -95,6 +96,21 @@ def _delivered_schema(spark: SparkSession, location: str, fmt: str, every_file:
         raise SchemaMismatch(f"{location}: files differ in the type of a column") from error
 
 
+def _reject_files_without_a_column(name: str, rows: DataFrame, fmt: str) -> None:
+    """Raise :class:`SchemaMismatch` if some file of a table lacks a column that others have.
+
+    Read with the declared schema, such a file shows NULLs.  One distributed
+    pass finds the files in which a column has no value; those few, rightly
+    empty columns among them, are then asked for their own schema.
+    """
+    has_values = [F.max(F.col(c).isNotNull()).alias(c) for c in rows.columns]
+    per_file = rows.groupBy(F.col("_metadata.file_path").alias("_file")).agg(*has_values)
+    doubtful = per_file.filter(~reduce(Column.__and__, [F.col(c) for c in rows.columns])).select("_file")
+    for r in doubtful.toLocalIterator():
+        own = rows.sparkSession.read.format(fmt).load(r["_file"]).schema
+        validate_schema(f"{name} ({r['_file']})", own, RAW_SCHEMAS[name])
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
                validate: bool = True, every_file: bool = False) -> DataFrame:
     """Read one raw table with its declared schema.
@@ -122,7 +138,10 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
                   .option("enforceSchema", str(not validate).lower())
                   .option("ignoreLeadingWhiteSpace", "false")
                   .option("ignoreTrailingWhiteSpace", "false"))
-    return reader.load(location)
+    rows = reader.load(location)
+    if validate and every_file and fmt in ("parquet", "orc"):
+        _reject_files_without_a_column(name, rows, fmt)
+    return rows
 
 
 def load_raw_tables(spark: SparkSession, path: str, fmt: str = "parquet",

@@ -92,7 +92,8 @@ def test_report_suite_publishes_what_each_report_returns(spark):
 
 def test_load_rejects_one_changed_file_among_many(spark):
     good = spark.read.parquet(f"{data_dir('sf0.001')}/providers.parquet")
-    for changed in (good.withColumnRenamed("role", "job"), good.withColumn("role", F.lit(1))):
+    for changed in (good.withColumnRenamed("role", "job"), good.withColumn("role", F.lit(1)),
+                    good.drop("role"), good.drop("specialty")):
         folder = tempfile.mkdtemp(prefix="carepulse-drift-")
         good.write.parquet(f"{folder}/providers.parquet")
         changed.write.mode("append").parquet(f"{folder}/providers.parquet")
@@ -100,6 +101,14 @@ def test_load_rejects_one_changed_file_among_many(spark):
             read_table(spark, folder, "providers", every_file=True)
 
 
+def test_load_accepts_a_file_whose_column_is_empty(spark):
+    folder = tempfile.mkdtemp(prefix="carepulse-empty-column-")
+    good = spark.read.parquet(f"{data_dir('sf0.001')}/providers.parquet")
+    good.write.parquet(f"{folder}/providers.parquet")
+    good.withColumn("specialty", F.lit(None).cast("string")).write.mode("append").parquet(f"{folder}/providers.parquet")
+    assert read_table(spark, folder, "providers", every_file=True).count() == 2 * good.count()
+
+
 def test_load_rejects_changed_text_exports(spark):
     good = spark.read.parquet(f"{data_dir('sf0.001')}/providers.parquet")
     names = good.columns
