@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.expressions import (
+    cents,
     is_no_show,
     money_change_percent,
     money_per,
@@ -246,3 +247,36 @@ def payer_denial_rate(s_encounters: DataFrame, s_billing: DataFrame) -> DataFram
                     percent("denied_bills", "billed_visits", 1).alias("denial_rate"),
                     "denied_amount_billed")
             .orderBy("year", "insurance_type"))
+
+
+def revenue_change_drivers(s_encounters: DataFrame, s_billing: DataFrame) -> DataFrame:
+    """What changed each segment's revenue from one year to the next: volume, rate or mix.
+
+    A segment is a bill's payer with a visit type.  The volume effect is what
+    the segment would have gained had it grown like the whole clinic, the rate
+    effect what its own change in payment per visit brought, and the mix effect
+    the rest; they add up to the change to the cent.  Years whose year before
+    has no billed visits are left out.
+    """
+    whole = "decimal(19,0)"
+    by_year = billed_visits(s_encounters, s_billing).groupBy(
+        _year(), F.col("bill_insurance_type").alias("insurance_type"), "visit_type").agg(
+        F.count(F.lit(1)).cast(whole).alias("n"), F.coalesce(cents(F.sum("amount_paid")), F.lit(0)).cast(whole).alias("paid"))
+    none = F.lit(0).cast(whole)
+    segment = ["year", "insurance_type", "visit_type"]
+    # Each year's figures also serve the next year as those of the year before.
+    both = by_year.select(*segment, "n", "paid", none.alias("n_before"), none.alias("paid_before")).unionByName(
+        by_year.select((F.col("year") + 1).alias("year"), *segment[1:], none.alias("n"), none.alias("paid"),
+                       F.col("n").alias("n_before"), F.col("paid").alias("paid_before")))
+    figures = ["n", "paid", "n_before", "paid_before"]
+    both = both.groupBy(*segment).agg(*[F.sum(c).cast(whole).alias(c) for c in figures])
+    clinic = both.groupBy("year").agg(F.sum("n").cast(whole).alias("all_n"), F.sum("n_before").cast(whole).alias("all_before")).filter(
+        "all_n > 0 and all_before > 0")
+    volume = round_ratio(F.col("paid_before") * (F.col("all_n") - F.col("all_before")), "all_before", 0)
+    rate = F.when((F.col("n") > 0) & (F.col("n_before") > 0), round_ratio(
+        F.col("paid") * F.col("n_before") - F.col("n") * F.col("paid_before"), "n_before", 0)).otherwise(0)
+    money = lambda c: (c.cast(whole) / 100).cast("decimal(20,2)")
+    return both.join(clinic, "year").select(
+        *segment, money(F.col("paid") - F.col("paid_before")).alias("revenue_change"),
+        money(volume).alias("volume_effect"), money(rate).alias("rate_effect")).withColumn(
+        "mix_effect", (F.col("revenue_change") - F.col("volume_effect") - F.col("rate_effect")).cast("decimal(20,2)"))

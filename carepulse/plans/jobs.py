@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carepulse.operators import patients as pt, providers as pv, quality as q
+from carepulse.operators import mart, patients as pt, providers as pv, quality as q, release
 from carepulse.operators import quarantine as qt, revenue as rv, staging as st
 from carepulse.plans.queries import (
     DEFAULT_AS_OF,
@@ -206,3 +206,39 @@ def quality_audit_report(spark: SparkSession, path: str) -> q.AuditReport:
     """The audit summary with all detail rows, for review screens."""
     raw = load_raw_tables(spark, path)
     return q.quality_audit(raw.patients, raw.encounters, raw.billing)
+
+
+def deidentified_release(spark: SparkSession, path: str, out: str | None = None,
+                         crosswalk: str | None = None) -> DataFrame:
+    """Publish the de-identified patients, visits, bills and diagnoses under ``out``; returns the visits.
+
+    The folder ``crosswalk`` leads from ids to codes and must stay inside the
+    clinic.  By default each export has its own, which later releases extend.
+    """
+    out = out or run_folder(spark, "release")
+    crosswalk = crosswalk or staging_folder(spark, path).replace("/staging-", "/crosswalk-")
+    s = Staged(spark, path)
+    released = release.released_tables(
+        s.patients, s.raw.providers, s.encounters, s.billing, s.raw.diagnoses,
+        release.extend_crosswalk(spark, s.raw.patients.select("patient_id"), crosswalk, "patient_code"),
+        release.extend_crosswalk(spark, s.raw.encounters.select("encounter_id"), crosswalk, "visit_code"))
+    tables.write_table_set(released, out)
+    return tables.read_table_set(spark, out, ["visits"])["visits"]
+
+
+def dashboard_mart_build(spark: SparkSession, path: str, out: str | None = None,
+                         staging: str | None = None) -> DataFrame:
+    """Publish staging, then the star schema built from it, under ``out``; returns the visit facts.
+
+    A rerun replaces the whole mart: readers see all tables of one run.
+    """
+    out = out or staging_folder(spark, path).replace("/staging-", "/mart-")
+    s = Staged(spark, path, write_staging(spark, path, staging or staging_folder(spark, path)))
+    tables.write_table_set({
+        "visit_facts": mart.visit_facts(s.encounters, s.billing),
+        "patients": s.patients,
+        "providers": mart.provider_dimension(s.raw.providers, s.encounters),
+        "dates": mart.date_dimension(s.encounters),
+        "patient_diagnoses": mart.patient_diagnoses(s.raw.diagnoses, s.patients),
+    }, out)
+    return tables.read_table_set(spark, out, ["visit_facts"])["visit_facts"]

@@ -15,7 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.operators import approx, patients as pt, providers as pv, quality as q
+from carepulse.operators import approx, charges, patients as pt, providers as pv, quality as q
 from carepulse.operators import quarantine as qt, revenue as rv, staging as st
 from carepulse.session import run_folder
 from carepulse.sources import tables
@@ -385,3 +385,13 @@ def dq_visit_after_discharge(spark: SparkSession, path: str) -> DataFrame:
 def duration_outliers_by_visit_type(spark: SparkSession, path: str, factor: float = 2.0,
                                     staging: str | None = None) -> DataFrame:
     return pv.duration_outliers_by_visit_type(Staged(spark, path, staging).encounters, factor)
+
+
+def charge_capture_audit(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
+    return charges.charge_capture_audit(s.encounters, s.raw.encounters, s.raw.billing)
+
+
+def revenue_change_drivers(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
+    return rv.revenue_change_drivers(s.encounters, s.visit_bills)

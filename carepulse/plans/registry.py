@@ -35,7 +35,7 @@ _QUERY_NAMES = [
     "approx_patients_by_city", "approx_patients_by_referral", "approx_patients_by_diagnosis",
     "approx_monthly_active_patients",
     "payer_denial_rate", "provider_monthly_minutes", "dq_visit_after_discharge",
-    "duration_outliers_by_visit_type",
+    "duration_outliers_by_visit_type", "charge_capture_audit", "revenue_change_drivers",
 ]
 
 QUERIES: dict[str, Job] = {name: getattr(queries, name) for name in _QUERY_NAMES}
@@ -43,6 +43,8 @@ QUERIES.update({
     "raw_load": jobs.raw_load,
     "staging_build": jobs.staging_build,
     "report_suite": jobs.report_suite,
+    "deidentified_release": jobs.deidentified_release,
+    "dashboard_mart_build": jobs.dashboard_mart_build,
     "report_reconciliation": jobs.report_reconciliation,
     "no_show_prediction": prediction_job.no_show_prediction,
 })
