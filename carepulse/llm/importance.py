@@ -27,13 +27,17 @@ from carepulse.llm.word_hashes import PUNCTUATION, text_slices
 
 LONGEST = 3
 #: Bytes of text whose n-grams share one table.
-SLICE_BYTES = 500_000
+SLICE_BYTES = 250_000
 #: Separators become spaces and A to Z lower-case; other characters are part of words.
 NORMAL = bytes(32 if c in PUNCTUATION else c + 32 if chr(c) in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" else c for c in range(256))
 P1, P2, P3, P4, P5 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                                      0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))  # the primes of xxHash64
 
 
+#: CRC-32 of each further byte, worked out from those of single bytes.
+CRC_STEP = np.array([zlib.crc32(bytes([255 - b])) ^ 0xFF000000 for b in range(256)], dtype=np.uint32)
+
+
 def _rotate(x: np.ndarray, bits: int) -> np.ndarray:
     return x << np.uint64(bits) | x >> np.uint64(64 - bits)
 
@@ -74,6 +78,22 @@ class Strings:
             h[k] = xxhash.xxh64_intdigest(self[k])
         return h
 
+    def checksums(self, which: np.ndarray) -> np.ndarray:
+        """The CRC-32 of some of them; those of 32 bytes and more by the library."""
+        which = which[np.argsort(-np.minimum(self.length[which], 32).astype(np.int16), kind="stable")]
+        start, length = self.start[which], self.length[which]
+        crc = np.full(len(which), 0xFFFFFFFF, dtype=np.uint32)
+        for k in range(31):
+            n = np.count_nonzero(length > k)  # the longest come first
+            own = crc[:n]
+            crc[:n] = CRC_STEP[(own ^ self._bytes[start[:n] + k]) & np.uint32(255)] ^ own >> np.uint32(8)
+        crc = ~crc
+        for k in range(np.count_nonzero(length >= 32)):
+            crc[k] = zlib.crc32(self[which[k]])
+        out = np.zeros(len(self.length), dtype=np.int64)
+        out[which] = crc
+        return out
+
     def same(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether each of ``a`` has the bytes of its partner in ``b``."""
         same = self.length[a] == self.length[b]
@@ -127,9 +147,7 @@ class Features:
         used = np.flatnonzero(holder >= 0)
         self.count = np.bincount(self.slots, minlength=len(holder))
         self.bucket = np.zeros(len(holder), dtype=np.int64)
-        own = holder[used]
-        sums = [zlib.crc32(data[a:b]) for a, b in zip(start[own].tolist(), (start + length)[own].tolist())]
-        self.bucket[used] = np.array(sums, dtype=np.int64) % buckets
+        self.bucket[used] = strings.checksums(holder[used])[holder[used]] % buckets
         self.n_features = np.bincount(self.text_of, minlength=len(texts))
 
     def bucket_counts(self, buckets: int) -> np.ndarray:

@@ -173,6 +173,7 @@ def test_hashes_equal_the_library_and_equal_hashes_are_verified(monkeypatch):
     start = rng.integers(0, 4900, 4000)
     strings = importance.Strings(data, start, rng.integers(1, 70, 4000))
     assert strings.hashes().tolist() == [xxhash.xxh64_intdigest(strings[k]) for k in range(4000)]
+    assert strings.checksums(np.arange(0, 4000, 2))[::2].tolist() == [zlib.crc32(strings[k]) for k in range(0, 4000, 2)]
     for collide in (False, True):
         if collide:
             monkeypatch.setattr(strings, "hashes", lambda: np.full(4000, 9, dtype=np.uint64))
