@@ -130,9 +130,10 @@ def findings_by_document(docs: DataFrame, ledger: DataFrame,
         .filter(F.array_contains(current, F.col("f.rule")))
         .groupBy("found_digest").agg(F.array_sort(F.collect_set("f")).alias("findings"))
     )
-    docs = docs.drop("findings", "found_digest")
-    return docs.join(hits, content_digest(docs["text"]) == hits["found_digest"], "left").drop(
-        "found_digest").withColumn("findings", F.coalesce(
+    # The digest is a column before the join, so a query that needs no texts does not shuffle them.
+    docs = docs.drop("findings", "found_digest").withColumn("_text_digest", content_digest(F.col("text")))
+    return docs.join(hits, F.col("_text_digest") == F.col("found_digest"), "left").drop(
+        "found_digest", "_text_digest").withColumn("findings", F.coalesce(
             "findings", F.array().cast(FINDINGS)))
 
 
