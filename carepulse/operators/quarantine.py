@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.operators.staging import amount_valid, has_provider, on_or_after_intake
+from carepulse.operators.staging import (
+    amount_valid,
+    code_valid,
+    has_provider,
+    on_or_after_intake,
+    standardize_code,
+)
 from carepulse.sources.schemas import BILLING, ENCOUNTERS, VISIT_KEY
 
 ENCOUNTER_REASONS = ["missing_provider", "unknown_patient", "before_intake", "duplicate"]
@@ -82,6 +88,18 @@ def billing_quarantine(billing: DataFrame, encounters: DataFrame) -> DataFrame:
             .select(*cols, F.col("outcome").alias("reject_reason")))
 
 
+def diagnosis_quarantine(diagnoses: DataFrame, patients: DataFrame) -> DataFrame:
+    """Each raw diagnosis row of an unknown patient or without a valid code, with the first reason that applies.
+
+    Repeats of a row that staging keeps are not rejects: staging holds what they say.
+    """
+    known = patients.select("patient_id").distinct().withColumn("_known", F.lit(True))
+    return (diagnoses.withColumn("_code", standardize_code()).join(known, "patient_id", "left")
+            .withColumn("reject_reason", F.when(F.col("_known").isNull(), F.lit("unknown_patient"))
+                        .when(~code_valid("_code"), F.lit("invalid_code")))
+            .filter("reject_reason is not null").select(*diagnoses.columns, "reject_reason"))
+
+
 def staging_reconciliation(patients: DataFrame, encounters: DataFrame,
                            billing: DataFrame) -> DataFrame:
     """Raw rows per staging table and outcome: 'kept' or a reject reason.

@@ -6,6 +6,7 @@
   date), keeping the lowest encounter id of each visit.
 * ``stg_billing`` drops bills paid more than billed (or with a NULL amount)
   and bills whose encounter id is absent from the **raw** encounters.
+* ``stg_diagnoses`` writes each code in one way and keeps it once per known patient.
 
 Each rule is a predicate defined once and shared with the quarantine jobs, so
 kept rows plus rejected rows always give back the raw table.
@@ -91,6 +92,25 @@ def stg_billing(billing: DataFrame, encounters: DataFrame) -> DataFrame:
             .select(*STG_BILLING_COLUMNS))
 
 
+def standardize_code(code: str = "icd_code") -> Column:
+    """A diagnosis code without white space, a-z in upper case, with its dot after the third character."""
+    lower, upper = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    plain = F.translate(F.regexp_replace(code, r"\p{IsWhite_Space}+", ""), lower, upper)
+    return F.when(plain.contains("."), plain).otherwise(F.regexp_replace(plain, r"^(.{3})(.+)$", "$1.$2"))
+
+
+def code_valid(standard_code: str) -> Column:
+    """A letter, a digit, a letter or digit, then nothing or a dot and up to four letters or digits."""
+    return F.coalesce(F.col(standard_code).rlike(r"^[A-Z][0-9][0-9A-Z](\.[0-9A-Z]{1,4})?$"), F.lit(False))
+
+
+def stg_diagnoses(diagnoses: DataFrame, patients: DataFrame) -> DataFrame:
+    """Each valid code of each known patient once, in its standard spelling."""
+    codes = diagnoses.select("patient_id", standardize_code().alias("icd_code"))
+    return (codes.filter(code_valid("icd_code")).distinct()
+            .join(patients.select("patient_id"), "patient_id", "left_semi"))
+
+
 def stage_all(patients: DataFrame, encounters: DataFrame,
               billing: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three staging tables, each from raw inputs only."""

@@ -89,6 +89,20 @@ def write_quarantine(spark: SparkSession, source: str, out: str) -> str:
     return out
 
 
+def stg_diagnoses(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Publish the staged diagnoses together with the rejected rows; returns the staged ones.
+
+    A rerun replaces both tables; the raw diagnoses are only read.
+    """
+    out = out or staging_folder(spark, path).replace("/staging-", "/diagnoses-")
+    raw = load_raw_tables(spark, path)
+    tables.write_table_set({
+        "stg_diagnoses": st.stg_diagnoses(raw.diagnoses, raw.patients),
+        "diagnosis_quarantine": qt.diagnosis_quarantine(raw.diagnoses, raw.patients),
+    }, out)
+    return tables.read_table_set(spark, out, ["stg_diagnoses"])["stg_diagnoses"]
+
+
 def write_bucketed_staging(spark: SparkSession, source: str, out: str,
                            buckets: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Write the staging layer for a report run and return it read back.

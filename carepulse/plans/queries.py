@@ -14,16 +14,20 @@ import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from carepulse.operators import approx, charges, patients as pt, providers as pv, quality as q
+from carepulse.operators import approx, capacity, casemix, charges, completion, dictionary, outcomes
+from carepulse.operators import patients as pt, providers as pv, quality as q
 from carepulse.operators import quarantine as qt, revenue as rv, staging as st
 from carepulse.session import run_folder
 from carepulse.sources import tables
-from carepulse.sources.raw import load_raw_tables
+from carepulse.sources.raw import TABLE_NAMES, load_raw_tables
 
 DEFAULT_YEAR = 2023
 # Fixed reporting clock for risk scoring: the day after the export's last visit date.
 DEFAULT_AS_OF = _dt.date(2024, 7, 1)
+# Clock of the revenue estimate: the last moment whose later records the export also holds.
+DEFAULT_RECORDED_BY = _dt.datetime(2024, 1, 1, tzinfo=_dt.timezone.utc)
 DEFAULT_TOP_K = 10
 DEFAULT_UTILIZER_K = 1.5
 STAGING_NAMES = ("stg_patients", "stg_encounters", "stg_billing")
@@ -395,3 +399,40 @@ def charge_capture_audit(spark: SparkSession, path: str, staging: str | None = N
 def revenue_change_drivers(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
     s = Staged(spark, path, staging)
     return rv.revenue_change_drivers(s.encounters, s.visit_bills)
+
+
+def provider_capacity_utilization(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
+    return capacity.provider_capacity_utilization(s.raw.providers, s.encounters, s.raw.provider_schedules)
+
+
+def provider_adjusted_performance(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    s = Staged(spark, path, staging)
+    return casemix.provider_adjusted_performance(s.raw.providers, s.patients, s.encounters, s.visit_bills)
+
+
+def discharge_incidence(spark: SparkSession, path: str, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return outcomes.discharge_incidence(load_raw_tables(spark, path).patients, as_of)
+
+
+def data_dictionary(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
+    """Every column of the raw and the staged tables, described from their rows."""
+    s = Staged(spark, path, staging)
+    raw = {name: getattr(s.raw, name) for name in (*TABLE_NAMES, "provider_schedules")}
+    return dictionary.data_dictionary(
+        raw | {"stg_patients": s.patients, "stg_encounters": s.encounters, "stg_billing": s.billing})
+
+
+def revenue_completion_estimate(spark: SparkSession, path: str,
+                                as_of: _dt.datetime = DEFAULT_RECORDED_BY) -> DataFrame:
+    """Stages only what was recorded before ``as_of`` and estimates from that."""
+    raw = load_raw_tables(spark, path)
+    on_record = F.col("recorded_at") < F.lit(as_of)
+    encounters, bills = raw.encounters.filter(on_record), raw.billing.filter(on_record)
+    visits = st.stg_encounters(encounters, raw.patients)
+    recorded = encounters.groupBy("encounter_id").agg(F.min("recorded_at").alias("_visit_known"))
+    billed = (bills.filter(st.amount_valid())
+              .select("encounter_id", "amount_paid", F.col("recorded_at").alias("_bill_known"))
+              .join(visits.select("encounter_id", "visit_date"), "encounter_id").join(recorded, "encounter_id")
+              .select("visit_date", "amount_paid", F.greatest("_visit_known", "_bill_known").alias("known_at")))
+    return completion.revenue_completion_estimate(billed, visits, as_of)

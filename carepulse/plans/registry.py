@@ -36,15 +36,19 @@ _QUERY_NAMES = [
     "approx_monthly_active_patients",
     "payer_denial_rate", "provider_monthly_minutes", "dq_visit_after_discharge",
     "duration_outliers_by_visit_type", "charge_capture_audit", "revenue_change_drivers",
+    "provider_capacity_utilization", "provider_adjusted_performance", "discharge_incidence",
+    "data_dictionary", "revenue_completion_estimate",
 ]
 
 QUERIES: dict[str, Job] = {name: getattr(queries, name) for name in _QUERY_NAMES}
 QUERIES.update({
     "raw_load": jobs.raw_load,
     "staging_build": jobs.staging_build,
+    "stg_diagnoses": jobs.stg_diagnoses,
     "report_suite": jobs.report_suite,
     "deidentified_release": jobs.deidentified_release,
     "dashboard_mart_build": jobs.dashboard_mart_build,
     "report_reconciliation": jobs.report_reconciliation,
     "no_show_prediction": prediction_job.no_show_prediction,
+    "patient_attrition_prediction": prediction_job.patient_attrition_prediction,
 })

@@ -28,7 +28,11 @@ class SchemaMismatch(ValueError):
 
 
 class RawTables:
-    """The five raw tables of one export; each is opened when it is first used."""
+    """The raw tables of one export; each is opened when it is first used.
+
+    ``provider_schedules`` comes from the scheduling system and is not part of
+    the raw layer, so exports without it serve every report but those on hours.
+    """
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open = open_table
@@ -53,6 +57,10 @@ class RawTables:
     def billing(self) -> DataFrame:
         return self._open("billing")
 
+    @cached_property
+    def provider_schedules(self) -> DataFrame:
+        return self._open("provider_schedules")
+
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in TABLE_NAMES}
 

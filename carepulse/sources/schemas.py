@@ -1,4 +1,4 @@
-"""Declared schemas of the five raw clinic tables.
+"""Declared schemas of the raw clinic tables.
 
 Keys and foreign keys are ``bigint``, dates ``date``, money ``decimal(10,2)``,
 visit length ``int``, arrival times ``timestamp``; every other column is a
@@ -71,12 +71,21 @@ BILLING = _struct(
     ("recorded_at", T.TimestampType()),
 )
 
+PROVIDER_SCHEDULES = _struct(
+    ("schedule_id", _L),
+    ("provider_id", _L),
+    ("valid_from", _D),
+    ("valid_to", _D),
+    ("weekly_hours", T.DecimalType(5, 2)),
+)
+
 RAW_SCHEMAS: dict[str, T.StructType] = {
     "patients": PATIENTS,
     "providers": PROVIDERS,
     "encounters": ENCOUNTERS,
     "diagnoses": DIAGNOSES,
     "billing": BILLING,
+    "provider_schedules": PROVIDER_SCHEDULES,
 }
 
 # Staged tables keep the raw columns except the arrival time.

@@ -16,7 +16,8 @@ def normalise(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
-        return round(value, 9)
+        # Unrounded sums of doubles differ in their last digits with the order of the rows.
+        return round(value, 9 if abs(value) < 1000 else 6)
     if isinstance(value, decimal.Decimal):
         return value.normalize()
     if isinstance(value, dt.datetime):
@@ -33,7 +34,7 @@ def rows_of(records) -> list[tuple]:
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLE_NAMES:
+    for t in (*TABLE_NAMES, "provider_schedules"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -31,6 +31,7 @@ _DEFAULTS = {
     "diagnoses": dict(icd_code="F10.0"),
     "billing": dict(insurance_type="Private", amount_billed=money(100), amount_paid=money(80),
                     payment_status="Paid", recorded_at=TS),
+    "provider_schedules": dict(provider_id=1, valid_from=D(2023, 1, 1), valid_to=None, weekly_hours=money(35)),
 }
 
 
