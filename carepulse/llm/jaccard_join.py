@@ -235,10 +235,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     summary = stored(texts.mapInArrow(
         summaries, "doc_id long, n_shingles long, own_class int, sum_1 long, sum_2 long"), "set-sums")
     known = summary.filter("doc_id is not null and n_shingles > 0")
-    holders = known.groupBy(*same_set).agg(F.min("doc_id").alias("holder"), F.first("own_class").alias("own_class"))
+    holders = stored(known.groupBy(*same_set).agg(
+        F.min("doc_id").alias("holder"), F.first("own_class").alias("own_class")), "set-holders")
 
     candidates = connected_components(
-        texts.filter("doc_id is not null").mapInArrow(bands, "band long, doc_id long, size_class long")
+        texts.join(holders.select(F.col("holder").alias("doc_id")), "doc_id", "left_semi")
+        .mapInArrow(bands, "band long, doc_id long, size_class long")
         .repartition("band").sortWithinPartitions("band", "doc_id")
         .mapInArrow(_edges_in_runs, "a long, b long, size_class long"), within=("size_class",))
     members = candidates.join(holders.withColumnRenamed("holder", "node"), "node").select(
@@ -263,7 +265,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     pivots = large.filter(F.array_contains("pivots", F.col("doc_id"))).select(
         "doc_id", *key, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
         F.lit(0).alias("visit"), F.col("doc_id").alias("label"))
-    links = stored(linked(own.unionByName(pivots).distinct()), "links")
+    # An id with several texts joins the groups of them all.
+    several = known.groupBy("doc_id").agg(F.min("sum_1").alias("least"), F.max("sum_1").alias("most")).filter("least <> most")
+    by_id = known.join(several, "doc_id", "left_semi").join(holders, same_set).filter("doc_id <> holder").select(
+        F.col("doc_id").alias("a"), F.col("holder").alias("b")).distinct()
+    links = stored(linked(own.unionByName(pivots).distinct()).unionByName(by_id), "links")
     components = connected_components(links)
     if not large.isEmpty():
         links = links.unionByName(linked(_visits(large, components, key)))

@@ -113,6 +113,31 @@ def test_similar_groups_of_an_id_that_also_has_an_empty_text(spark):
     assert sorted(map(tuple, out)) == [(1, 0, 1), (1, 0, 1), (1, 96, 1), (2, 95, 1)]
 
 
+def test_similar_groups_joined_by_a_repeated_id(spark):
+    rows = [(3, "a b c d e f"), (5, "g h i j k l"), (7, "a b c d e f"), (7, "g h i j k l"), (8, "a b c d e f g h")]
+    out = jaccard_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in out) == [(3, 3), (5, 3), (7, 3), (7, 3), (8, 8)]
+
+
+def test_one_text_in_a_third_of_all_rows_emits_its_bands_once(spark, monkeypatch):
+    rows = near_copies()
+    copies = [(1000 + k, rows[30][1]) for k in range(len(rows) // 2)]
+    emitted = []
+    plain = jaccard_join.connected_components
+
+    def counted(edges, **kwargs):
+        emitted.append(edges.count())
+        return plain(edges, **kwargs)
+
+    monkeypatch.setattr(jaccard_join, "connected_components", counted)
+    groups = lambda data: {r.doc_id: r.component_id for r in jaccard_join.similar_groups(
+        spark.createDataFrame(data, "doc_id long, text string").repartition(4)).collect()}
+    alone, n = groups(rows), len(emitted)
+    crowded = groups(rows + copies)
+    assert emitted[n:] == emitted[:n]
+    assert crowded == alone | {k: alone[rows[30][0]] for k, _ in copies}
+
+
 def test_components_of_long_chains_and_stars(spark):
     rng = random.Random(2)
     edges = [(k, k + 1) for k in range(200)] + [(1000, k) for k in range(1001, 1200)] + [(5, 5), (7000, 7000)]
