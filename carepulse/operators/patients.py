@@ -206,16 +206,17 @@ def high_utilizers(s_patients: DataFrame, s_encounters: DataFrame, diagnoses: Da
     """Patients whose visit count exceeds mean + k population standard deviations.
 
     The mean and deviation are taken over all visiting patients, before the
-    diagnosis join; they enter the filter as scalar subqueries, so the
-    statistics are computed once and no rows are paired.  Kept patients need
+    diagnosis join; they come from one scalar subquery, so the statistics are
+    computed once and no rows are paired.  Kept patients need
     at least one diagnosis row; their primary diagnosis is the smallest code.
     """
     counts = (s_encounters.groupBy("patient_id").agg(F.count(F.lit(1)).alias("total_encounters")))
     stats = counts.agg(F.sum("total_encounters").alias("s"), F.count(F.lit(1)).alias("n"),
                        F.stddev_pop(F.col("total_encounters").cast("double")).alias("sd"))
-    mean_exact = stats.select(round_ratio("s", "n", 1)).scalar()
-    threshold = stats.select(
-        (F.col("s").cast("double") / F.col("n") + F.lit(float(k)) * F.col("sd"))).scalar()
+    figures = stats.select(F.struct(
+        round_ratio("s", "n", 1).alias("mean"),
+        (F.col("s").cast("double") / F.col("n") + F.lit(float(k)) * F.col("sd")).alias("threshold"))).scalar()
+    mean_exact, threshold = figures["mean"], figures["threshold"]
     people = s_patients.select("patient_id", full_name().alias("patient_name"),
                                "insurance_type")
     outliers = counts.filter(F.col("total_encounters") > threshold)
