@@ -37,6 +37,8 @@ BLOCK_SHINGLES = 4_000_000
 PIVOTS = 16
 #: Times that shingles are dealt anew for a document most of whose parts are empty.
 DEALS = 4
+#: Bits by which a set's first checksum is cut, to shuffle less.
+NODE_SHIFT = 24
 LEAF, FANOUT, MOST_BITS = 16, 8, 1 << 14
 
 
@@ -56,6 +58,16 @@ def shingle_sets(hasher: WordHasher, texts: list[str | None], words: int) -> lis
     return sets
 
 
+def _sums(shingles: np.ndarray) -> tuple[int, int]:
+    """Two checksums that, with its size, tell a set from others."""
+    return tuple(int(mix(shingles + np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for k in (1, 2))
+
+
+def _node(sum_1: int) -> int:
+    """Number of a set among the candidates.  Sets that share one by chance are compared, so a short one will do."""
+    return sum_1 % (1 << 64) >> NODE_SHIFT
+
+
 class Bands:
     """Checksums of the parts of a set, for one threshold in percent."""
 
@@ -167,12 +179,12 @@ def _edges_in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         if not batch.num_rows:
             continue
-        band, doc, size_class = (np.asarray(column) for column in batch.columns)
+        band, node, size_class = (np.asarray(column) for column in batch.columns)
         same = np.flatnonzero(band[1:] == band[:-1])
-        pairs = np.stack([doc[same], doc[same + 1], size_class[same]], axis=1)
+        pairs = np.stack([node[same], node[same + 1], size_class[same]], axis=1)
         if last[0] == band[0]:
-            pairs = np.vstack([pairs, [[last[1], doc[0], size_class[0]]]])
-        last = (band[-1], doc[-1])
+            pairs = np.vstack([pairs, [[last[1], node[0], size_class[0]]]])
+        last = (band[-1], node[-1])
         pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(column) for column in pairs.T], names=["a", "b", "size_class"])
 
@@ -214,22 +226,25 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([band.size_class(len(s)) for s in sets], pa.int32()),
-                 *(pa.array([int(mix(s + np.uint64(k)).sum(dtype=np.uint64).view(np.int64)) for s in sets],
-                            pa.int64()) for k in (1, 2))],
+                 *(pa.array(column, pa.int64()) for column in zip(*map(_sums, sets)))],
                 names=["doc_id", "n_shingles", "own_class", "sum_1", "sum_2"])
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, band = WordHasher(), Bands(percent)
+        hasher, band, met = WordHasher(), Bands(percent), set()
         for part, own in text_slices(batches):
-            found = [(i, c, band.of_class(s, c))
-                     for i, s in zip(part.column("doc_id").to_pylist(), shingle_sets(hasher, own, words)) if len(s)
-                     for c in (band.size_class(len(s)), band.size_class(len(s)) + 1)]
+            found = []
+            for s in shingle_sets(hasher, own, words):
+                # Equal sets have equal bands, so each task emits those of one document for all.
+                if not len(s) or (same := (len(s), *_sums(s))) in met:
+                    continue
+                met.add(same)
+                found += [(_node(same[1]), c, band.of_class(s, c)) for c in (band.size_class(len(s)), band.size_class(len(s)) + 1)]
             if found:
                 ids, classes, rows = zip(*found)
                 counts = [len(r) for r in rows]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(rows).view(np.int64)), pa.array(np.repeat(np.array(ids), counts)),
-                     pa.array(np.repeat(np.array(classes), counts))], names=["band", "doc_id", "size_class"])
+                     pa.array(np.repeat(np.array(classes), counts))], names=["band", "node", "size_class"])
 
     same_set = ["n_shingles", "sum_1", "sum_2"]
     summary = stored(texts.mapInArrow(
@@ -239,12 +254,13 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
         F.min("doc_id").alias("holder"), F.first("own_class").alias("own_class")), "set-holders")
 
     candidates = connected_components(
-        texts.join(holders.select(F.col("holder").alias("doc_id")), "doc_id", "left_semi")
-        .mapInArrow(bands, "band long, doc_id long, size_class long")
-        .repartition("band").sortWithinPartitions("band", "doc_id")
-        .mapInArrow(_edges_in_runs, "a long, b long, size_class long"), within=("size_class",))
-    members = candidates.join(holders.withColumnRenamed("holder", "node"), "node").select(
-        F.col("node").alias("doc_id"), F.col("component").alias("group"), "size_class", "own_class", "n_shingles")
+        texts.filter("doc_id is not null")
+        .mapInArrow(bands, "band long, node long, size_class long")
+        .repartition("band").sortWithinPartitions("band", "node")
+        .mapInArrow(_edges_in_runs, "a long, b long, size_class long").distinct(), within=("size_class",))
+    members = candidates.join(holders.withColumn("node", F.shiftrightunsigned("sum_1", NODE_SHIFT)), "node").filter(
+        "size_class - own_class in (0, 1)").select(
+        F.col("holder").alias("doc_id"), F.col("component").alias("group"), "size_class", "own_class", "n_shingles")
     key = ["group", "size_class"]
     groups = members.groupBy(*key).agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("n"),
