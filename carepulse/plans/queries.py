@@ -416,8 +416,16 @@ def discharge_incidence(spark: SparkSession, path: str, as_of: _dt.date = DEFAUL
 
 
 def data_dictionary(spark: SparkSession, path: str, staging: str | None = None) -> DataFrame:
-    """Every column of the raw and the staged tables, described from their rows."""
+    """Every column of the raw and the staged tables, described from their rows.
+
+    Without ``staging`` the staged tables are written first, since each of their columns is read by itself.
+    """
     s = Staged(spark, path, staging)
+    if not staging:
+        staging = run_folder(spark, "described-staging")
+        tables.write_table_set(
+            {"stg_patients": s.patients, "stg_encounters": s.encounters, "stg_billing": s.billing}, staging)
+        s = Staged(spark, path, staging)
     raw = {name: getattr(s.raw, name) for name in (*TABLE_NAMES, "provider_schedules")}
     return dictionary.data_dictionary(
         raw | {"stg_patients": s.patients, "stg_encounters": s.encounters, "stg_billing": s.billing})
