@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+#: Compressed input of one shuffle task over clinic tables, about.
+TASK_BYTES = 16 * 1024 ** 2
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -87,6 +89,21 @@ def export_bytes(spark: SparkSession, path: str) -> int:
     return int(fs.getContentSummary(hpath).getLength())
 
 
+def fit_shuffles(spark: SparkSession, path: str) -> None:
+    """Let the session's shuffles spread the table under ``path`` over tasks of about ``TASK_BYTES``.
+
+    A task that sorts and joins visits takes some thirty times its compressed
+    input in memory.  With this, larger tables make more tasks and not larger
+    ones, which would spill.  Settings that spread the work more are kept.
+    """
+    partitions = -(-2 * export_bytes(spark, path) // TASK_BYTES)
+    if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    size_of = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if size_of(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) > TASK_BYTES:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(TASK_BYTES))
+
+
 def sizing_conf(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2,
                 total_cores: int | None = None) -> dict[str, str]:
     """Settings that keep every task's input near ``partition_bytes``.

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carepulse.session import fit_shuffles
 from carepulse.sources.schemas import RAW_SCHEMAS
 
 TABLE_NAMES = ("patients", "providers", "encounters", "diagnoses", "billing")
@@ -146,6 +147,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
                   .option("enforceSchema", str(not validate).lower())
                   .option("ignoreLeadingWhiteSpace", "false")
                   .option("ignoreTrailingWhiteSpace", "false"))
+    fit_shuffles(spark, location)
     rows = reader.load(location)
     if validate and every_file and fmt in ("parquet", "orc"):
         _reject_files_without_a_column(name, rows, fmt)
