@@ -34,6 +34,16 @@ def extend_crosswalk(spark: SparkSession, ids: DataFrame, base: str, code: str)
     return tables.read_table(spark, base, code)
 
 
+def packed(code: str) -> Column:
+    """The 16 bytes that a code spells, for joins: less than half as much to shuffle."""
+    return F.unhex(F.replace(F.col(code), F.lit("-"), F.lit(""))).alias(code)
+
+
+def spelled(code: str) -> Column:
+    """The code as the crosswalk spells it."""
+    return F.regexp_replace(F.lower(F.hex(code)), "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5").alias(code)
+
+
 def completed_years(birth: str, date: str) -> Column:
     """Age on a date, 90 for all older; NULL without a birth date or before it.
 
@@ -52,6 +62,8 @@ def released_tables(patients: DataFrame, providers: DataFrame, encounters: DataF
     not released.  Rows are put in the order of their codes, since that of the
     export would tell when they were recorded.
     """
+    patient_codes = patient_codes.select("patient_id", packed("patient_code"))
+    visit_codes = visit_codes.select("encounter_id", packed("visit_code"))
     paid = billing.groupBy("encounter_id").agg(F.sum("amount_paid").cast("decimal(20,2)").alias("amount_paid"))
     of_patient = patients.select("patient_id", "date_of_birth", "gender", "insurance_type", "referral_source")
     visits = (
@@ -71,4 +83,5 @@ def released_tables(patients: DataFrame, providers: DataFrame, encounters: DataF
             "visit_code", "insurance_type", "amount_billed", "amount_paid", "payment_status"),
         "diagnoses": diagnoses.join(patient_codes, "patient_id").select("patient_code", "icd_code"),
     }
-    return {name: df.repartitionByRange(df.columns[0]).sortWithinPartitions(*df.columns) for name, df in released.items()}
+    return {name: df.repartitionByRange(df.columns[0]).sortWithinPartitions(*df.columns).select(
+        [spelled(c) if c in ("patient_code", "visit_code") else c for c in df.columns]) for name, df in released.items()}
