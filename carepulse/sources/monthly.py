@@ -89,6 +89,6 @@ class MonthlyTables:
         # Rebalancing gives each month few files and still spreads a large one.
         (rows.withColumn("version", F.lit(run_id)).hint("rebalance", "in_month")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("in_month", "version").parquet(f"{self.base}/{name}"))
+         .partitionBy("in_month", "version").parquet(f"{self.base}/{name}", compression="zstd"))
         written = tables.folders(self.spark, self._folder(name, "*", run_id))
         return {folder.rsplit("/in_month=", 1)[1].split("/")[0] for folder in written}

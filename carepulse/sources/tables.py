@@ -58,7 +58,7 @@ def write_table(df: DataFrame, base: str, name: str, run_id: str | None = None,
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.parquet(target, compression="zstd")
     spark = df.sparkSession
     fs, marker = _fs(spark, f"{base.rstrip('/')}/{name}/{COMMITS}/{run_id}")
     fs.create(marker, True).close()
@@ -94,7 +94,7 @@ def write_table_set(dfs: dict[str, DataFrame], base: str, run_id: str | None = N
     root = f"{base.rstrip('/')}/version={run_id}"
     spark = None
     for name, df in dfs.items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        df.write.mode("overwrite").parquet(f"{root}/{name}", compression="zstd")
         spark = df.sparkSession
     fs, marker = _fs(spark, f"{base.rstrip('/')}/{COMMITS}/{run_id}")
     fs.create(marker, True).close()
