@@ -110,10 +110,12 @@ class SignatureTree:
         self.label = np.unique(labels[order], return_inverse=True)[1]
         self.size = np.array([len(s) for s in self.sets])
         bits = min(MOST_BITS, max(64, 1 << int(16 * np.median(self.size)).bit_length()))
-        flags = np.zeros((len(sets), bits), dtype=bool)
-        for row, own in zip(flags, self.sets):
-            row[(own >> np.uint64(64 - bits.bit_length() + 1)).astype(np.int64)] = True
-        maps = np.packbits(flags, axis=1).view(np.uint64)
+        maps = np.zeros((len(sets), bits // 8), dtype=np.uint8)
+        for row, own in zip(maps, self.sets):
+            flags = np.zeros(bits, dtype=bool)
+            flags[(own >> np.uint64(64 - bits.bit_length() + 1)).astype(np.int64)] = True
+            row[:] = np.packbits(flags)
+        maps = maps.view(np.uint64)
         # Shingles of a document beyond its bits: so many more may two documents share than bits.
         hidden = self.size - np.bitwise_count(maps).sum(axis=1)
         level = (np.arange(len(sets)), np.arange(1, len(sets) + 1), maps, self.size, self.size, hidden)
@@ -192,7 +194,9 @@ def _edges_in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _tree_links(words: int, percent: int):
     def links(group: pa.Table) -> pa.Table:
         ids, labels = (np.asarray(group.column(c).combine_chunks()) for c in ("doc_id", "label"))
-        sets = shingle_sets(_hasher(), group.column("text").to_pylist(), words)
+        # Texts are hashed a few MB at a time, so that a task holds little more than its group.
+        sets = [s for _, own in text_slices(group.select(["text"]).to_batches())
+                for s in shingle_sets(_hasher(), own, words)]
         full = np.array([len(s) > 0 for s in sets])  # a repeated id may also have a row without words
         ids, labels, sets = ids[full], labels[full], [s for s in sets if len(s)]
         found = SignatureTree(sets, labels, percent).connect()

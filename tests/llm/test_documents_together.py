@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -225,3 +227,19 @@ def test_blocks_give_the_plain_forward_pass():
         at += n
 
 
+
+
+def test_comparing_a_group_takes_little_more_memory_than_its_shingles():
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(1 << 30)}" for _ in range(300)) for _ in range(3000)]
+    ids = pa.array(range(len(texts)), pa.int64())
+    group = pa.table({"doc_id": ids, "label": ids, "text": texts})
+    compare = jaccard_join._tree_links(5, 80)
+    compare(group.slice(0, 1))  # what a worker makes once for all groups
+    tracemalloc.start()
+    try:
+        assert compare(group).num_rows == 0
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 9 * 8 * 296 * len(texts)
