@@ -90,18 +90,20 @@ def export_bytes(spark: SparkSession, path: str) -> int:
 
 
 def fit_shuffles(spark: SparkSession, path: str) -> None:
-    """Let the session's shuffles spread the table under ``path`` over tasks of about ``TASK_BYTES``.
+    """Let the session's tasks over the table under ``path`` take about ``TASK_BYTES`` of it each.
 
-    A task that sorts and joins visits takes some thirty times its compressed
-    input in memory.  With this, larger tables make more tasks and not larger
-    ones, which would spill.  Settings that spread the work more are kept.
+    A task that sorts, groups and joins visits takes some thirty times its
+    compressed input in memory, whether it reads files or a shuffle.  With this,
+    larger tables make more tasks and not larger ones, which would spill.
+    Settings that spread the work more are kept.
     """
     partitions = -(-2 * export_bytes(spark, path) // TASK_BYTES)
     if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
         spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
     size_of = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    if size_of(spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")) > TASK_BYTES:
-        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(TASK_BYTES))
+    for name in ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files.maxPartitionBytes"):
+        if size_of(spark.conf.get(name)) > TASK_BYTES:
+            spark.conf.set(name, str(TASK_BYTES))
 
 
 def sizing_conf(input_bytes: int, partition_bytes: int = 256 * 1024 ** 2,

@@ -7,7 +7,8 @@ from carepulse.session import run_folder
 
 
 def test_larger_tables_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
-    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+             "spark.sql.files.maxPartitionBytes"]
     before = [spark.conf.get(name) for name in names]
     folder = run_folder(spark, "sized")
     spark.range(10_000).write.parquet(folder)
@@ -18,6 +19,7 @@ def test_larger_tables_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
         session.fit_shuffles(spark, folder)
         assert int(spark.conf.get(names[0])) >= session.export_bytes(spark, folder) / 1000
         assert spark.conf.get(names[1]) == "1000"
+        assert spark.conf.get(names[2]) == "1000"
     finally:
         for name, value in zip(names, before):
             spark.conf.set(name, value)
