@@ -38,7 +38,7 @@ from carepulse.operators.staging import (
     staging_row_counts,
     stg_patients,
 )
-from carepulse.sources.monthly import MonthlyTables, month_of, months_in
+from carepulse.sources.monthly import Change, MonthlyTables, month_of, months_in
 from carepulse.sources.schemas import (
     BILLING,
     ENCOUNTERS,
@@ -73,13 +73,12 @@ class StagingState:
 class StagingMerge:
     """One delivery on its way into the tables; nothing shows before :meth:`publish`.
 
-    ``changes`` has the new rows and the months they replace for each table
-    merged so far.
+    ``changes`` has what happens to each table merged so far.
     """
 
     def __init__(self, held: MonthlyTables):
         self.held = held
-        self.changes: dict[str, tuple[DataFrame, list[str]]] = {}
+        self.changes: dict[str, Change] = {}
         self._kept: list[DataFrame] = []
 
     def read(self, name: str, months: list[str] | None = None) -> DataFrame:
@@ -88,9 +87,9 @@ class StagingMerge:
 
     def current(self, name: str, months: list[str]) -> DataFrame:
         """Rows of a table in some months, with what this merge changes."""
-        rows, changed = self.changes[name]
-        return self.read(name, [m for m in months if m not in changed]).unionByName(
-            rows.filter(F.col("in_month").isin(months)))
+        change = self.changes[name]
+        return self.read(name, [m for m in months if m not in change.months]).unionByName(
+            change.all_rows().filter(F.col("in_month").isin(months)))
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Hold rows of the delivery that several steps use."""
@@ -98,23 +97,26 @@ class StagingMerge:
         return self._kept[-1]
 
     def _add(self, name: str, key: str, rows: DataFrame) -> DataFrame:
-        """Append the rows whose key their month does not hold yet, and return them."""
+        """Append one row for each key that its month does not hold yet, and return them."""
         earlier = self.read(name, months_in(rows)).select(key)
-        new = self._keep(rows.join(earlier, key, "left_anti").select(*STATE[name].names, "in_month"))
+        return self._append(name, rows.dropDuplicates([key]).join(earlier, key, "left_anti"))
+
+    def _append(self, name: str, rows: DataFrame) -> DataFrame:
+        new = self._keep(rows.select(*STATE[name].names, "in_month"))
         months = months_in(new)
-        self.changes[name] = (self.read(name, months).unionByName(new), months)
+        self.changes[name] = Change(new, months, self.read(name, months))
         return new
 
     def _replace(self, name: str, rows: DataFrame) -> None:
         """Replace a table of waiting rows, which is small, as a whole."""
         rows = self._keep(rows.withColumn("in_month", F.lit("none")))
         months = ["none"] if name in self.held.versions or not rows.isEmpty() else []
-        self.changes[name] = (rows, months)
+        self.changes[name] = Change(rows, months)
 
     def patients(self, patients: DataFrame) -> DataFrame:
         """Stage patients; returns all that are known now."""
-        new = self._add("stg_patients", "patient_id", stg_patients(patients).dropDuplicates(["patient_id"])
-                        .withColumn("in_month", month_of("intake_date")))
+        new = self._add("stg_patients", "patient_id", stg_patients(patients).withColumn(
+            "in_month", month_of("intake_date")))
         return self.read("stg_patients").unionByName(new)
 
     def encounters(self, encounters: DataFrame, patients: DataFrame) -> None:
@@ -122,31 +124,39 @@ class StagingMerge:
         arrived = encounters.filter(has_provider() & F.col("patient_id").isNotNull()).select(*STG_ENCOUNTERS_COLUMNS)
         waiting = self.read("pending_encounters").select(*STG_ENCOUNTERS_COLUMNS)
         intake = patients.select("patient_id", "intake_date", F.lit(True).alias("_known"))
-        tagged = self._keep(arrived.unionByName(waiting).dropDuplicates(["encounter_id"])
-                            .join(intake, "patient_id", "left").withColumn("in_month", month_of("visit_date")))
-        self._replace("pending_encounters", tagged.filter("_known is null").select(*STG_ENCOUNTERS_COLUMNS))
-
-        lowest = lowest_id_per_visit(tagged.filter(on_or_after_intake()))
-        earlier = self.read("stg_encounters", months_in(lowest)).select(*VISIT_KEY, F.col("encounter_id").alias("_held"))
-        better = self._keep(lowest.join(earlier, VISIT_KEY, "left")
+        tagged = self._keep(arrived.unionByName(waiting).join(intake, "patient_id", "left")
+                            .withColumn("in_month", month_of("visit_date")))
+        self._replace("pending_encounters", tagged.filter("_known is null").select(*STG_ENCOUNTERS_COLUMNS)
+                      .dropDuplicates(["encounter_id"]))
+
+        valid = tagged.filter(on_or_after_intake())
+        earlier = self.read("stg_encounters", months_in(valid)).select(*VISIT_KEY, F.col("encounter_id").alias("_held"))
+        better = self._keep(lowest_id_per_visit(valid).join(earlier, VISIT_KEY, "left")
                             .filter("_held is null or encounter_id < _held")
-                            .select(*STG_ENCOUNTERS_COLUMNS, "in_month"))
+                            .select(*STG_ENCOUNTERS_COLUMNS, "in_month", "_held"))
         months = months_in(better)
-        unchanged = self.read("stg_encounters", months).join(better.select(*VISIT_KEY), VISIT_KEY, "left_anti")
-        self.changes["stg_encounters"] = (unchanged.select(*STG_ENCOUNTERS_COLUMNS, "in_month").unionByName(better), months)
+        # Counted first, so that Spark knows how few they are and need not shuffle the visits that stay.
+        replaced = self._keep(better.filter("_held is not null").select(F.col("_held").alias("encounter_id")))
+        stay = self.read("stg_encounters", months)
+        if replaced.count():
+            stay = stay.join(replaced, "encounter_id", "left_anti").select(*STG_ENCOUNTERS_COLUMNS, "in_month")
+        self.changes["stg_encounters"] = Change(better.drop("_held"), months, stay)
 
     def bills(self, billing: DataFrame, encounters: DataFrame) -> None:
         """Stage delivered bills, and waiting ones, whose encounter has been delivered by now."""
         new_ids = self._add("encounter_ids", "encounter_id", encounters.filter("encounter_id is not null").select(
-            "encounter_id", month_of("visit_date").alias("visit_month"), month_of("recorded_at"))
-            .dropDuplicates(["encounter_id"]))
+            "encounter_id", month_of("visit_date").alias("visit_month"), month_of("recorded_at")))
         ids = self.read("encounter_ids").unionByName(new_ids).select("encounter_id", "visit_month")
         waiting = self.read("pending_bills").select(*STG_BILLING_COLUMNS)
         fresh = (billing.filter(amount_valid() & F.col("encounter_id").isNotNull()).select(*STG_BILLING_COLUMNS)
-                 .unionByName(waiting).dropDuplicates(["billing_id"]))
-        found = self._keep(fresh.join(ids, "encounter_id", "left"))
-        self._add("stg_billing", "billing_id",
-                  found.filter("visit_month is not null").withColumnRenamed("visit_month", "in_month"))
+                 .unionByName(waiting))
+        # Copies of a bill name the same encounter, so all steps share one shuffle by encounter.
+        found = self._keep(fresh.join(ids, "encounter_id", "left").dropDuplicates(["encounter_id", "billing_id"]))
+        ready = found.filter("visit_month is not null").withColumnRenamed("visit_month", "in_month")
+        earlier = (self.read("stg_billing", months_in(ready)).groupBy("encounter_id")
+                   .agg(F.collect_set("billing_id").alias("_held")))
+        self._append("stg_billing", ready.join(earlier, "encounter_id", "left")
+                     .filter("_held is null or not array_contains(_held, billing_id)"))
         self._replace("pending_bills", found.filter("visit_month is null").select(*STG_BILLING_COLUMNS))
 
     def publish(self, run_id: str | None = None) -> None:

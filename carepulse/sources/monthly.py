@@ -9,13 +9,17 @@ nothing.  Months that a run leaves alone keep pointing to their old files.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carepulse.session import TASK_BYTES
 from carepulse.sources import tables
 
+#: Files that a month may have, however small, before they are put together.
+SMALL_FILES = 8
 MANIFEST = "manifest"
 _MANIFEST_COLUMNS = "table_name string, in_month string, version string"
 
@@ -30,6 +34,17 @@ def months_in(df: DataFrame) -> list[str]:
     return sorted(r.in_month for r in df.select("in_month").distinct().collect())
 
 
+@dataclass(frozen=True)
+class Change:
+    """New rows of a table, the months that are written anew, and the held rows that stay in them."""
+    rows: DataFrame
+    months: list[str]
+    stay: DataFrame | None = None
+
+    def all_rows(self) -> DataFrame:
+        return self.rows if self.stay is None else self.stay.unionByName(self.rows)
+
+
 class MonthlyTables:
     """The tables under ``base`` as of the newest published manifest.
 
@@ -61,19 +76,15 @@ class MonthlyTables:
         return (self.spark.read.schema(stored).option("basePath", f"{self.base}/{name}")
                 .parquet(*folders).select(schema.names))
 
-    def publish(self, changes: dict[str, tuple[DataFrame, list[str]]], run_id: str | None = None) -> None:
-        """Replace months of several tables at once.
-
-        ``changes`` has, for each table, the new rows with their month and the
-        months that they replace.  A month without rows leaves the table.
-        """
+    def publish(self, changes: dict[str, Change], run_id: str | None = None) -> None:
+        """Replace months of several tables at once; a month without rows leaves its table."""
         run_id = run_id or tables.new_run_id()
-        changes = {name: change for name, change in changes.items() if change[1]}
+        changes = {name: change for name, change in changes.items() if change.months}
         with ThreadPoolExecutor() as pool:  # the tables are independent of each other
-            filled = dict(zip(changes, pool.map(lambda name: self._write(name, changes[name][0], run_id), changes)))
+            filled = dict(zip(changes, pool.map(lambda name: self._write(name, changes[name], run_id), changes)))
         versions = {name: dict(held) for name, held in self.versions.items()}
         replaced = []
-        for name, (_, months) in changes.items():
+        for name, months in ((name, change.months) for name, change in changes.items()):
             old = versions.get(name, {})
             replaced += [self._folder(name, m, old[m]) for m in months if old.get(m) in self._own_runs]
             versions[name] = ({m: v for m, v in old.items() if m not in months}
@@ -84,10 +95,24 @@ class MonthlyTables:
         self.versions, self._replaced = versions, replaced
         self._own_runs.add(run_id)
 
-    def _write(self, name: str, rows: DataFrame, run_id: str) -> set[str]:
-        """Write rows as a new version of their months, and return the months that have any."""
-        # Rebalancing gives each month few files and still spreads a large one.
-        (rows.withColumn("version", F.lit(run_id)).hint("rebalance", "in_month")
+    def _scattered(self, name: str, months: list[str]) -> list[str]:
+        """Months that are held in many small files."""
+        held = self.versions.get(name, {})
+        sizes = {m: tables.files_and_bytes(self.spark, self._folder(name, m, held[m])) for m in months if m in held}
+        return [m for m, (files, size) in sizes.items() if files > SMALL_FILES and size < files * TASK_BYTES // 4]
+
+    def _write(self, name: str, change: Change, run_id: str) -> set[str]:
+        """Write a change as a new version of its months, and return the months that have any rows."""
+        # Rebalancing gives each month few files and still spreads a large one.  Rows that stay
+        # lie by month already and are copied without a shuffle, until their files get too many.
+        rows = change.rows
+        if change.stay is None:
+            rows = rows.hint("rebalance", "in_month")
+        else:
+            scattered = F.col("in_month").isin(self._scattered(name, change.months))
+            rows = (change.stay.filter(~scattered)
+                    .unionByName(rows.unionByName(change.stay.filter(scattered)).hint("rebalance", "in_month")))
+        (rows.withColumn("version", F.lit(run_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("in_month", "version").parquet(f"{self.base}/{name}", compression="zstd"))
         written = tables.folders(self.spark, self._folder(name, "*", run_id))

@@ -35,6 +35,13 @@ def folders(spark: SparkSession, pattern: str) -> list[str]:
     return [str(status.getPath().toString()) for status in fs.globStatus(hpath) or []]
 
 
+def files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """How many files a folder holds, and their total size."""
+    fs, hpath = _fs(spark, folder)
+    summary = fs.getContentSummary(hpath)
+    return int(summary.getFileCount()), int(summary.getLength())
+
+
 def remove(spark: SparkSession, written: list[str]) -> None:
     """Remove folders that the caller has written itself in this run."""
     for folder in written:

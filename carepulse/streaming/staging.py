@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carepulse.functions.expressions import is_no_show
 from carepulse.operators.incremental import STATE, StagingMerge
-from carepulse.sources.monthly import MonthlyTables, month_of
+from carepulse.sources.monthly import Change, MonthlyTables, month_of
 
 RESULTS = {
     "daily_activity": T.StructType().add("visit_date", "date").add("encounters", "long")
@@ -59,15 +59,16 @@ def monthly_revenue(staged: DataFrame, bills: DataFrame) -> DataFrame:
 
 def refresh_daily_activity(merge: StagingMerge) -> None:
     """Count the days anew in every month whose visits the merge changes."""
-    staged, months = merge.changes["stg_encounters"]
-    merge.changes["daily_activity"] = (daily_activity(staged).withColumn("in_month", month_of("visit_date")), months)
+    change = merge.changes["stg_encounters"]
+    merge.changes["daily_activity"] = Change(
+        daily_activity(change.all_rows()).withColumn("in_month", month_of("visit_date")), change.months)
 
 
 def refresh_monthly_revenue(merge: StagingMerge) -> None:
     """Sum up anew every month whose visits or bills the merge changes."""
-    months = sorted({*merge.changes["stg_encounters"][1], *merge.changes["stg_billing"][1]})
+    months = sorted({*merge.changes["stg_encounters"].months, *merge.changes["stg_billing"].months})
     figures = monthly_revenue(merge.current("stg_encounters", months), merge.current("stg_billing", months))
-    merge.changes["monthly_revenue"] = (
+    merge.changes["monthly_revenue"] = Change(
         figures.withColumn("in_month", month_of(F.make_date("year", "month", F.lit(1)))), months)
 
 

@@ -11,12 +11,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carepulse.operators import incremental
 from carepulse.plans import jobs
 from carepulse.plans.queries import Staged
 from carepulse.plans.registry import QUERIES
 from carepulse.sources import tables
+from carepulse.sources.monthly import SMALL_FILES, Change, MonthlyTables
 from carepulse.sources.raw import SchemaMismatch, load_raw_tables, read_table
 from conftest import data_dir
 from rows import D, table
@@ -202,6 +204,19 @@ def test_a_delivery_rewrites_only_the_months_it_changes(spark):
     assert after - visits == _rows(late.drop("recorded_at")) and not visits - after
 
 
+def test_rows_that_stay_in_a_month_are_copied_until_their_files_get_too_many(spark):
+    held = MonthlyTables(spark, tempfile.mkdtemp(prefix="carepulse-copied-"))
+    schema, files = T.StructType().add("id", "long"), []
+    for k in range(SMALL_FILES + 2):
+        new = spark.createDataFrame([(k, "2023-05")], "id long, in_month string")
+        held.publish({"visits": Change(new, ["2023-05"], held.read("visits", schema, ["2023-05"]))})
+        rows = held.read("visits", schema)
+        assert sorted(r.id for r in rows.collect()) == list(range(k + 1))
+        files.append(len(rows.inputFiles()))
+    assert files[1] == 2  # the first row was not shuffled into one file with the second
+    assert files[-1] == 1
+
+
 def test_a_merge_that_stops_changes_nothing(spark, monkeypatch):
     base = tempfile.mkdtemp(prefix="carepulse-stop-")
     raw = load_raw_tables(spark, data_dir("odd"))
